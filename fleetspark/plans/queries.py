@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, energy
+from fleetspark.operators import cleaning, energy, explore, profiles
 from fleetspark.sources import tables
 
 
@@ -46,3 +46,47 @@ def inverter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.capacity_gap(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir),
                                tables.inverters(spark, data_dir))
+
+
+# --- profiles ---------------------------------------------------------------
+
+def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.device_profiles(telemetry(spark, data_dir))
+
+
+def imputed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.imputed_profiles(device_profiles(spark, data_dir), tables.cohort_members(spark, data_dir))
+
+
+def standardize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.standardize_profiles(imputed_profiles(spark, data_dir))
+
+
+# --- exploratory statistics -------------------------------------------------
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.box_stats(telemetry(spark, data_dir))
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.approx_box_stats(telemetry(spark, data_dir))
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.histogram(telemetry(spark, data_dir))
+
+
+def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.conversion_curve(telemetry(spark, data_dir))
+
+
+def mppt_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.mppt_curve(telemetry(spark, data_dir))
+
+
+def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.channel_correlation(telemetry(spark, data_dir))
+
+
+def device_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.device_correlation(telemetry(spark, data_dir))
