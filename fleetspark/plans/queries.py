@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, energy, explore, profiles
+from fleetspark.operators import cleaning, energy, explore, profiles, timeseries
+from fleetspark.session import job_root
 from fleetspark.sources import tables
 
 
@@ -90,3 +91,34 @@ def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.device_correlation(telemetry(spark, data_dir))
+
+
+# --- daily and monthly series -----------------------------------------------
+
+def _plant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_energy(spark, data_dir)
+
+
+def daily_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled daily energy per plant, written as a table and read back.
+
+    The series is small (one row per plant and day) but sits at the end of a
+    long lineage over the readings; writing it cuts that lineage so the
+    forecasting stages that follow start from a stored table.
+    """
+    series = timeseries.daily_series(_plant_daily(spark, data_dir))
+    path = f"{job_root(spark, 'daily_energy_series', data_dir)}/series"
+    series.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_totals(timeseries.daily_series(_plant_daily(spark, data_dir)))
+
+
+def peak_and_trough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.peak_and_trough(monthly_energy(spark, data_dir))
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.seasonal_naive_metrics(timeseries.daily_series(_plant_daily(spark, data_dir)))
