@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, energy, explore, profiles, timeseries
+from fleetspark.operators import cleaning, energy, explore, forecast, profiles, timeseries
 from fleetspark.session import job_root
 from fleetspark.sources import tables
 
@@ -122,3 +122,40 @@ def peak_and_trough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.seasonal_naive_metrics(timeseries.daily_series(_plant_daily(spark, data_dir)))
+
+
+# --- forecasting ------------------------------------------------------------
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_series(_plant_daily(spark, data_dir))
+
+
+def holt_winters_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fixed_forecast(_series(spark, data_dir))
+
+
+def holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.fitted_forecast(_series(spark, data_dir))
+
+
+def short_term_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out the last 30 days per plant, forecast them from the rest and score them.
+
+    Writes the per-plant error metrics and the last 90 train days beside the
+    forecasts, and returns the forecasts read back from their table.
+    """
+    root = job_root(spark, "short_term_forecast", data_dir)
+    split = timeseries.holdout_split(_series(spark, data_dir), n_test=30)
+    split.write.mode("overwrite").parquet(f"{root}/split")
+    split = spark.read.parquet(f"{root}/split")
+    fc = forecast.holdout_forecast(split, n_test=30)
+    fc.write.mode("overwrite").parquet(f"{root}/forecasts")
+    fc = spark.read.parquet(f"{root}/forecasts")
+    timeseries.error_metrics(fc).write.mode("overwrite").parquet(f"{root}/metrics")
+    (timeseries.recent_history(split.filter("split = 'train'"), n=90)
+     .select("plant_id", "period", "value").write.mode("overwrite").parquet(f"{root}/recent_train"))
+    return fc
+
+
+def monthly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.outlook(monthly_energy(spark, data_dir))
