@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, energy, explore, forecast, profiles, timeseries
+from pyspark.sql import functions as F
+
+from fleetspark.functions.columns import device_label
+from fleetspark.operators import cleaning, clusters, energy, explore, forecast, neighbors, pca, profiles, timeseries
 from fleetspark.session import job_root
 from fleetspark.sources import tables
 
@@ -159,3 +162,137 @@ def short_term_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.outlook(monthly_energy(spark, data_dir))
+
+
+# --- principal components ---------------------------------------------------
+
+def _imputed_and_members(spark: SparkSession, data_dir: str):
+    return imputed_profiles(spark, data_dir), tables.cohort_members(spark, data_dir)
+
+
+def healthy_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pca.healthy_pca(*_imputed_and_members(spark, data_dir))
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pca.pca_variance(*_imputed_and_members(spark, data_dir))
+
+
+def global_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pca.global_pca_scores(standardize_profiles(spark, data_dir))
+
+
+# --- cluster summaries (benchmark cohort as the stand-in labelling) ---------
+
+def _healthy_scores_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.benchmark_labels(healthy_pca(spark, data_dir), tables.cohort_members(spark, data_dir))
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.silhouette(_healthy_scores_labelled(spark, data_dir), ["pc1", "pc2"])
+
+
+def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    z = profiles.complete_points(standardize_profiles(spark, data_dir))
+    labelled = clusters.benchmark_labels(z, tables.cohort_members(spark, data_dir))
+    return clusters.approx_silhouette(labelled, profiles.Z_FEATURES)
+
+
+def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.healthy_centroids(*_imputed_and_members(spark, data_dir))
+
+
+def cluster_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.healthy_ellipses(*_imputed_and_members(spark, data_dir))
+
+
+def cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.healthy_names(*_imputed_and_members(spark, data_dir))
+
+
+# --- neighbours -------------------------------------------------------------
+
+def _complete_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.complete_points(standardize_profiles(spark, data_dir))
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.nearest(_complete_z(spark, data_dir), profiles.Z_FEATURES, k=5)
+
+
+def radius_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = neighbors.radius_pairs(_complete_z(spark, data_dir), profiles.Z_FEATURES, eps=1.5)
+    return pairs.select("plant_id", F.col("_id").alias("inverter_id"), F.col("_nbr").alias("neighbor_id"),
+                        "distance")
+
+
+def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = clusters.benchmark_labels(healthy_pca(spark, data_dir), tables.cohort_members(spark, data_dir),
+                                         out="label")
+    return neighbors.knn_vote(labelled, ["pc1", "pc2"], "label", k=5)
+
+
+def knn_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.vote_accuracy(knn_predictions(spark, data_dir))
+
+
+def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.confusion(knn_predictions(spark, data_dir))
+
+
+# --- density clustering -----------------------------------------------------
+
+def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.dbscan(_complete_z(spark, data_dir), profiles.Z_FEATURES, eps=1.5, min_samples=3)
+
+
+def fleet_dbscan_all_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    z = _complete_z(spark, data_dir)
+    labels = neighbors.dbscan(z, profiles.Z_FEATURES, eps=1.5, min_samples=3, keys=())
+    return (labels.join(z.select("inverter_id", "plant_id"), "inverter_id", "inner")
+            .select("inverter_id", "plant_id", "label", "role"))
+
+
+def _anomaly_map(labels: DataFrame, scores: DataFrame, inv: DataFrame) -> DataFrame:
+    return (labels.join(inv.select("inverter_id", "inverter_no"), "inverter_id", "left")
+            .join(scores.select("inverter_id", "pc1", "pc2"), "inverter_id", "left")
+            .select("plant_id", "inverter_id", "inverter_no", "label", "role", "pc1", "pc2"))
+
+
+def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _anomaly_map(dbscan_labels(spark, data_dir), global_pca_scores(spark, data_dir),
+                        tables.inverters(spark, data_dir))
+
+
+def _anomalous(labels: DataFrame, inv: DataFrame, plants_df: DataFrame) -> DataFrame:
+    return (labels.filter(F.col("label") == -1)
+            .join(inv.select("inverter_id", "inverter_no"), "inverter_id", "left")
+            .join(plants_df.select("plant_id", "plant_code"), "plant_id", "left")
+            .select("plant_id", "plant_code", "inverter_id", "inverter_no",
+                    device_label("inverter_no").alias("device_label")))
+
+
+def anomalous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _anomalous(dbscan_labels(spark, data_dir), tables.inverters(spark, data_dir),
+                      tables.plants(spark, data_dir))
+
+
+def dbscan_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole density-anomaly job from raw messages, writing its stage tables.
+
+    Stages: clean telemetry -> profiles -> imputed profiles (written) ->
+    standardized profiles -> density labels -> anomaly map (written); returns
+    one summary row per plant read from the written map.
+    """
+    root = job_root(spark, "dbscan_anomalies", data_dir)
+    members = tables.cohort_members(spark, data_dir)
+    imputed = profiles.imputed_profiles(device_profiles(spark, data_dir), members)
+    imputed.write.mode("overwrite").parquet(f"{root}/imputed_profiles")
+    imputed = spark.read.parquet(f"{root}/imputed_profiles")
+    z = profiles.complete_points(profiles.standardize_profiles(imputed))
+    labels = neighbors.dbscan(z, profiles.Z_FEATURES, eps=1.5, min_samples=3)
+    scores = pca.global_pca_scores(profiles.standardize_profiles(imputed))
+    _anomaly_map(labels, scores, tables.inverters(spark, data_dir)).write.mode("overwrite").parquet(
+        f"{root}/anomaly_map")
+    amap = spark.read.parquet(f"{root}/anomaly_map")
+    return clusters.density_summary(amap)
