@@ -156,7 +156,7 @@ def silhouette_from_sums(sums: DataFrame, own: DataFrame, keys: Sequence[str] =
     """
     keys = list(keys)
     j = sums.join(own, [*keys, "_id"], "inner")
-    mean = F.col("dist_sum") / F.col("n")
+    mean = F.when(F.col("n") > 0, F.col("dist_sum") / F.col("n"))
     per = (j.groupBy(*keys, "_id")
            .agg(F.max(F.when(F.col("_label") == F.col("_own"), mean)).alias("_a"),
                 F.min(F.when((F.col("_label") != F.col("_own")) & (F.col("n") > 0), mean)).alias("_b"),
