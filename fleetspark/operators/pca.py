@@ -71,8 +71,8 @@ def principal_axes(points: DataFrame, columns: Sequence[str], keys: Sequence[str
                              "axes": [[float(x) for x in vectors[:, j]] for j in range(d)]})
             yield pd.DataFrame(rows, columns=[*keys, "n_points", "means", "eigenvalues", "axes"])
 
-    schema = (f"{_key_schema(points, keys)}, n_points long, means array<double>, "
-              "eigenvalues array<double>, axes array<array<double>>")
+    schema = ", ".join(p for p in (_key_schema(points, keys), "n_points long, means array<double>, "
+                                   "eigenvalues array<double>, axes array<array<double>>") if p)
     return cov.mapInPandas(diagonalise, schema)
 
 
@@ -83,7 +83,8 @@ def project(points: DataFrame, axes: DataFrame, columns: Sequence[str], keys: Se
     Points of keys without axes are dropped (inner join).
     """
     keys, columns = list(keys), list(columns)
-    joined = points.join(axes.select(*keys, "means", "axes"), keys, "inner")
+    axes = axes.select(*keys, "means", "axes")
+    joined = points.join(axes, keys, "inner") if keys else points.crossJoin(axes)
     scores = []
     for c in range(n_components):
         s = F.lit(0.0)

@@ -55,9 +55,10 @@ def impute_from_donors(profiles: DataFrame, donors: DataFrame, targets: DataFram
     donor_means = (profiles.join(donors.distinct(), [*keys, id_col], "left_semi")
                    .groupBy(*keys).agg(*[F.avg(c).alias(f"_donor_{c}") for c in columns]))
     flagged = targets.distinct().withColumn("_target", F.lit(True))
-    out = (profiles.join(flagged, [*keys, id_col], "left")
-           .join(donor_means, keys, "left")
-           .withColumn("imputed", F.coalesce(F.col("_target"), F.lit(False))))
+    out = profiles.join(flagged, [*keys, id_col], "left")
+    # Without keys the donor mean is a single row.
+    out = out.join(donor_means, keys, "left") if keys else out.crossJoin(donor_means)
+    out = out.withColumn("imputed", F.coalesce(F.col("_target"), F.lit(False)))
     for c in columns:
         out = out.withColumn(c, F.when(F.col("imputed"), F.col(f"_donor_{c}")).otherwise(F.col(c)))
     return out.select(*profiles.columns, "imputed")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import device_label
-from fleetspark.operators import cleaning, clusters, energy, explore, forecast, neighbors, pca, profiles, timeseries
+from fleetspark.operators import (cleaning, clusters, energy, explore, forecast, neighbors, pca, profiles, regression,
+                                  timeseries)
 from fleetspark.session import job_root
 from fleetspark.sources import tables
 
@@ -296,3 +297,47 @@ def dbscan_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/anomaly_map")
     amap = spark.read.parquet(f"{root}/anomaly_map")
     return clusters.density_summary(amap)
+
+
+# --- conversion models ------------------------------------------------------
+
+def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.features(telemetry(spark, data_dir))
+
+
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.random_split(regression_features(spark, data_dir))
+
+
+def _stored_split(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The 70/30 split written once, so every model reads the same stored rows."""
+    path = f"{job_root(spark, job, data_dir)}/split"
+    random_split(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.linear_predictions(_stored_split(spark, data_dir, "linear_regression"))
+
+
+def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.tree_predictions(_stored_split(spark, data_dir, "tree_regression"),
+                                       models=("tree",)).drop("model")
+
+
+def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.tree_predictions(_stored_split(spark, data_dir, "forest_regression"),
+                                       models=("forest",)).drop("model")
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.physics_metrics(regression_features(spark, data_dir))
+
+
+def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = _stored_split(spark, data_dir, "compare_regressors")
+    return regression.compare(split, regression.all_predictions(split))
+
+
+def inverter_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.linear_fit(regression_features(spark, data_dir))
