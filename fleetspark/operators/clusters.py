@@ -266,3 +266,53 @@ def density_summary(labels: DataFrame, keys: Sequence[str] = ("plant_id",)) -> D
                  F.count(F.when(F.col("role") == "core", 1)).alias("n_core"),
                  F.count(F.when(F.col("role") == "border", 1)).alias("n_border"),
                  F.count(F.when(F.col("role") == "noise", 1)).alias("n_noise")))
+
+
+# Reference SQL (DuckDB) for the summaries under the benchmark-cohort labelling.
+def _labelled_sql() -> str:
+    from fleetspark.operators.profiles import _IMPUTED_SQL
+    return _IMPUTED_SQL + """,
+bench_set AS (SELECT DISTINCT plant_id, inverter_id, 1 AS b FROM cohort_members WHERE cohort = 'benchmark'),
+healthy AS (SELECT DISTINCT plant_id, inverter_id FROM cohort_members WHERE cohort = 'impute_donor'),
+lab AS (
+  SELECT i.*, CAST(coalesce(bs.b, 0) AS INTEGER) AS cluster
+  FROM imp i JOIN healthy USING (plant_id, inverter_id) LEFT JOIN bench_set bs USING (plant_id, inverter_id)
+),
+cent AS (
+  SELECT plant_id, cluster, count(*) AS n_inverters, avg(ac_power_kw) AS ac_power_kw,
+         avg(efficiency_pct) AS efficiency_pct
+  FROM lab GROUP BY ALL
+)"""
+
+
+def _sql(body: str) -> str:
+    from fleetspark.operators.cleaning import with_clean
+    return with_clean(", " + _labelled_sql() + "\n" + body)
+
+
+CLUSTER_CENTROIDS_SQL = _sql("SELECT * FROM cent")
+
+CLUSTER_ELLIPSE_SQL = _sql("""
+, e AS (
+  SELECT plant_id, cluster, count(*) AS n, avg(ac_power_kw) AS centre_x, avg(efficiency_pct) AS centre_y,
+         stddev_samp(ac_power_kw) AS sx, stddev_samp(efficiency_pct) AS sy,
+         covar_samp(ac_power_kw, efficiency_pct) AS cxy
+  FROM lab WHERE ac_power_kw IS NOT NULL AND efficiency_pct IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT *, greatest(-1.0, least(1.0, cxy / (sx * sy))) AS r FROM e WHERE n >= 2 AND sx > 0 AND sy > 0)
+SELECT plant_id, cluster, centre_x, centre_y, r, sqrt(1 + r) AS radius_x, sqrt(1 - r) AS radius_y,
+       1.5 * sx AS scale_x, 1.5 * sy AS scale_y
+FROM r
+""")
+
+CLUSTER_NAMES_SQL = _sql("""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY plant_id ORDER BY efficiency_pct DESC NULLS LAST, cluster) AS rk,
+         count(*) OVER (PARTITION BY plant_id) AS n
+  FROM cent
+)
+SELECT plant_id, cluster, efficiency_pct,
+       CASE WHEN rk = 1 THEN 'high efficiency' WHEN rk = n THEN 'low efficiency'
+            ELSE 'moderate efficiency' END AS profile_name
+FROM ranked
+""")

@@ -237,3 +237,28 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     role = (F.when(F.col("_core"), F.lit("core"))
             .when(F.col("_border_cluster").isNotNull(), F.lit("border")).otherwise(F.lit("noise")))
     return out.select(*keys, F.col(ID).alias(id_col), label.alias("label"), role.alias("role"))
+
+
+# Reference SQL (DuckDB): the neighbour queries over complete standardized profiles, by brute force.
+def _pairs_sql(body: str) -> str:
+    from fleetspark.operators.cleaning import with_clean
+    from fleetspark.operators.profiles import _STANDARDIZED_SQL
+    return with_clean(", " + _STANDARDIZED_SQL + """,
+pts AS (SELECT * FROM z WHERE z_ac_power IS NOT NULL AND z_dc_current IS NOT NULL
+                          AND z_dc_voltage IS NOT NULL AND z_efficiency IS NOT NULL),
+pairs AS (
+  SELECT a.plant_id, a.inverter_id, b.inverter_id AS neighbor_id,
+         sqrt((a.z_ac_power - b.z_ac_power) ** 2 + (a.z_dc_current - b.z_dc_current) ** 2
+              + (a.z_dc_voltage - b.z_dc_voltage) ** 2 + (a.z_efficiency - b.z_efficiency) ** 2) AS distance
+  FROM pts a JOIN pts b ON a.plant_id = b.plant_id
+)
+""" + body)
+
+
+RADIUS_NEIGHBORS_SQL = _pairs_sql("SELECT * FROM pairs WHERE distance <= 1.5")
+
+NEAREST_NEIGHBORS_SQL = _pairs_sql("""
+SELECT plant_id, inverter_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY inverter_id ORDER BY distance, neighbor_id) AS rank FROM pairs
+) WHERE rank <= 5
+""")

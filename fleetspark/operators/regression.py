@@ -246,3 +246,25 @@ def compare(split: DataFrame, preds: DataFrame, keys: Sequence[str] = KEYS) -> D
     models = preds.select(*keys, "model").distinct()
     return (models.join(counts, keys, "inner").join(scored, [*keys, "model"], "left")
             .select(*keys, "model", "n_train", "n_test", "r2", "mae", "rmse"))
+
+
+# Reference SQL (DuckDB) for the regression rows and the physical-power baseline.
+def _with_clean(body: str) -> str:
+    from fleetspark.operators.cleaning import with_clean
+    return with_clean(body)
+
+
+REGRESSION_FEATURES_SQL = _with_clean("""
+SELECT plant_id, inverter_id, measured_on, dc_current, dc_voltage,
+       dc_voltage * dc_current / 1000 AS dc_power_physics, ac_power AS label
+FROM t WHERE dc_current IS NOT NULL AND dc_voltage IS NOT NULL AND ac_power IS NOT NULL
+""")
+
+REGRESSION_METRICS_SQL = _with_clean("""
+, f AS (SELECT plant_id, inverter_id, ac_power AS a, dc_voltage * dc_current / 1000 AS p FROM t
+        WHERE dc_current IS NOT NULL AND dc_voltage IS NOT NULL AND ac_power IS NOT NULL)
+SELECT plant_id, inverter_id, count(*) AS n,
+       CASE WHEN var_pop(a) * count(*) > 0 THEN 1 - sum((a - p) * (a - p)) / (var_pop(a) * count(*)) END AS r2,
+       avg(abs(a - p)) AS mae, sqrt(sum((a - p) * (a - p)) / count(*)) AS rmse
+FROM f GROUP BY ALL
+""")

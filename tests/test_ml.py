@@ -167,3 +167,49 @@ def test_silhouettes_match_brute_force(spark, data_dir):
         exact = _brute_silhouette(z[list(profiles.Z_FEATURES)].to_numpy(float), z["cluster"].to_numpy())
         assert approx[0].n_points == len(z)
         assert abs(approx[0].silhouette - exact) <= 0.02
+
+
+SQL_CASES = [
+    (queries.cluster_centroids, "cluster_centroids", ["plant_id", "cluster"]),
+    (queries.cluster_ellipse, "cluster_ellipse", ["plant_id", "cluster"]),
+    (queries.cluster_names, "cluster_names", ["plant_id", "cluster"]),
+    (queries.radius_neighbors, "radius_neighbors", ["inverter_id", "neighbor_id"]),
+    (queries.nearest_neighbors, "nearest_neighbors", ["inverter_id", "rank"]),
+    (queries.regression_features, "regression_features", ["inverter_id", "measured_on"]),
+    (queries.regression_metrics, "regression_metrics", ["inverter_id"]),
+]
+
+
+def _sql_for(name):
+    from fleetspark.operators import regression
+    return {"cluster_centroids": clusters.CLUSTER_CENTROIDS_SQL, "cluster_ellipse": clusters.CLUSTER_ELLIPSE_SQL,
+            "cluster_names": clusters.CLUSTER_NAMES_SQL, "radius_neighbors": neighbors.RADIUS_NEIGHBORS_SQL,
+            "nearest_neighbors": neighbors.NEAREST_NEIGHBORS_SQL,
+            "regression_features": regression.REGRESSION_FEATURES_SQL,
+            "regression_metrics": regression.REGRESSION_METRICS_SQL}[name]
+
+
+@pytest.mark.parametrize("query,name,key", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+def test_matches_sql(spark, data_dir, query, name, key):
+    from conftest import assert_same
+    # sqrt(1 - r) turns a last-digit difference of r = 1 (two-point clusters) into about 1e-7.
+    abs_ = 1e-6 if name == "cluster_ellipse" else 1e-8
+    assert_same(query(spark, data_dir), _sql_for(name), data_dir, key, rel=1e-6, abs_=abs_)
+
+
+def test_kmeans_runs_are_consistent(spark, data_dir):
+    from fleetspark.plans import diagnosis
+    sweep = diagnosis.kmeans_sweep(spark, data_dir).toPandas()
+    for _, g in sweep.groupby("plant_id"):
+        g = g.sort_values("k")
+        assert (g.silhouette.dropna().between(-1, 1)).all()
+        assert (np.diff(g.inertia.to_numpy()) <= 1e-9).all() or len(g) < 2
+    labels = diagnosis.kmeans_clusters(spark, data_dir).toPandas()
+    for _, g in labels.groupby("plant_id"):
+        x = g[["pc1", "pc2"]].to_numpy()
+        lab = g.cluster.to_numpy()
+        centres = np.array([x[lab == c].mean(axis=0) for c in sorted(set(lab))])
+        inertia = sum(((x[lab == c] - centres[i]) ** 2).sum() for i, c in enumerate(sorted(set(lab))))
+        assert inertia == pytest.approx(g.inertia.iloc[0], rel=1e-9, abs=1e-9)
+        nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        assert (np.array(sorted(set(lab)))[nearest] == lab).all()
