@@ -8,10 +8,11 @@ adjacent cell. Spark shuffles both by ``(key, cell)``; no key's points are
 ever gathered in one task and no all-pairs product is formed.
 
 * radius search: one grid join at side ``r``;
-* exact k-nearest neighbours: grid joins at growing cell sides. A point whose
-  k-th candidate lies within the current side is final (anything outside the
-  adjacent cells is farther than the side); the others move to the next level
-  with twice the side, until the side exceeds the key's extent;
+* exact k-nearest neighbours: grid joins at growing cell sides, starting from
+  a side sized to the key's density. A point whose k-th candidate lies within
+  the current side is final (anything outside the adjacent cells is farther
+  than the side); the others move to the next level with twice the side,
+  until the side reaches the key's extent;
 * density clustering (core points, core links, border points) on top of the
   radius search, with connected components found by min-label propagation
   with pointer jumping, a logarithmic number of join rounds.
@@ -88,48 +89,57 @@ def radius_pairs(points: DataFrame, columns: Sequence[str], eps: float, keys: Se
 
 
 def knn(points: DataFrame, columns: Sequence[str], k: int = 5, keys: Sequence[str] = ("plant_id",),
-        id_col: str = "inverter_id", levels: int = 5) -> DataFrame:
+        id_col: str = "inverter_id") -> DataFrame:
     """Exact ``k`` nearest points of the same key, itself included, ties to the smaller id.
 
     Returns ``keys``, ``_id``, ``rank`` (1..k), ``_nbr`` and ``distance``; a
-    key with fewer than ``k`` points lists all of them. The first level uses
-    cells of ``extent / 2^(levels - 1)``, where the extent is the key's
-    largest coordinate range, and each further level doubles the side. The
-    last level's side exceeds the extent, so every point is final after it.
+    key with fewer than ``k`` points lists all of them. A key's first level
+    uses cells of ``extent * (k / n)^(1/d)``, sized to hold about ``k`` of its
+    ``n`` points if they were spread evenly over its extent (its largest
+    coordinate range); each further level doubles the side, and the level
+    whose side reaches the extent settles every remaining point of the key.
     """
     keys, columns = list(keys), list(columns)
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
+    d = len(columns)
     pts = _prepare(points, columns, keys, id_col)
     stats = pts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.greatest(*[F.max(c) - F.min(c) for c in columns], F.lit(0.0)).alias("_extent"),
         *[F.min(c).alias(f"_min{i}") for i, c in enumerate(columns)])
+    start = F.least(F.lit(1.0), F.pow(F.lit(float(k)) / F.col("_n"), F.lit(1.0 / d)))
+    stats = (stats.withColumn("_s0", F.col("_extent") * start)
+             .withColumn("_last", F.when(F.col("_extent") > 0,
+                                         F.ceil(F.log2(F.col("_extent") / F.col("_s0")))).otherwise(0)))
     # The points are a small per-key table at the end of a long lineage; store
     # them once so that every level starts from the stored copy.
     pts = (pts.join(stats, keys, "inner") if keys else pts.crossJoin(stats)).checkpoint()
-    origin = [F.col(f"_min{i}") for i in range(len(columns))]
+    last = pts.agg(F.max("_last")).first()[0] or 0
+    origin = [F.col(f"_min{i}") for i in range(d)]
     pending = pts.select(*keys, ID)
     found: DataFrame | None = None
     point = Window.partitionBy(*keys, ID)
     by_point = point.orderBy("distance", NBR)
-    for level in range(levels - 1, -1, -1):
-        side = F.col("_extent") * F.lit(1.0 / (1 << level)) * F.lit(1.000001) + F.lit(1e-12)
+    for level in range(int(last) + 1):
+        side = F.col("_s0") * F.lit(float(1 << level)) * F.lit(1.000001) + F.lit(1e-12)
         cell_pts = _with_cells(pts.withColumn("_side", side), columns, F.col("_side"), origin)
         probe = cell_pts.join(pending, [*keys, ID], "left_semi")
         cand = _grid_candidates(probe, cell_pts, columns, keys)
-        meta = cell_pts.select(*keys, ID, "_n", "_side")
+        meta = cell_pts.select(*keys, ID, "_n", "_side", "_last")
         top = (cand.withColumn("rank", F.row_number().over(by_point))
                .withColumn("_n_cand", F.count(F.lit(1)).over(point))
                .filter(F.col("rank") <= k)
                .withColumn("_dk", F.max("distance").over(point))
                .join(meta, [*keys, ID], "inner"))
-        final = ((F.col("_n_cand") >= F.col("_n")) | (F.lit(level == 0))
+        final = ((F.col("_n_cand") >= F.col("_n")) | (F.lit(level) >= F.col("_last"))
                  | ((F.col("_n_cand") >= k) & (F.col("_dk") <= F.col("_side"))))
         level_rows = top.filter(final).select(*keys, ID, "rank", NBR, "distance").checkpoint()
         found = level_rows if found is None else found.unionByName(level_rows)
+        if level == last:
+            break
         pending = pending.join(level_rows.select(*keys, ID), [*keys, ID], "left_anti").checkpoint()
-        if level > 0 and pending.isEmpty():
+        if pending.isEmpty():
             break
     return found.withColumn("rank", F.col("rank").cast("int"))
 
