@@ -192,8 +192,9 @@ def _sql_for(name):
 @pytest.mark.parametrize("query,name,key", SQL_CASES, ids=[c[1] for c in SQL_CASES])
 def test_matches_sql(spark, data_dir, query, name, key):
     from conftest import assert_same
-    # sqrt(1 - r) turns a last-digit difference of r = 1 (two-point clusters) into about 1e-7.
-    abs_ = 1e-6 if name == "cluster_ellipse" else 1e-8
+    # For two-point clusters r is +-1, and sqrt(1 - r) turns a rounding difference of 1e-12 in r
+    # (it depends on how partial aggregates merge) into about 1e-6 in the radius.
+    abs_ = 1e-5 if name == "cluster_ellipse" else 1e-8
     assert_same(query(spark, data_dir), _sql_for(name), data_dir, key, rel=1e-6, abs_=abs_)
 
 
