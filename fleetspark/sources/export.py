@@ -26,11 +26,28 @@ STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 _PREFIX = re.compile(r"^inv_(\d+)_")
 
 
+def _export_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType() if n == STAMP else T.DoubleType()) for n in names])
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide export with an explicit schema built from its column names."""
+    """Read a wide export (Parquet, or CSV when the path ends in ``.csv``) with an explicit schema.
+
+    The column names come from the Parquet footer or the CSV header line; the
+    stamp is read as text and every other column as DOUBLE, so a cell that is
+    not a number becomes NULL instead of turning the column into text.
+    """
+    if path.lower().endswith(".csv"):
+        return read_export_csv(spark, path)
     names = spark.read.parquet(path).columns
-    fields = [T.StructField(n, T.StringType() if n == STAMP else T.DoubleType()) for n in names]
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    return spark.read.schema(_export_schema(names)).parquet(path)
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide CSV export with a header line; empty cells and 'NaN' become NULL and NaN."""
+    names = spark.read.option("header", True).csv(path).columns
+    return (spark.read.option("header", True).option("mode", "PERMISSIVE").option("nanValue", "NaN")
+            .schema(_export_schema(names)).csv(path))
 
 
 def channel_columns(columns: Sequence[str]) -> dict[int, dict[str, str]]:

@@ -151,3 +151,14 @@ def test_export_capacity_gap_matches_sql(spark, sf001):
     potential = 24 * (bench * 5 / 60000).groupby(days).sum().mean()
     assert got.actual_mwh == pytest.approx(actual) and got.potential_mwh == pytest.approx(potential)
     assert got.monthly_loss_mwh == pytest.approx(30 * (potential - actual))
+
+
+def test_export_csv_reads_like_parquet(spark, sf001):
+    from fleetspark.session import job_root
+    wide = export.read_export(spark, f"{sf001}/plant_export.parquet")
+    path = f"{job_root(spark, 'csv_round_trip', sf001)}/export.csv"
+    wide.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    back = export.read_export(spark, path)
+    assert back.columns == wide.columns
+    a, b = export.long_export(wide), export.long_export(back)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
