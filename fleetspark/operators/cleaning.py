@@ -17,6 +17,8 @@ incremental and streaming paths all converge to the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,32 +33,42 @@ def not_clock_reset(measured_on: str = "measured_on"):
     return F.col(measured_on) >= F.lit(CLOCK_RESET_BEFORE).cast("timestamp_ntz")
 
 
-def validate_channels(df: DataFrame) -> DataFrame:
+def validate_channels(df: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Null out NaN and out-of-range channel values."""
-    for ch in CHANNELS:
+    for ch in channels:
         lo, hi = CHANNEL_BOUNDS[ch]
         df = df.withColumn(ch, valid_value(ch, lo, hi))
     return df
 
 
-def latest_per_key(messages: DataFrame) -> DataFrame:
+def telemetry_columns(channels: Sequence[str] = CHANNELS) -> list[str]:
+    return ["plant_id", "inverter_id", "measured_on", *channels, "received_at", "message_id"]
+
+
+def latest_per_key(messages: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Keep the latest message per ``(inverter_id, measured_on)``.
 
     ``max`` over a struct led by ``(received_at, message_id)`` picks the winner
     in one aggregation with a map-side partial step, so re-sent copies and
-    most superseded messages are dropped before the shuffle.
+    most superseded messages are dropped before the shuffle. Only the
+    ``channels`` asked for ride in the struct, so the scan reads no others
+    (fields inside an aggregated struct are not pruned by the optimizer).
     """
-    payload = F.struct("received_at", "message_id", "plant_id", *CHANNELS)
+    payload = F.struct("received_at", "message_id", "plant_id", *channels)
     return (messages.groupBy(*KEY)
             .agg(F.max(payload).alias("m"))
-            .select("m.plant_id", "inverter_id", "measured_on", "m.dc_current", "m.dc_voltage",
-                    "m.ac_power", "m.received_at", "m.message_id"))
+            .select("m.plant_id", "inverter_id", "measured_on", *[f"m.{c}" for c in channels],
+                    "m.received_at", "m.message_id"))
+
 
+def clean_telemetry(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Valid telemetry: one row per ``(inverter_id, measured_on)``, latest message wins.
 
-def clean_telemetry(readings: DataFrame) -> DataFrame:
-    """Valid telemetry: one row per ``(inverter_id, measured_on)``, latest message wins."""
+    ``channels`` narrows the result to the value columns a caller needs; the
+    winning message is the same whichever channels are kept.
+    """
     valid_time = readings.filter(not_clock_reset())
-    return validate_channels(latest_per_key(valid_time)).select(*TELEMETRY_COLUMNS)
+    return validate_channels(latest_per_key(valid_time, channels), channels).select(*telemetry_columns(channels))
 
 
 def classify_messages(readings: DataFrame) -> DataFrame:

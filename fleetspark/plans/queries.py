@@ -19,9 +19,12 @@ from fleetspark.session import job_root
 from fleetspark.sources import tables
 
 
-def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean telemetry rebuilt from the raw messages."""
-    return cleaning.clean_telemetry(tables.readings(spark, data_dir))
+def telemetry(spark: SparkSession, data_dir: str, channels=("dc_current", "dc_voltage", "ac_power")) -> DataFrame:
+    """Clean telemetry rebuilt from the raw messages, with the value columns asked for."""
+    return cleaning.clean_telemetry(tables.readings(spark, data_dir), channels)
+
+
+AC_ONLY = ("ac_power",)
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -33,23 +36,23 @@ def clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- energy -----------------------------------------------------------------
 
 def fleet_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.fleet_power(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir))
+    return energy.fleet_power(telemetry(spark, data_dir, AC_ONLY), tables.cohort_members(spark, data_dir))
 
 
 def benchmark_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.benchmark_power(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir))
+    return energy.benchmark_power(telemetry(spark, data_dir, AC_ONLY), tables.cohort_members(spark, data_dir))
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.daily_energy(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir))
+    return energy.daily_energy(telemetry(spark, data_dir, AC_ONLY), tables.cohort_members(spark, data_dir))
 
 
 def inverter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.inverter_daily_energy(telemetry(spark, data_dir))
+    return energy.inverter_daily_energy(telemetry(spark, data_dir, AC_ONLY))
 
 
 def capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return energy.capacity_gap(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir),
+    return energy.capacity_gap(telemetry(spark, data_dir, AC_ONLY), tables.cohort_members(spark, data_dir),
                                tables.inverters(spark, data_dir))
 
 
@@ -78,7 +81,7 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.histogram(telemetry(spark, data_dir))
+    return explore.histogram(telemetry(spark, data_dir, AC_ONLY))
 
 
 def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
