@@ -44,16 +44,19 @@ def with_day(t: DataFrame) -> DataFrame:
     return t.withColumn(DAY, F.to_date("measured_on"))
 
 
+def overwrite_days(df: DataFrame, path: str) -> None:
+    """Replace the ``day`` partitions present in ``df`` and leave the others as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+
+
 def write_days(df: DataFrame, path: str, staging: str) -> None:
-    """Replace the ``day`` partitions present in ``df`` and leave the others as they are.
+    """:func:`overwrite_days` for a ``df`` computed from ``path`` itself.
 
     ``df`` is first written to ``staging`` so that the overwrite never reads
     the partitions it replaces.
     """
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(path))
+    overwrite_days(df.sparkSession.read.parquet(staging), path)
 
 
 def _in_days(df: DataFrame, days: Sequence) -> DataFrame:
@@ -66,6 +69,17 @@ def touched_days(batch: DataFrame) -> list:
     return sorted(r[DAY] for r in rows)
 
 
+def batch_outline(messages: DataFrame) -> tuple[list, bool]:
+    """The days a batch of raw messages touches after cleaning, and whether it has clock resets.
+
+    One small distinct over ``(day, reset)``: at most two rows per calendar day.
+    """
+    reset = ~not_clock_reset()
+    rows = (messages.select(F.to_date("measured_on").alias(DAY), reset.alias("_reset"))
+            .distinct().collect())
+    return sorted(r[DAY] for r in rows if not r["_reset"]), any(r["_reset"] for r in rows)
+
+
 def clean_batch(messages: DataFrame) -> DataFrame:
     """A batch cleaned like the full table: one validated row per key, latest message wins."""
     return validate_channels(latest_per_key(messages.filter(not_clock_reset()))).select(*TELEMETRY_COLUMNS)
@@ -76,10 +90,15 @@ def write_table(t: DataFrame, path: str) -> None:
     with_day(t).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
-def merge_batch(spark: SparkSession, table: str, messages: DataFrame, staging: str) -> list:
-    """Merge raw messages into the stored telemetry at ``table``; returns the touched days."""
+def merge_batch(spark: SparkSession, table: str, messages: DataFrame, staging: str,
+                days: list | None = None) -> list:
+    """Merge raw messages into the stored telemetry at ``table``; returns the touched days.
+
+    ``days``, when the caller already knows them, saves one pass over the batch.
+    """
     batch = clean_batch(messages)
-    days = touched_days(batch)
+    if days is None:
+        days = touched_days(batch)
     if not days:
         return days
     merged = batch
@@ -139,7 +158,8 @@ def refresh_derived(spark: SparkSession, root: str, members: DataFrame, days: Se
         if days is None:
             df.write.mode("overwrite").partitionBy(DAY).parquet(f"{root}/{name}")
         else:
-            write_days(df, f"{root}/{name}", f"{root}/_staging/{name}")
+            # Computed from the telemetry, not from the table itself: no staging copy needed.
+            overwrite_days(df, f"{root}/{name}")
 
 
 def apply_batch(spark: SparkSession, root: str, messages: DataFrame, members: DataFrame | None,
@@ -152,10 +172,12 @@ def apply_batch(spark: SparkSession, root: str, messages: DataFrame, members: Da
     """
     messages = messages.persist()
     try:
-        (clock_resets(messages).withColumn("reason", F.lit("clock_reset")).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(f"{root}/quarantine"))
-        days = merge_batch(spark, f"{root}/telemetry", messages, f"{root}/_staging/telemetry")
+        days, has_resets = batch_outline(messages)
+        if has_resets:
+            (clock_resets(messages).withColumn("reason", F.lit("clock_reset")).withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+             .parquet(f"{root}/quarantine"))
+        days = merge_batch(spark, f"{root}/telemetry", messages, f"{root}/_staging/telemetry", days)
     finally:
         messages.unpersist()
     if days and members is not None and tables:
