@@ -82,8 +82,13 @@ def output_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """Short stable tag naming the outputs derived from one input folder."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable tag naming the outputs one library version derives from one input folder.
+
+    The version is part of the tag, so a resumable job never picks up stage
+    tables that an older release wrote.
+    """
+    from fleetspark import __version__
+    return hashlib.sha1(f"{__version__}|{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
