@@ -162,3 +162,36 @@ def test_export_csv_reads_like_parquet(spark, sf001):
     assert back.columns == wide.columns
     a, b = export.long_export(wide), export.long_export(back)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_export_profiles_and_anomalies_match_pandas(spark, odd):
+    long = export_jobs.load(spark, odd).toPandas()
+    prof = export_jobs.export_device_profiles(spark, odd).toPandas().set_index("inverter_no")
+    dc = long.dc_voltage * long.dc_current / 1000
+    long["ratio"] = np.where((dc > 0.1) & long.ac_power.notna(), long.ac_power / dc, np.nan)
+    exp = long.groupby("inverter_no").agg(ac=("ac_power", "mean"), cur=("dc_current", "mean"),
+                                          volt=("dc_voltage", "mean"), eff=("ratio", "mean"))
+    exp["eff"] *= 100
+    donors = exp.drop(index=[4, 6, 7], errors="ignore")
+    exp.loc[5, ["volt", "eff"]] = [donors.volt.mean(), donors.eff.mean()]
+    for no, r in exp.iterrows():
+        got = prof.loc[no]
+        for a, b in [(got.ac_power_kw, r.ac), (got.dc_current_a, r.cur), (got.dc_voltage_v, r.volt),
+                     (got.efficiency_pct, r.eff)]:
+            assert (a is None and np.isnan(b)) or a == pytest.approx(b, rel=1e-9)
+        assert got.imputed == (no == 5) and got.device_name == f"Inverter {no:02d}"
+    labels = {r.inverter_no: (r.label, r.role) for r in export_jobs.export_dbscan_anomalies(spark, odd).collect()}
+    feats = prof[["ac_power_kw", "dc_current_a", "dc_voltage_v", "efficiency_pct"]].dropna().astype(float)
+    sd = feats.std(ddof=0).replace(0, np.nan)
+    z = ((feats - feats.mean()) / sd).fillna(0.0).to_numpy()
+    ids = feats.index.to_numpy()
+    d = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+    core = (d <= 1.5).sum(axis=1) >= 3
+    for i, no in enumerate(ids):
+        role = labels[no][1]
+        if core[i]:
+            assert role == "core"
+        elif (core & (d[i] <= 1.5)).any():
+            assert role == "border"
+        else:
+            assert labels[no] == (-1, "noise")
