@@ -94,10 +94,11 @@ def knn(points: DataFrame, columns: Sequence[str], k: int = 5, keys: Sequence[st
 
     Returns ``keys``, ``_id``, ``rank`` (1..k), ``_nbr`` and ``distance``; a
     key with fewer than ``k`` points lists all of them. A key's first level
-    uses cells of ``extent * (k / n)^(1/d)``, sized to hold about ``k`` of its
-    ``n`` points if they were spread evenly over its extent (its largest
-    coordinate range); each further level doubles the side, and the level
-    whose side reaches the extent settles every remaining point of the key.
+    uses cells of ``extent * (k / n)^(1/d)``, the side that would hold about
+    ``k`` of its ``n`` points if they were spread evenly over its extent (its
+    largest coordinate range), shrunk by ``(k / m)^(1/d)`` when the fullest such
+    cell holds ``m > k`` points; each further level doubles the side, and the
+    level whose side reaches the extent settles every remaining point.
     """
     keys, columns = list(keys), list(columns)
     spark = points.sparkSession
@@ -109,14 +110,27 @@ def knn(points: DataFrame, columns: Sequence[str], k: int = 5, keys: Sequence[st
         F.greatest(*[F.max(c) - F.min(c) for c in columns], F.lit(0.0)).alias("_extent"),
         *[F.min(c).alias(f"_min{i}") for i, c in enumerate(columns)])
     start = F.least(F.lit(1.0), F.pow(F.lit(float(k)) / F.col("_n"), F.lit(1.0 / d)))
-    stats = (stats.withColumn("_s0", F.col("_extent") * start)
-             .withColumn("_last", F.when(F.col("_extent") > 0,
-                                         F.ceil(F.log2(F.col("_extent") / F.col("_s0")))).otherwise(0)))
+    stats = stats.withColumn("_even", F.col("_extent") * start)
     # The points are a small per-key table at the end of a long lineage; store
     # them once so that every level starts from the stored copy.
     pts = (pts.join(stats, keys, "inner") if keys else pts.crossJoin(stats)).checkpoint()
-    last = pts.agg(F.max("_last")).first()[0] or 0
     origin = [F.col(f"_min{i}") for i in range(d)]
+    # Crowded regions: shrink the first side until the fullest cell of even
+    # spacing would hold about k points, so a hot spot is split into small
+    # cells from the start instead of being compared all against all.
+    cells = [f"_cell{i}" for i in range(d)]
+    fullest = (_with_cells(pts, columns, F.col("_even") + F.lit(1e-12), origin)
+               .groupBy(*keys, *cells).agg(F.count(F.lit(1)).alias("_occ"))
+               .groupBy(*keys).agg(F.max("_occ").alias("_occ")))
+    shrink = F.least(F.lit(1.0), F.pow(F.lit(float(k)) / F.col("_occ"), F.lit(1.0 / d)))
+    sides = (fullest.withColumn("_s0", shrink)
+             .select(*keys, "_s0"))
+    pts = (pts.join(sides, keys, "inner") if keys else pts.crossJoin(sides))
+    pts = (pts.withColumn("_s0", F.col("_even") * F.col("_s0"))
+           .withColumn("_last", F.when(F.col("_extent") > 0,
+                                       F.ceil(F.log2(F.col("_extent") / F.col("_s0")))).otherwise(0))
+           .checkpoint())
+    last = pts.agg(F.max("_last")).first()[0] or 0
     pending = pts.select(*keys, ID)
     found: DataFrame | None = None
     point = Window.partitionBy(*keys, ID)

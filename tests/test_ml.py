@@ -214,3 +214,19 @@ def test_kmeans_runs_are_consistent(spark, data_dir):
         assert inertia == pytest.approx(g.inertia.iloc[0], rel=1e-9, abs=1e-9)
         nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
         assert (np.array(sorted(set(lab)))[nearest] == lab).all()
+
+
+def test_knn_exact_with_a_crowded_region(spark):
+    # Made-up points: a third crowded into a tiny region (some exact copies), the rest spread out.
+    rng = np.random.default_rng(7)
+    n = 600
+    x = np.vstack([rng.normal(0, 0.001, (n // 3 - 20, 4)), np.zeros((20, 4)), rng.normal(0, 2, (n - n // 3, 4))])
+    rows = [(1 + i % 2, i, *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "plant_id long, inverter_id long, a double, b double, c double, e double")
+    got = neighbors.nearest(df, ["a", "b", "c", "e"], k=5).toPandas()
+    for plant in (1, 2):
+        ids = np.array([i for i in range(n) if 1 + i % 2 == plant])
+        d = _pairwise(x[ids])
+        for row, i in enumerate(ids):
+            exp = [ids[j] for j in sorted(range(len(ids)), key=lambda j: (d[row, j], ids[j]))[:5]]
+            assert got[got.inverter_id == i].sort_values("rank").neighbor_id.tolist() == exp
