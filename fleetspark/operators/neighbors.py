@@ -21,6 +21,7 @@ ever gathered in one task and no all-pairs product is formed.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -231,6 +232,39 @@ def _dense_index(labels: DataFrame, keys: Sequence[str], col: str, out: str) ->
     return spark.createDataFrame(indexed, f"{col} long, {out} int")
 
 
+def _cell_offsets(d: int, side: float, eps: float) -> list[tuple[int, ...]]:
+    """Cell offsets whose cells can hold a point within ``eps`` of a point in the origin cell.
+
+    Kept when the smallest distance between the two cells is at most ``eps``
+    (with a hair of slack for rounding), so the set is exact, not a cube.
+    """
+    reach = math.ceil(eps / side) + 1
+    out = []
+    for o in itertools.product(range(-reach, reach + 1), repeat=d):
+        gap = sum(max(abs(v) - 1, 0) ** 2 for v in o) * side * side
+        if gap <= eps * eps * (1 + 1e-9):
+            out.append(o)
+    return out
+
+
+def _offset_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str],
+                       offsets: Sequence[tuple[int, ...]], probe_cols: Sequence[str] = (),
+                       build_cols: Sequence[str] = ()) -> DataFrame:
+    """Pairs of a probe point and a build point in cells ``offsets`` apart, with their distance."""
+    d = len(columns)
+    arr = F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets])
+    exploded = probe.withColumn("_off", F.explode(arr))
+    for i in range(d):
+        exploded = exploded.withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col(f"_off.o{i}"))
+    cells = [f"_cell{i}" for i in range(d)]
+    a, b = exploded.drop("_off").alias("a"), build.alias("b")
+    cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, *cells]]
+    return a.join(b, cond, "inner").select(
+        *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{ID}").alias(ID), F.col(f"b.{ID}").alias(NBR),
+        *[F.col(f"a.{c}").alias(c) for c in probe_cols], *[F.col(f"b.{c}").alias(c) for c in build_cols],
+        _distance(columns).alias("distance"))
+
+
 def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samples: int = 3,
            keys: Sequence[str] = ("plant_id",), id_col: str = "inverter_id") -> DataFrame:
     """Density clustering per key: ``keys``, ``id_col``, ``label`` and ``role``.
@@ -239,30 +273,93 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     included). Linked cores form clusters numbered from 0 by their smallest
     core id; a non-core point next to a core joins the lowest-numbered
     adjacent cluster (border); the rest are noise with label -1.
+
+    Cells have side ``eps / sqrt(d)``, so any two points of one cell lie within
+    ``eps``. Hence a cell with ``min_samples`` points is all core and its cores
+    are linked without comparing them, which keeps crowded regions from
+    turning into all-pairs work. Only points of sparse cells are compared with
+    the points of the adjacent cells of side ``eps`` (for the core test and for
+    border labels). Two core
+    cells are linked if some pair of their cores is within ``eps``: their
+    extreme cores along each axis are tried first, and only cell pairs that
+    this does not link are compared core by core, so the result stays exact.
     """
-    keys = list(keys)
+    keys, columns = list(keys), list(columns)
+    d = len(columns)
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = radius_pairs(points, columns, eps, keys, id_col).checkpoint()
-    counts = pairs.groupBy(*keys, ID).agg(F.count(F.lit(1)).alias("_n_eps"))
-    flags = counts.select(*keys, ID, (F.col("_n_eps") >= min_samples).alias("_core")).checkpoint()
-    cores = flags.filter("_core").select(*keys, ID)
-    core_edges = (pairs.join(cores, [*keys, ID], "left_semi")
-                  .join(cores.withColumnRenamed(ID, NBR), [*keys, NBR], "left_semi")
-                  .filter(F.col(ID) != F.col(NBR)))
-    comp = connected_components(core_edges, cores, keys)
+    side = eps / math.sqrt(d) * (1 - 1e-9)
+    offsets = _cell_offsets(d, side, eps)
+    cells = [f"_cell{i}" for i in range(d)]
+    pts = _with_cells(_prepare(points, columns, keys, id_col), columns, F.lit(side))
+    occupancy = pts.groupBy(*keys, *cells).agg(F.count(F.lit(1)).alias("_occ"))
+    pts = pts.join(occupancy, [*keys, *cells], "inner").checkpoint()
+
+    # Core test: crowded cells are core outright; points of sparse cells count their
+    # neighbours on a coarse grid of side eps (only the 3^d adjacent coarse cells).
+    coarse = _with_cells(pts.select(*keys, ID, *columns, "_occ"), columns, F.lit(float(eps)))
+    sparse = coarse.filter(F.col("_occ") < min_samples)
+    near = (_grid_candidates(sparse, coarse, columns, keys)
+            .filter(F.col("distance") <= F.lit(float(eps)))).checkpoint()
+    sparse_core = (near.groupBy(*keys, ID).agg(F.count(F.lit(1)).alias("_n_eps"))
+                   .filter(F.col("_n_eps") >= min_samples).select(*keys, ID, F.lit(True).alias("_sc")))
+    flagged = (pts.join(sparse_core, [*keys, ID], "left")
+               .withColumn("_core", (F.col("_occ") >= min_samples) | F.coalesce(F.col("_sc"), F.lit(False)))
+               .drop("_sc")).checkpoint()
+    cores = flagged.filter("_core")
+
+    # Core cells, each named by its smallest core id.
+    cell_ids = cores.groupBy(*keys, *cells).agg(F.min(ID).alias("_cell_id"))
+    cores = cores.join(cell_ids, [*keys, *cells], "inner").checkpoint()
+    point = F.struct(*[F.col(c) for c in columns])
+    reps = cores.groupBy(*keys, *cells, "_cell_id").agg(F.array_distinct(F.array(
+        *[F.min_by(point, F.col(c)) for c in columns],
+        *[F.max_by(point, F.col(c)) for c in columns])).alias("_reps"))
+    rep_pts = reps.select(*keys, *cells, F.col("_cell_id").alias(ID), F.explode("_reps").alias("_r")).select(
+        *keys, *cells, ID, *[F.col(f"_r.{c}").alias(c) for c in columns])
+    rep_pairs = (_offset_candidates(rep_pts, rep_pts, columns, keys, [o for o in offsets if any(o)])
+                 .filter((F.col(ID) < F.col(NBR)) & (F.col("distance") <= F.lit(float(eps))))
+                 .select(*keys, ID, NBR).distinct())
+    # Core cell pairs the extreme cores did not link: compare their cores one by one.
+    candidate_cells = _cell_pairs(cell_ids, keys, cells, [o for o in offsets if any(o)])
+    open_pairs = candidate_cells.join(rep_pairs, [*keys, ID, NBR], "left_anti")
+    a = cores.select(*keys, F.col("_cell_id").alias(ID), *[F.col(c).alias(f"a_{c}") for c in columns])
+    b = cores.select(*keys, F.col("_cell_id").alias(NBR), *[F.col(c).alias(f"b_{c}") for c in columns])
+    dist = F.sqrt(sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0)))
+    full_pairs = (open_pairs.join(a, [*keys, ID], "inner").join(b, [*keys, NBR], "inner")
+                  .filter(dist <= F.lit(float(eps))).select(*keys, ID, NBR).distinct())
+    links = rep_pairs.unionByName(full_pairs)
+    edges = links.unionByName(links.select(*keys, F.col(NBR).alias(ID), F.col(ID).alias(NBR))).checkpoint()
+    comp = connected_components(edges, cell_ids.select(*keys, F.col("_cell_id").alias(ID)), keys)
     numbers = _dense_index(comp, keys, "_label", "_cluster")
-    core_labels = comp.join(numbers, [*keys, "_label"], "inner").select(*keys, ID, "_cluster")
-    border = (pairs.join(flags.filter(~F.col("_core")).select(*keys, ID), [*keys, ID], "left_semi")
+    cell_cluster = (comp.join(numbers, [*keys, "_label"], "inner")
+                    .select(*keys, F.col(ID).alias("_cell_id"), "_cluster"))
+    core_labels = cores.join(cell_cluster, [*keys, "_cell_id"], "inner").select(*keys, ID, "_cluster")
+
+    # Border points: non-core points (all in sparse cells) next to a core.
+    border = (near.join(flagged.filter(~F.col("_core")).select(*keys, ID), [*keys, ID], "left_semi")
               .join(core_labels.withColumnRenamed(ID, NBR), [*keys, NBR], "inner")
               .groupBy(*keys, ID).agg(F.min("_cluster").alias("_border_cluster")))
-    out = (flags.join(core_labels, [*keys, ID], "left").join(border, [*keys, ID], "left"))
+    out = flagged.join(core_labels, [*keys, ID], "left").join(border, [*keys, ID], "left")
     label = F.coalesce(F.col("_cluster"), F.col("_border_cluster"), F.lit(-1)).cast("int")
     role = (F.when(F.col("_core"), F.lit("core"))
             .when(F.col("_border_cluster").isNotNull(), F.lit("border")).otherwise(F.lit("noise")))
     return out.select(*keys, F.col(ID).alias(id_col), label.alias("label"), role.alias("role"))
 
 
+def _cell_pairs(cell_ids: DataFrame, keys: Sequence[str], cells: Sequence[str],
+                offsets: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Ordered pairs ``(_id < _nbr)`` of core cells ``offsets`` apart, named by their cell ids."""
+    d = len(cells)
+    arr = F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets])
+    shifted = cell_ids.withColumn("_off", F.explode(arr))
+    for i in range(d):
+        shifted = shifted.withColumn(cells[i], F.col(cells[i]) + F.col(f"_off.o{i}"))
+    a = shifted.select(*keys, *cells, F.col("_cell_id").alias(ID))
+    b = cell_ids.select(*keys, *cells, F.col("_cell_id").alias(NBR))
+    return a.join(b, [*keys, *cells], "inner").filter(F.col(ID) < F.col(NBR)).select(*keys, ID, NBR)
+
+
 # Reference SQL (DuckDB): the neighbour queries over complete standardized profiles, by brute force.
 def _pairs_sql(body: str) -> str:
     from fleetspark.operators.cleaning import with_clean

@@ -230,3 +230,21 @@ def test_knn_exact_with_a_crowded_region(spark):
         for row, i in enumerate(ids):
             exp = [ids[j] for j in sorted(range(len(ids)), key=lambda j: (d[row, j], ids[j]))[:5]]
             assert got[got.inverter_id == i].sort_values("rank").neighbor_id.tolist() == exp
+
+
+@pytest.mark.parametrize("dims", [2, 4])
+def test_dbscan_crowded_chain_and_copies(spark, dims):
+    # Made-up points: a crowded cluster, exact copies, a thin chain and scattered points.
+    rng = np.random.default_rng(11 + dims)
+    crowded = rng.normal(0, 0.05, (150, dims))
+    copies = np.tile(rng.normal(5, 0.1, (1, dims)), (6, 1))
+    chain = np.zeros((25, dims))
+    chain[:, 0] = 10 + np.arange(25) * 1.2
+    scattered = rng.uniform(-20, 40, (60, dims))
+    x = np.vstack([crowded, copies, chain, scattered])
+    ids = np.arange(len(x)) * 3 + 1
+    cols = [f"c{i}" for i in range(dims)]
+    rows = [(1, int(ids[i]), *map(float, x[i])) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "plant_id long, inverter_id long, " + ", ".join(f"{c} double" for c in cols))
+    got = {r.inverter_id: (r.label, r.role) for r in neighbors.dbscan(df, cols).collect()}
+    assert got == brute_dbscan(ids, x)
