@@ -33,12 +33,6 @@ ID = "_id"
 NBR = "_nbr"
 
 
-def _offsets(d: int) -> Column:
-    """Array of all ``3^d`` cell offsets as structs of ``o0 .. o{d-1}``."""
-    combos = itertools.product((-1, 0, 1), repeat=d)
-    return F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(c)]) for c in combos])
-
-
 def _distance(columns: Sequence[str], left: str = "a", right: str = "b") -> Column:
     s = F.lit(0.0)
     for c in columns:
@@ -63,11 +57,12 @@ def _grid_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str],
     ``3^d`` offsets and joined to the build side on ``keys`` and the cell.
     """
     d = len(columns)
-    exploded = probe.withColumn("_off", F.explode(_offsets(d)))
+    exploded = probe
     for i in range(d):
-        exploded = exploded.withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col(f"_off.o{i}"))
+        exploded = (exploded.withColumn("_o", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+                    .withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col("_o")).drop("_o"))
     cells = [f"_cell{i}" for i in range(d)]
-    a, b = exploded.drop("_off").alias("a"), build.alias("b")
+    a, b = exploded.alias("a"), build.alias("b")
     cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, *cells]]
     return a.join(b, cond, "inner").select(
         *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{ID}").alias(ID), F.col(f"b.{ID}").alias(NBR),
@@ -232,36 +227,41 @@ def _dense_index(labels: DataFrame, keys: Sequence[str], col: str, out: str) ->
     return spark.createDataFrame(indexed, f"{col} long, {out} int")
 
 
-def _cell_offsets(d: int, side: float, eps: float) -> list[tuple[int, ...]]:
-    """Cell offsets whose cells can hold a point within ``eps`` of a point in the origin cell.
+def _shift_to_neighbour_cells(df: DataFrame, d: int, side: float, eps: float, skip_own: bool) -> DataFrame:
+    """One row per cell that can hold a point within ``eps`` of a point in the row's own cell.
 
-    Kept when the smallest distance between the two cells is at most ``eps``
-    (with a hair of slack for rounding), so the set is exact, not a cube.
+    Offsets come from one small ``explode(sequence(-r, r))`` per dimension and
+    are kept when the smallest distance between the two cells is at most
+    ``eps`` (with a hair of slack for rounding), so the set is exact.
     """
     reach = math.ceil(eps / side) + 1
-    out = []
-    for o in itertools.product(range(-reach, reach + 1), repeat=d):
-        gap = sum(max(abs(v) - 1, 0) ** 2 for v in o) * side * side
-        if gap <= eps * eps * (1 + 1e-9):
-            out.append(o)
-    return out
+    gap = F.lit(0.0)
+    for i in range(d):
+        df = df.withColumn(f"_o{i}", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        step = F.greatest(F.abs(F.col(f"_o{i}")) - F.lit(1), F.lit(0)).cast("double")
+        gap = gap + step * step
+    keep = gap * F.lit(side * side) <= F.lit(eps * eps * (1 + 1e-9))
+    if skip_own:
+        moved = F.lit(False)
+        for i in range(d):
+            moved = moved | (F.col(f"_o{i}") != 0)
+        keep = keep & moved
+    df = df.filter(keep)
+    for i in range(d):
+        df = df.withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col(f"_o{i}"))
+    return df.drop(*[f"_o{i}" for i in range(d)])
 
 
 def _offset_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str],
-                       offsets: Sequence[tuple[int, ...]], probe_cols: Sequence[str] = (),
-                       build_cols: Sequence[str] = ()) -> DataFrame:
-    """Pairs of a probe point and a build point in cells ``offsets`` apart, with their distance."""
+                       side: float, eps: float, skip_own: bool) -> DataFrame:
+    """Pairs of a probe point and a build point in cells that can lie within ``eps``, with their distance."""
     d = len(columns)
-    arr = F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets])
-    exploded = probe.withColumn("_off", F.explode(arr))
-    for i in range(d):
-        exploded = exploded.withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col(f"_off.o{i}"))
+    exploded = _shift_to_neighbour_cells(probe, d, side, eps, skip_own)
     cells = [f"_cell{i}" for i in range(d)]
-    a, b = exploded.drop("_off").alias("a"), build.alias("b")
+    a, b = exploded.alias("a"), build.alias("b")
     cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, *cells]]
     return a.join(b, cond, "inner").select(
         *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{ID}").alias(ID), F.col(f"b.{ID}").alias(NBR),
-        *[F.col(f"a.{c}").alias(c) for c in probe_cols], *[F.col(f"b.{c}").alias(c) for c in build_cols],
         _distance(columns).alias("distance"))
 
 
@@ -289,7 +289,6 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
     side = eps / math.sqrt(d) * (1 - 1e-9)
-    offsets = _cell_offsets(d, side, eps)
     cells = [f"_cell{i}" for i in range(d)]
     pts = _with_cells(_prepare(points, columns, keys, id_col), columns, F.lit(side))
     occupancy = pts.groupBy(*keys, *cells).agg(F.count(F.lit(1)).alias("_occ"))
@@ -317,11 +316,11 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
         *[F.max_by(point, F.col(c)) for c in columns])).alias("_reps"))
     rep_pts = reps.select(*keys, *cells, F.col("_cell_id").alias(ID), F.explode("_reps").alias("_r")).select(
         *keys, *cells, ID, *[F.col(f"_r.{c}").alias(c) for c in columns])
-    rep_pairs = (_offset_candidates(rep_pts, rep_pts, columns, keys, [o for o in offsets if any(o)])
+    rep_pairs = (_offset_candidates(rep_pts, rep_pts, columns, keys, side, eps, skip_own=True)
                  .filter((F.col(ID) < F.col(NBR)) & (F.col("distance") <= F.lit(float(eps))))
                  .select(*keys, ID, NBR).distinct())
     # Core cell pairs the extreme cores did not link: compare their cores one by one.
-    candidate_cells = _cell_pairs(cell_ids, keys, cells, [o for o in offsets if any(o)])
+    candidate_cells = _cell_pairs(cell_ids, keys, cells, side, eps)
     open_pairs = candidate_cells.join(rep_pairs, [*keys, ID, NBR], "left_anti")
     a = cores.select(*keys, F.col("_cell_id").alias(ID), *[F.col(c).alias(f"a_{c}") for c in columns])
     b = cores.select(*keys, F.col("_cell_id").alias(NBR), *[F.col(c).alias(f"b_{c}") for c in columns])
@@ -347,14 +346,10 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     return out.select(*keys, F.col(ID).alias(id_col), label.alias("label"), role.alias("role"))
 
 
-def _cell_pairs(cell_ids: DataFrame, keys: Sequence[str], cells: Sequence[str],
-                offsets: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Ordered pairs ``(_id < _nbr)`` of core cells ``offsets`` apart, named by their cell ids."""
-    d = len(cells)
-    arr = F.array(*[F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o)]) for o in offsets])
-    shifted = cell_ids.withColumn("_off", F.explode(arr))
-    for i in range(d):
-        shifted = shifted.withColumn(cells[i], F.col(cells[i]) + F.col(f"_off.o{i}"))
+def _cell_pairs(cell_ids: DataFrame, keys: Sequence[str], cells: Sequence[str], side: float, eps: float
+                ) -> DataFrame:
+    """Ordered pairs ``(_id < _nbr)`` of distinct core cells that can hold points within ``eps``."""
+    shifted = _shift_to_neighbour_cells(cell_ids, len(cells), side, eps, skip_own=True)
     a = shifted.select(*keys, *cells, F.col("_cell_id").alias(ID))
     b = cell_ids.select(*keys, *cells, F.col("_cell_id").alias(NBR))
     return a.join(b, [*keys, *cells], "inner").filter(F.col(ID) < F.col(NBR)).select(*keys, ID, NBR)
