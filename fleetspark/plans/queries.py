@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import device_label
-from fleetspark.operators import (cleaning, clusters, energy, explore, forecast, neighbors, pca, profiles, regression,
-                                  timeseries)
+from fleetspark.operators import (cleaning, clusters, energy, explore, forecast, neighbors, pca, performance, profiles,
+                                  regression, timeseries)
 from fleetspark.session import job_root
 from fleetspark.sources import tables
 
@@ -344,3 +344,13 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverter_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.linear_fit(regression_features(spark, data_dir))
+
+
+# --- performance over time --------------------------------------------------
+
+def clipping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.clipping_hours(telemetry(spark, data_dir), tables.inverters(spark, data_dir))
+
+
+def inverter_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.inverter_degradation(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir))
