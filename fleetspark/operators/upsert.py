@@ -150,7 +150,9 @@ def refresh_derived(spark: SparkSession, root: str, members: DataFrame, days: Se
     t = stored_days(spark, f"{root}/telemetry", days)
     builders = {
         "fleet_power": lambda: with_day(energy.fleet_power(t, members)),
-        "daily_energy": lambda: energy.daily_energy(t, members),
+        # Daily energy keeps the benchmark energy too, so the capacity gap can be read from it.
+        "daily_energy": lambda: energy.daily_energy_from_power(
+            energy.power_by_timestamp(energy.annotate_cohorts(t, members))),
         "inverter_day_sums": lambda: inverter_day_sums(t),
     }
     for name in tables:

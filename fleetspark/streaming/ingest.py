@@ -3,8 +3,10 @@
 A stream of message files (any folder a collector lands Parquet files in)
 is read with an explicit schema, a bounded number of files per micro-batch,
 and applied with ``foreachBatch``: each micro-batch is merged into the
-day-partitioned telemetry table and the plant power, daily energy and
-per-inverter daily sums are recomputed for the days it touches.
+day-partitioned telemetry table and the plant power, daily plant and
+benchmark energy and per-inverter daily sums are recomputed for the days it
+touches. The capacity gap is read from the daily table, so it is current
+after every micro-batch.
 
 No watermark is used on purpose: rows may arrive weeks late, and a day stays
 open as long as rows for it arrive. State lives in the stored tables rather
@@ -17,8 +19,9 @@ replayed after a restart changes nothing, which gives exactly-once results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetspark.operators import upsert
+from fleetspark.operators import energy, upsert
 from fleetspark.sources.tables import READINGS_SCHEMA
 
 
@@ -49,5 +52,11 @@ def daily_energy(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/daily_energy").select("plant_id", "day", "energy_mwh", "n_timestamps")
 
 
+def capacity_gap(spark: SparkSession, root: str, inverters: DataFrame) -> DataFrame:
+    """Per plant: the capacity gap over the streamed daily plant and benchmark energy."""
+    size = inverters.groupBy("plant_id").agg(F.count(F.lit(1)).alias("fleet_size"))
+    return energy.capacity_gap_from_daily(spark.read.parquet(f"{root}/daily_energy"), size)
+
+
 def device_profiles(spark: SparkSession, root: str) -> DataFrame:
     return upsert.profiles_from_sums(spark.read.parquet(f"{root}/inverter_day_sums"))
