@@ -8,7 +8,7 @@ rather than three passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import CHANNELS, dc_power_kw
@@ -71,24 +71,28 @@ def histogram(t: DataFrame, column: str = "ac_power", bins: int = 10) -> DataFra
     """Per inverter: counts in ``bins`` equal-width bins between its minimum and maximum.
 
     The top bin is closed; when minimum equals maximum every value is in bin 1.
-    Every bin appears, empty ones with count 0.
+    Every bin appears, empty ones with count 0. The range comes from a window
+    over the inverter's values and the counts from one aggregation on the same
+    partitioning, so the telemetry is read once and no join is needed.
     """
     v = F.col(column)
-    vals = t.select("plant_id", "inverter_id", v.alias("v")).filter(F.col("v").isNotNull())
-    rng = vals.groupBy("plant_id", "inverter_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    per_inverter = Window.partitionBy("plant_id", "inverter_id")
+    vals = (t.select("plant_id", "inverter_id", v.alias("v")).filter(F.col("v").isNotNull())
+            .withColumn("lo", F.min("v").over(per_inverter))
+            .withColumn("hi", F.max("v").over(per_inverter)))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.lit(1) + F.floor((F.col("v") - F.col("lo")) * F.lit(bins)
                                                  / (F.col("hi") - F.col("lo")))).cast("int")))
-    counts = (vals.join(rng, ["plant_id", "inverter_id"])
-              .groupBy("plant_id", "inverter_id", b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    counts = (vals.withColumn("bin", b)
+              .groupBy("plant_id", "inverter_id")
+              .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                   F.array(*[F.count(F.when(F.col("bin") == k, 1)) for k in range(1, bins + 1)]).alias("_counts")))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    grid = rng.select("plant_id", "inverter_id", "lo", "hi",
-                      F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (grid.join(counts, ["plant_id", "inverter_id", "bin"], "left")
-            .select("plant_id", "inverter_id", F.col("bin").cast("int").alias("bin"),
-                    (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
-                    (F.col("lo") + F.col("bin") * w).alias("bin_hi"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    return (counts.select("plant_id", "inverter_id", "lo", "hi", F.posexplode("_counts").alias("_i", "count"))
+            .select("plant_id", "inverter_id", (F.col("_i") + 1).cast("int").alias("bin"),
+                    (F.col("lo") + F.col("_i") * w).alias("bin_lo"),
+                    (F.col("lo") + (F.col("_i") + 1) * w).alias("bin_hi"),
+                    F.col("count").cast("long").alias("count")))
 
 
 def conversion_curve(t: DataFrame, bin_kw: float = 1.0, min_dc_kw: float = 0.1) -> DataFrame:
