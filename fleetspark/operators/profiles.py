@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import dc_power_kw
@@ -52,12 +52,21 @@ def impute_from_donors(profiles: DataFrame, donors: DataFrame, targets: DataFram
     targets.
     """
     keys = list(keys)
-    donor_means = (profiles.join(donors.distinct(), [*keys, id_col], "left_semi")
-                   .groupBy(*keys).agg(*[F.avg(c).alias(f"_donor_{c}") for c in columns]))
-    flagged = targets.distinct().withColumn("_target", F.lit(True))
+    flagged = targets.select(*keys, id_col).distinct().withColumn("_target", F.lit(True))
     out = profiles.join(flagged, [*keys, id_col], "left")
-    # Without keys the donor mean is a single row.
-    out = out.join(donor_means, keys, "left") if keys else out.crossJoin(donor_means)
+    if keys:
+        # The donor mean is a window over each key's inverters, so the profiles (an
+        # aggregation over the whole telemetry) are computed once, not once per use.
+        is_donor = donors.select(*keys, id_col).distinct().withColumn("_donor", F.lit(True))
+        out = out.join(is_donor, [*keys, id_col], "left")
+        per_key = Window.partitionBy(*keys)
+        for c in columns:
+            out = out.withColumn(f"_donor_{c}", F.avg(F.when(F.col("_donor"), F.col(c))).over(per_key))
+    else:
+        # Without keys the donor mean is a single row.
+        donor_means = (profiles.join(donors.distinct(), [id_col], "left_semi")
+                       .agg(*[F.avg(c).alias(f"_donor_{c}") for c in columns]))
+        out = out.crossJoin(donor_means)
     out = out.withColumn("imputed", F.coalesce(F.col("_target"), F.lit(False)))
     for c in columns:
         out = out.withColumn(c, F.when(F.col("imputed"), F.col(f"_donor_{c}")).otherwise(F.col(c)))
@@ -74,15 +83,22 @@ def standardize(df: DataFrame, columns: Sequence[str], out_columns: Sequence[str
     """Z-scores per key with the population deviation.
 
     Each column is standardised over its non-null values; a column with zero
-    deviation gives 0 and a NULL stays NULL. The moments are one small
-    aggregate per key, joined back to the rows.
+    deviation gives 0 and a NULL stays NULL. With keys the moments are window
+    aggregates over each key's rows, so ``df`` is evaluated once; without keys
+    they are one global row.
     """
     keys = list(keys)
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
-    moments = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    out = df.join(moments, keys, "left") if keys else df.crossJoin(moments)
+    if keys:
+        per_key = Window.partitionBy(*keys)
+        out = df
+        for c in columns:
+            out = (out.withColumn(f"_mean_{c}", F.avg(c).over(per_key))
+                   .withColumn(f"_sd_{c}", F.stddev_pop(c).over(per_key)))
+    else:
+        aggs = []
+        for c in columns:
+            aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
+        out = df.crossJoin(df.agg(*aggs))
     for c, o in zip(columns, out_columns):
         x, m, s = F.col(c), F.col(f"_mean_{c}"), F.col(f"_sd_{c}")
         out = out.withColumn(o, F.when(x.isNull(), None).when(s == 0, F.lit(0.0)).otherwise((x - m) / s))
