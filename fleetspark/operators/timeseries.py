@@ -2,8 +2,8 @@
 
 A plant's daily series is bounded by the length of its history (one row per
 calendar day), whatever the number of readings behind it, so windows
-partitioned by plant stay small. Gap filling is a calendar join plus two
-running windows (last known value before, first known value after).
+partitioned by plant stay small. Gap filling pairs each kept day with the next
+one (``lead``) and explodes the days between them, interpolating linearly.
 """
 
 from __future__ import annotations
@@ -29,21 +29,20 @@ def daily_series(daily: DataFrame, keys: Sequence[str] = ("plant_id",), day_col:
     keys = list(keys)
     kept = (daily.filter(F.col(value_col) > F.lit(min_value))
             .select(*keys, F.col(day_col).alias("period"), F.col(value_col).cast("double").alias("value")))
-    bounds = kept.groupBy(*keys).agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    calendar = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("period"))
-    joined = calendar.join(kept, [*keys, "period"], "left")
-    before = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy("period").rowsBetween(0, Window.unboundedFollowing)
-    known_day = F.when(F.col("value").isNotNull(), F.col("period"))
-    filled = (joined
-              .withColumn("_v0", F.last("value", ignorenulls=True).over(before))
-              .withColumn("_d0", F.last(known_day, ignorenulls=True).over(before))
-              .withColumn("_v1", F.first("value", ignorenulls=True).over(after))
-              .withColumn("_d1", F.first(known_day, ignorenulls=True).over(after)))
+    # Each kept day carries the next kept day and emits itself plus the gap up to that
+    # day, so the input is used once and no calendar join is needed. A partition is
+    # one key's kept days, bounded by the calendar.
+    w = Window.partitionBy(*keys).orderBy("period")
+    steps = (kept.withColumn("_d1", F.lead("period").over(w))
+             .withColumn("_v1", F.lead("value").over(w)))
+    until = F.greatest(F.col("period"), F.coalesce(F.date_sub("_d1", 1), F.col("period")))
+    days = steps.select(*keys, F.col("period").alias("_d0"), F.col("value").alias("_v0"), "_d1", "_v1",
+                        F.explode(F.sequence("period", until, F.expr("INTERVAL 1 DAY"))).alias("period"))
+    known = F.col("period") == F.col("_d0")
     interp = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.datediff("period", "_d0") / F.datediff("_d1", "_d0")
-    return filled.select(*keys, "period",
-                         F.coalesce(F.col("value"), interp).alias("value"),
-                         F.col("value").isNull().alias("is_interpolated"))
+    return days.select(*keys, "period",
+                       F.when(known, F.col("_v0")).otherwise(interp).alias("value"),
+                       (~known).alias("is_interpolated"))
 
 
 def monthly_totals(series: DataFrame, keys: Sequence[str] = ("plant_id",)) -> DataFrame:
