@@ -56,3 +56,14 @@ def test_one_filtered_scan_and_no_python(spark, sf001, query):
     # Clock resets are dropped at the Parquet reader, not after it.
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(measured_on", plan)
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+READ_ONCE = [queries.imputed_profiles, queries.standardize_profiles, queries.monthly_energy,
+             queries.peak_and_trough, queries.holt_winters_fit, queries.global_pca_scores,
+             queries.radius_neighbors, queries.fleet_dbscan_all_plants, queries.anomaly_map]
+
+
+@pytest.mark.parametrize("query", READ_ONCE, ids=[q.__name__ for q in READ_ONCE])
+def test_derived_queries_read_the_messages_once(spark, sf001, query):
+    """Per-plant stages built on profiles or daily series do not recompute them per use."""
+    assert len(_readings_scans(_final_plan(query(spark, sf001)))) == 1
