@@ -40,14 +40,27 @@ def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 
 def box_stats(t: DataFrame) -> DataFrame:
-    """Per inverter and channel: exact quartiles (linear interpolation), whiskers and outliers."""
-    values = channel_values(t)
-    q = (values.groupBy("plant_id", "inverter_id", "channel")
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-    q = q.select("plant_id", "inverter_id", "channel", "n", F.col("_q")[0].alias("q1"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    return _whiskers(values, q)
+    """Per inverter and channel: exact quartiles (linear interpolation), whiskers and outliers.
+
+    Exact quartiles need a group's values together anyway, so they are a window
+    over the group and the fences are applied in one aggregation on the same
+    partitioning: the values are shuffled once and never joined back.
+    """
+    keys = ["plant_id", "inverter_id", "channel"]
+    group = Window.partitionBy(*keys)
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(group)
+    v = channel_values(t).withColumn("_q", quartiles)
+    q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
+    lo_fence = q1 - F.lit(1.5) * (q3 - q1)
+    hi_fence = q3 + F.lit(1.5) * (q3 - q1)
+    x = F.col("value")
+    return (v.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.max(q1).alias("q1"), F.max(med).alias("median"),
+                 F.max(q3).alias("q3"),
+                 F.min(F.when(x >= lo_fence, x)).alias("lower_whisker"),
+                 F.max(F.when(x <= hi_fence, x)).alias("upper_whisker"),
+                 F.count(F.when((x < lo_fence) | (x > hi_fence), 1)).alias("n_outliers"))
+            .select(*BOX_COLUMNS))
 
 
 def approx_box_stats(t: DataFrame, accuracy: int = 10000) -> DataFrame:
