@@ -104,12 +104,16 @@ def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = MAX_DEPTH) -> tuple[
 
     Returns ``(feature, threshold, left, right, value)``; leaves have feature -1.
     A node is split when it is above the depth limit, holds two or more
-    distinct rows and some split lowers its squared error.
+    distinct rows and some split lowers its squared error. Each feature is
+    sorted once at the root; a split filters those orders, which keeps every
+    node's rows sorted by value with ties in row order, as a stable sort would.
     """
     feature, threshold, left, right, value = [], [], [], [], []
-    stack = [(np.arange(len(y)), 0, -1, False)]
+    n = len(y)
+    by_feature = [np.argsort(x[:, f], kind="stable") for f in range(x.shape[1])]
+    stack = [(np.arange(n), by_feature, 0, -1, False)]
     while stack:
-        idx, depth, parent, is_right = stack.pop()
+        idx, orders, depth, parent, is_right = stack.pop()
         node = len(feature)
         ys = y[idx]
         feature.append(-1)
@@ -123,9 +127,7 @@ def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = MAX_DEPTH) -> tuple[
             continue
         best = (float(((ys - ys.mean()) ** 2).sum()) * (1 - 1e-12), -1, 0.0)
         for f in range(x.shape[1]):
-            xs = x[idx, f]
-            order = np.argsort(xs, kind="stable")
-            xs_sorted, ys_sorted = xs[order], ys[order]
+            xs_sorted, ys_sorted = x[orders[f], f], y[orders[f]]
             cut = np.nonzero(xs_sorted[1:] > xs_sorted[:-1])[0]
             if len(cut) == 0:
                 continue
@@ -142,8 +144,10 @@ def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = MAX_DEPTH) -> tuple[
             continue
         feature[node], threshold[node] = best[1], best[2]
         go_left = x[idx, best[1]] <= best[2]
-        stack.append((idx[~go_left], depth + 1, node, True))
-        stack.append((idx[go_left], depth + 1, node, False))
+        in_left = np.zeros(n, dtype=bool)
+        in_left[idx[go_left]] = True
+        stack.append((idx[~go_left], [o[~in_left[o]] for o in orders], depth + 1, node, True))
+        stack.append((idx[go_left], [o[in_left[o]] for o in orders], depth + 1, node, False))
     return (np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value))
 
 
