@@ -195,3 +195,24 @@ def test_export_profiles_and_anomalies_match_pandas(spark, odd):
             assert role == "border"
         else:
             assert labels[no] == (-1, "noise")
+
+
+def test_tree_stump_finds_the_best_split_with_ties():
+    """A depth-1 tree reaches the lowest squared error of any single split, on values with many ties."""
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(120, 3)), 1)
+    x[:40, 2] = 0.5                                   # a block of identical values
+    y = np.where(x[:, 1] > 0.2, 3.0, 0.0) + rng.normal(size=120) * 0.3
+    got = regression.predict_tree(regression.fit_tree(x, y, max_depth=1), x)
+    best = ((y - y.mean()) ** 2).sum()
+    for f in range(x.shape[1]):
+        values = np.unique(x[:, f])
+        for lo, hi in zip(values[:-1], values[1:]):
+            left = x[:, f] <= (lo + hi) / 2
+            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+            best = min(best, sse)
+    assert ((y - got) ** 2).sum() == pytest.approx(best, rel=1e-9)
+    # Refitting on the rows in another order gives the same fitted values.
+    perm = rng.permutation(len(y))
+    again = regression.predict_tree(regression.fit_tree(x[perm], y[perm], max_depth=3), x)
+    assert np.allclose(again, regression.predict_tree(regression.fit_tree(x, y, max_depth=3), x))
