@@ -10,7 +10,7 @@ nothing unseen can be nearer.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +26,7 @@ _WIDTH = BITS // SEGMENTS
 SHARD_CODES, QUERY_BLOCK = 16384, 4096
 
 
+@cache
 def flips(radius: int, width: int = _WIDTH) -> np.ndarray:
     """All values of a segment with exactly ``radius`` bits set."""
     return np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.int64)
@@ -115,6 +116,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = asked.select("query", part("query", blocks).alias("_block"), every(shards).alias("_shard"))
     right = distinct.select("code", part("code", shards).alias("_shard"), every(blocks).alias("_block"))
+    # With a number of its own a partition stays as it is, though its few bytes hide much work.
+    left, right = (d.repartition(shards * blocks, "_shard", "_block") for d in (left, right))
     found = (left.groupBy("_shard", "_block").cogroup(right.groupBy("_shard", "_block"))
              .applyInPandas(_search(k), "query long, code long, distance long"))
     # Each shard answers for itself; only codes that can be among the k nearest of all go on.
