@@ -111,8 +111,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; a row stored twice stays once."""
     kept = exact_duplicates(docs).filter("kept").select("doc_id", "text_sha256")
     digest = F.sha2(single_spaced(text_or_empty()).cast("binary"), 256)
-    once = Window.partitionBy("doc_id", "_digest").orderBy("_digest")
-    return (docs.withColumn("_digest", digest)
-            .join(kept.withColumnRenamed("text_sha256", "_digest"), ["doc_id", "_digest"], "left_semi")
-            .withColumn("_copy", F.row_number().over(once)).filter("_copy = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    once = Window.partitionBy("doc_id", "text_sha256").orderBy("text_sha256")
+    # The rows travel whole, so no column of theirs can clash with those added here.
+    return (docs.select("doc_id", digest.alias("text_sha256"), F.struct("*").alias("row"))
+            .join(kept, ["doc_id", "text_sha256"], "left_semi")
+            .withColumn("copy", F.row_number().over(once)).filter("copy = 1").select("row.*"))

@@ -100,11 +100,11 @@ def apply_mix(docs: DataFrame, taken: DataFrame) -> DataFrame:
     A document taken in part appears once more with its first words. Documents
     of which nothing is taken, among them those without words, leave the mix.
     """
-    plan = (taken.filter(F.col("taken") > 0).dropDuplicates(["doc_id"])
-            .select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")))
-    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    left = (F.col("_taken") - (F.col("_time") - 1) * F.col("_size")).cast("int")
-    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(_first_words(F.col("text"), left))
-    return (docs.join(plan, "doc_id", "inner")
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), times)))
-            .select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]))
+    plan = taken.filter(F.col("taken") > 0).dropDuplicates(["doc_id"]).select("doc_id", "size", "taken")
+    row = lambda c: F.col("row").getField(c)
+    left = (F.col("taken") - (F.col("time") - 1) * F.col("size")).cast("int")
+    text = F.when(left >= F.col("size"), row("text")).otherwise(_first_words(row("text"), left))
+    # The rows travel whole, so no column of theirs can clash with those of the plan.
+    return (docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id", "inner")
+            .withColumn("time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+            .select(*[(text if c == "text" else row(c)).alias(c) for c in docs.columns]))
