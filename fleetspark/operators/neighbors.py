@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.components import star_components
 from fleetspark.session import ensure_checkpoint_dir
 
 ID = "_id"
@@ -89,7 +90,30 @@ def knn(points: DataFrame, columns: Sequence[str], k: int = 5, keys: Sequence[st
     """Exact ``k`` nearest points of the same key, itself included, ties to the smaller id.
 
     Returns ``keys``, ``_id``, ``rank`` (1..k), ``_nbr`` and ``distance``; a
-    key with fewer than ``k`` points lists all of them. A key's first level
+    key with fewer than ``k`` points lists all of them. Points at one place are
+    searched once, under their smallest id. Of a place only its ``k`` smallest
+    ids can be among anyone's nearest, so crowds of equal points stay cheap.
+    """
+    keys, columns = list(keys), list(columns)
+    ensure_checkpoint_dir(points.sparkSession)
+    pts = _prepare(points, columns, keys, id_col).checkpoint()
+    places = pts.groupBy(*keys, *columns).agg(F.min(ID).alias("_place"))
+    homes = pts.join(places, [*keys, *columns], "inner").select(*keys, ID, "_place").checkpoint()
+    near = _knn_places(places.withColumnRenamed("_place", ID), columns, k, keys)
+    by_id = Window.partitionBy(*keys, "_place").orderBy(ID)
+    first = (homes.withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= k)
+             .select(*keys, F.col("_place").alias(NBR), F.col(ID).alias("_member")))
+    best = Window.partitionBy(*keys, "_place").orderBy("distance", "_member")
+    answers = (near.drop("rank").withColumnRenamed(ID, "_place").join(first, [*keys, NBR], "inner")
+               .withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k))
+    return (homes.join(answers, [*keys, "_place"], "inner")
+            .select(*keys, ID, "rank", F.col("_member").alias(NBR), "distance"))
+
+
+def _knn_places(pts: DataFrame, columns: Sequence[str], k: int, keys: Sequence[str]) -> DataFrame:
+    """:func:`knn` for points (``keys``, ``_id``, ``columns``) of which no two share a place.
+
+    A key's first level
     uses cells of ``extent * (k / n)^(1/d)``, the side that would hold about
     ``k`` of its ``n`` points if they were spread evenly over its extent (its
     largest coordinate range), shrunk by ``(k / m)^(1/d)`` when the fullest such
@@ -97,10 +121,7 @@ def knn(points: DataFrame, columns: Sequence[str], k: int = 5, keys: Sequence[st
     level whose side reaches the extent settles every remaining point.
     """
     keys, columns = list(keys), list(columns)
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
     d = len(columns)
-    pts = _prepare(points, columns, keys, id_col)
     stats = pts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.greatest(*[F.max(c) - F.min(c) for c in columns], F.lit(0.0)).alias("_extent"),
@@ -184,35 +205,16 @@ def knn_vote(points: DataFrame, columns: Sequence[str], label_col: str = "label"
 
 # --- density clustering ------------------------------------------------------
 
-def connected_components(edges: DataFrame, vertices: DataFrame, keys: Sequence[str] = (),
-                         max_rounds: int = 64) -> DataFrame:
-    """Smallest vertex id of each vertex's component.
+def connected_components(edges: DataFrame, vertices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Smallest vertex id of each vertex's component, as ``_label``.
 
     ``vertices`` has ``keys`` and ``_id``; ``edges`` has ``keys``, ``_id`` and
-    ``_nbr`` (both directions). Each round takes the smallest label among a
-    vertex and its neighbours, then jumps every label to its own label;
-    rounds stop when no label changes. Each round's labels are checkpointed
-    so the plan does not grow with the rounds.
+    ``_nbr`` in either direction. A vertex without edges labels itself.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(vertices.sparkSession)
-    labels = vertices.select(*keys, ID, F.col(ID).alias("_label")).checkpoint()
-    for _ in range(max_rounds):
-        via = (edges.join(labels.withColumnRenamed(ID, NBR), [*keys, NBR], "inner")
-               .groupBy(*keys, ID).agg(F.min("_label").alias("_via")))
-        hop = (labels.join(via, [*keys, ID], "left")
-               .select(*keys, ID, F.least("_label", F.coalesce("_via", "_label")).alias("_label")))
-        jumped = (hop.alias("h").join(hop.alias("p"), [F.col(f"h.{c}") == F.col(f"p.{c}") for c in keys]
-                                      + [F.col("h._label") == F.col(f"p.{ID}")], "left")
-                  .select(*[F.col(f"h.{c}") for c in keys], F.col(f"h.{ID}"),
-                          F.least(F.col("h._label"), F.coalesce(F.col("p._label"), F.col("h._label")))
-                          .alias("_label"))).checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), [*keys, ID], "inner")
-                   .filter(F.col("n._label") != F.col("o._label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    linked = star_components(edges, keys, ID, NBR).select(*keys, F.col("node").alias(ID), F.col("root").alias("_label"))
+    return (vertices.select(*keys, ID).join(linked, [*keys, ID], "left")
+            .withColumn("_label", F.coalesce("_label", ID))).checkpoint()
 
 
 def _dense_index(labels: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
@@ -222,9 +224,13 @@ def _dense_index(labels: DataFrame, keys: Sequence[str], col: str, out: str) ->
     if keys:
         w = Window.partitionBy(*keys).orderBy(col)
         return distinct.withColumn(out, (F.dense_rank().over(w) - 1).cast("int"))
-    spark = labels.sparkSession
-    indexed = distinct.orderBy(col).rdd.zipWithIndex().map(lambda r: (r[0][col], int(r[1])))
-    return spark.createDataFrame(indexed, f"{col} long, {out} int")
+    # Ranges of values are numbered on their own; only their sizes meet to give each range its start.
+    ranged = (distinct.repartitionByRange(col).withColumn("_range", F.spark_partition_id())).checkpoint()
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    return (ranged.withColumn("_place", place).join(sizes.select("_range", before.alias("_start")), "_range", "inner")
+            .select(col, (F.col("_start") + F.col("_place")).cast("int").alias(out)))
 
 
 def _shift_to_neighbour_cells(df: DataFrame, d: int, side: float, eps: float, skip_own: bool) -> DataFrame:
@@ -320,16 +326,21 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
                  .filter((F.col(ID) < F.col(NBR)) & (F.col("distance") <= F.lit(float(eps))))
                  .select(*keys, ID, NBR).distinct())
     # Core cell pairs the extreme cores did not link: compare their cores one by one.
-    candidate_cells = _cell_pairs(cell_ids, keys, cells, side, eps)
-    open_pairs = candidate_cells.join(rep_pairs, [*keys, ID, NBR], "left_anti")
+    # Pairs that the extreme cores already put into one component need no comparison.
+    cell_vertices = cell_ids.select(*keys, F.col("_cell_id").alias(ID))
+    rep_pairs = rep_pairs.checkpoint()
+    part = connected_components(rep_pairs, cell_vertices, keys)
+    far_part = part.select(*keys, F.col(ID).alias(NBR), F.col("_label").alias("_far"))
+    open_pairs = (_cell_pairs(cell_ids, keys, cells, side, eps).join(part, [*keys, ID], "inner")
+                  .join(far_part, [*keys, NBR], "inner").filter(F.col("_label") != F.col("_far"))
+                  .select(*keys, ID, NBR))
     a = cores.select(*keys, F.col("_cell_id").alias(ID), *[F.col(c).alias(f"a_{c}") for c in columns])
     b = cores.select(*keys, F.col("_cell_id").alias(NBR), *[F.col(c).alias(f"b_{c}") for c in columns])
     dist = F.sqrt(sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0)))
     full_pairs = (open_pairs.join(a, [*keys, ID], "inner").join(b, [*keys, NBR], "inner")
                   .filter(dist <= F.lit(float(eps))).select(*keys, ID, NBR).distinct())
     links = rep_pairs.unionByName(full_pairs)
-    edges = links.unionByName(links.select(*keys, F.col(NBR).alias(ID), F.col(ID).alias(NBR))).checkpoint()
-    comp = connected_components(edges, cell_ids.select(*keys, F.col("_cell_id").alias(ID)), keys)
+    comp = connected_components(links, cell_vertices, keys)
     numbers = _dense_index(comp, keys, "_label", "_cluster")
     cell_cluster = (comp.join(numbers, [*keys, "_label"], "inner")
                     .select(*keys, F.col(ID).alias("_cell_id"), "_cluster"))
