@@ -7,4 +7,4 @@ Holt-Winters forecasts and the capacity gap - runs per plant or per inverter
 as grouped Spark jobs, so the same code serves one site or thousands.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -8,8 +8,10 @@ mentions:
    per key, values validated);
 2. the stored rows of those days are read (partition pruning) and merged with
    the batch by the same "latest wins" maximum;
-3. the merged days are written to a staging folder and then swapped in with a
-   dynamic partition overwrite, which replaces exactly those days.
+3. the merged days are written to a staging folder of their own and then
+   swapped in with a dynamic partition overwrite, which replaces exactly those
+   days. A merge that stopped between the two is finished from its staging
+   folder before the table is read again, so no day is lost.
 
 "Latest wins" is associative, commutative and idempotent, so a batch merged
 twice, merged after a stop midway, or merged out of order leaves the same
@@ -21,6 +23,7 @@ telemetry and a replayed batch cannot count anything twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +37,20 @@ from fleetspark.operators.cleaning import (
 DAY = "day"
 
 
+def _fs(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def by_day(df: DataFrame) -> DataFrame:
+    """Bring the rows of a day together before writing; Spark splits large days and joins small ones."""
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({DAY}) */ * FROM {{rows}}", rows=df)
 
 
 def with_day(t: DataFrame) -> DataFrame:
@@ -46,17 +59,43 @@ def with_day(t: DataFrame) -> DataFrame:
 
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace the ``day`` partitions present in ``df`` and leave the others as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    (by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
+     .parquet(path))
 
 
 def write_days(df: DataFrame, path: str, staging: str) -> None:
     """:func:`overwrite_days` for a ``df`` computed from ``path`` itself.
 
-    ``df`` is first written to ``staging`` so that the overwrite never reads
-    the partitions it replaces.
+    ``df`` is first written below ``staging``, so that the overwrite never reads
+    the partitions it replaces and can be repeated if it stops midway.
+    """
+    spark = df.sparkSession
+    copy = f"{staging}/{uuid.uuid4().hex}"
+    df.write.parquet(copy)
+    _swap_in(spark, copy, path)
+    fs, own = _fs(spark, copy)
+    fs.delete(own, True)
+
+
+def _swap_in(spark: SparkSession, copy: str, path: str) -> None:
+    overwrite_days(spark.read.parquet(copy), path)
+    fs, done = _fs(spark, f"{copy}.done")
+    fs.create(done, True).close()
+
+
+def finish_swaps(spark: SparkSession, path: str, staging: str) -> int:
+    """Swap in every complete staging copy that no run has finished; returns their number.
+
+    An incomplete copy belongs to a merge that never touched the table.
     """
-    df.write.mode("overwrite").parquet(staging)
-    overwrite_days(df.sparkSession.read.parquet(staging), path)
+    fs, folder = _fs(spark, staging)
+    if not fs.exists(folder):
+        return 0
+    copies = [str(s.getPath()) for s in fs.listStatus(folder) if s.isDirectory()]
+    open_ = [c for c in copies if _exists(spark, f"{c}/_SUCCESS") and not _exists(spark, f"{c}.done")]
+    for copy in open_:
+        _swap_in(spark, copy, path)
+    return len(open_)
 
 
 def _in_days(df: DataFrame, days: Sequence) -> DataFrame:
@@ -87,7 +126,7 @@ def clean_batch(messages: DataFrame) -> DataFrame:
 
 def write_table(t: DataFrame, path: str) -> None:
     """Write telemetry as a day-partitioned table, replacing what was there."""
-    with_day(t).write.mode("overwrite").partitionBy(DAY).parquet(path)
+    by_day(with_day(t)).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
 def merge_batch(spark: SparkSession, table: str, messages: DataFrame, staging: str,
@@ -96,6 +135,7 @@ def merge_batch(spark: SparkSession, table: str, messages: DataFrame, staging: s
 
     ``days``, when the caller already knows them, saves one pass over the batch.
     """
+    finish_swaps(spark, table, staging)
     batch = clean_batch(messages)
     if days is None:
         days = touched_days(batch)
@@ -187,15 +227,18 @@ def apply_batch(spark: SparkSession, root: str, messages: DataFrame, members: Da
     return days
 
 
-def applied_batches(spark: SparkSession, root: str) -> set[str]:
+def applied_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """The messages each applied batch had when it was last applied."""
     path = f"{root}/_applied"
     if not _exists(spark, path):
-        return set()
-    return {r.batch for r in spark.read.parquet(path).select("batch").distinct().collect()}
+        return {}
+    rows = spark.read.parquet(path).groupBy("batch").agg(F.max_by("messages", "applied_at").alias("messages")).collect()
+    return {r.batch: r.messages for r in rows}
 
 
-def mark_applied(spark: SparkSession, root: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(f"{root}/_applied")
+def mark_applied(spark: SparkSession, root: str, batch_id: str, messages: int) -> None:
+    (spark.createDataFrame([(batch_id, messages)], "batch string, messages long")
+     .withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_applied"))
 
 
 def telemetry_table(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators import (
     clusters, energy, forecast, kmeans, neighbors, pca, profiles, timeseries, upsert)
 from fleetspark.operators.cleaning import clean_telemetry
-from fleetspark.session import job_root
+from fleetspark.session import input_state, job_root
 from fleetspark.sources import tables
 
 SWEEP_KS = tuple(range(2, 11))
@@ -149,8 +149,13 @@ def _stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFr
 
 
 def plant_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One health and energy row per plant, from the raw messages, through resumable stages."""
-    root = job_root(spark, "plant_health_report", data_dir)
+    """One health and energy row per plant, from the raw messages, through resumable stages.
+
+    Stages belong to one state of the input: an interrupted run goes on where it
+    stopped, and new messages start a new set of stages.
+    """
+    state = input_state(spark, *(f"{data_dir}/{t}.parquet" for t in ("readings", "cohort_members", "inverters", "plants")))
+    root = f"{job_root(spark, 'plant_health_report', data_dir)}/{state}"
     members = tables.cohort_members(spark, data_dir)
     t = _stage(spark, root, "telemetry", lambda: clean_telemetry(tables.readings(spark, data_dir)))
     prof = _stage(spark, root, "device_profiles", lambda: profiles.device_profiles(t))

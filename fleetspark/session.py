@@ -10,9 +10,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "fleetspark.output.dir"
+OUTPUT_DIR_CONF = "spark.fleetspark.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "fleetspark",
@@ -68,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for the tables written by whole jobs.
 
-    ``fleetspark.output.dir`` wins; otherwise a ``fleetspark-tables`` folder
+    ``spark.fleetspark.output.dir`` wins; otherwise a ``fleetspark-tables`` folder
     beside the configured checkpoint folder, so reruns find earlier stages.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -94,3 +94,27 @@ def dataset_tag(data_dir: str) -> str:
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder holding every stage table of one job over one input folder."""
     return f"{output_root(spark)}/{job}/{dataset_tag(data_dir)}"
+
+
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """Short tag of the size and age of the given files or folders; it changes when messages are added."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        held = fs.getContentSummary(p)
+        seen.append((held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups that are costly but small in bytes over many tasks.
+
+    Adaptive execution merges partitions by their bytes, which would put every
+    group's model fit into one task. It leaves a stated number of partitions
+    alone, and grouping by the same keys needs no further shuffle.
+    """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)
