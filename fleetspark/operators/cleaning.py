@@ -49,13 +49,15 @@ def latest_per_key(messages: DataFrame, channels: Sequence[str] = CHANNELS) -> D
     """Keep the latest message per ``(inverter_id, measured_on)``.
 
     ``max`` over a struct led by ``(received_at, message_id)`` picks the winner
-    in one aggregation with a map-side partial step, so re-sent copies and
-    most superseded messages are dropped before the shuffle. Only the
+    in one aggregation. Messages are shuffled by inverter alone, once and
+    unsorted: about one in a hundred is a copy, so sorting them for a map-side
+    step gains nothing, and later steps per inverter find their rows together.
+    Only the
     ``channels`` asked for ride in the struct, so the scan reads no others
     (fields inside an aggregated struct are not pruned by the optimizer).
     """
     payload = F.struct("received_at", "message_id", "plant_id", *channels)
-    return (messages.groupBy(*KEY)
+    return (messages.repartition("inverter_id").groupBy(*KEY)
             .agg(F.max(payload).alias("m"))
             .select("m.plant_id", "inverter_id", "measured_on", *[f"m.{c}" for c in channels],
                     "m.received_at", "m.message_id"))

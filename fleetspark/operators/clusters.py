@@ -61,8 +61,9 @@ def confidence_ellipse(labelled: DataFrame, x: str = "ac_power_kw", y: str = "ef
     pts = labelled.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     g = (pts.groupBy(*keys, label)
          .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"),
-              F.stddev_samp(x).alias("_sx"), F.stddev_samp(y).alias("_sy"), F.covar_samp(x, y).alias("_cov")))
-    g = g.filter((F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0))
+              F.stddev_samp(x).alias("_sx"), F.stddev_samp(y).alias("_sy"), F.covar_samp(x, y).alias("_cov"),
+              ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies")))
+    g = g.filter((F.col("_n") >= 2) & F.col("_varies"))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))))
     return (g.withColumn("r", r)
             .select(*keys, F.col(label).alias("cluster"), "centre_x", "centre_y", "r",

@@ -104,8 +104,10 @@ def capacity_gap_from_daily(daily: DataFrame, fleet_size: DataFrame,
     the fleet size times the benchmark inverter's mean daily energy.
     """
     per_key = (daily.groupBy(*keys)
-               .agg(F.avg("energy_mwh").alias("actual_mwh"),
-                    F.avg("benchmark_energy_mwh").alias("benchmark_mwh")))
+               .agg(F.avg("energy_mwh").alias("actual_mwh"), F.avg("benchmark_energy_mwh").alias("benchmark_mwh"),
+                    F.count(F.lit(1)).alias("_days"))
+               # Without keys an empty table would still give one row.
+               .filter(F.col("_days") > 0))
     out = per_key.join(fleet_size, list(keys), "left") if keys else per_key.crossJoin(fleet_size)
     size = F.coalesce(F.col("fleet_size"), F.lit(0)).cast("long")
     potential = size * F.col("benchmark_mwh")

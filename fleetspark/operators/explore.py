@@ -129,10 +129,20 @@ def mppt_curve(t: DataFrame, bin_v: float = 10.0) -> DataFrame:
                  F.max("dc_current").alias("max_dc_current")))
 
 
-def _pearson(n, sxy, sxx, syy):
-    """Pearson r from co-moments, NULL for fewer than 2 rows or zero variance, clamped to [-1, 1]."""
+def _varies(x: str, y: str):
+    """Whether both values change over the rows that have both.
+
+    Summed variances of a constant can end slightly above zero; its minimum and maximum are equal.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
+    return F.coalesce(spread[0] & spread[1], F.lit(False))
+
+
+def _pearson(n, sxy, sxx, syy, varies):
+    """Pearson r from co-moments, NULL for fewer than 2 rows or a constant, clamped to [-1, 1]."""
     r = sxy / F.sqrt(sxx * syy)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when((n >= 2) & varies & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def channel_correlation(t: DataFrame) -> DataFrame:
@@ -144,12 +154,13 @@ def channel_correlation(t: DataFrame) -> DataFrame:
     aggs = []
     for i, (x, y) in enumerate(CHANNEL_PAIRS):
         aggs += [F.expr(f"regr_count({y}, {x})").alias(f"n{i}"), F.expr(f"regr_sxy({y}, {x})").alias(f"sxy{i}"),
-                 F.expr(f"regr_sxx({y}, {x})").alias(f"sxx{i}"), F.expr(f"regr_syy({y}, {x})").alias(f"syy{i}")]
+                 F.expr(f"regr_sxx({y}, {x})").alias(f"sxx{i}"), F.expr(f"regr_syy({y}, {x})").alias(f"syy{i}"),
+                 _varies(x, y).alias(f"varies{i}")]
     m = t.groupBy("plant_id", "inverter_id").agg(*aggs)
     rows = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
                               F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long").alias("n"),
                               _pearson(F.col(f"n{i}"), F.col(f"sxy{i}"), F.col(f"sxx{i}"),
-                                       F.col(f"syy{i}")).alias("r"))
+                                       F.col(f"syy{i}"), F.col(f"varies{i}")).alias("r"))
                      for i, (x, y) in enumerate(CHANNEL_PAIRS)])
     return m.select("plant_id", "inverter_id", F.inline(rows))
 
@@ -173,7 +184,8 @@ def device_correlation(t: DataFrame) -> DataFrame:
              .agg(F.expr("regr_count(b.ac_power, a.ac_power)").alias("n"),
                   F.expr("regr_sxy(b.ac_power, a.ac_power)").alias("sxy"),
                   F.expr("regr_sxx(b.ac_power, a.ac_power)").alias("sxx"),
-                  F.expr("regr_syy(b.ac_power, a.ac_power)").alias("syy")))
+                  F.expr("regr_syy(b.ac_power, a.ac_power)").alias("syy"),
+                  _varies("a.ac_power", "b.ac_power").alias("varies")))
     devices = t.select("plant_id", "inverter_id").distinct()
     pairs = (devices.alias("p").join(devices.alias("q"),
                                      (F.col("p.plant_id") == F.col("q.plant_id"))
@@ -183,7 +195,7 @@ def device_correlation(t: DataFrame) -> DataFrame:
     out = pairs.join(stats, ["plant_id", "inverter_a", "inverter_b"], "left")
     return out.select("plant_id", "inverter_a", "inverter_b",
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      _pearson(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"))
+                      _pearson(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("varies")).alias("r"))
 
 
 # Reference SQL (DuckDB) over the raw tables.

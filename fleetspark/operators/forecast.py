@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.session import spread_groups
+
 # Fixed smoothing weights of the weekly daily-energy model.
 FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA = 0.5, 0.25, 0.25
 # Candidate weights tried before the local search: 0.1, 0.2, ..., 0.9.
@@ -73,6 +75,10 @@ def forecast_from_state(n: int, m: int, level: float, trend: float, season: np.n
     return level + h * trend + season[idx]
 
 
+#: Smallest relative gain that a step of the search has to bring, so that it always ends.
+GAIN = 1e-8
+
+
 def _project(theta: np.ndarray) -> np.ndarray:
     """Clip weights into 0 <= beta <= alpha <= 1 and 0 <= gamma <= 1 - alpha."""
     theta = theta.copy()
@@ -86,7 +92,7 @@ def _sse_of(y: np.ndarray, m: int, theta: np.ndarray) -> np.ndarray:
     return smooth(y, m, theta[:, 0], theta[:, 1], theta[:, 2], theta[:, 3], theta[:, 4], theta[:, 5:])[0]
 
 
-def fit(y: np.ndarray, m: int, max_iter: int = 300) -> dict:
+def fit(y: np.ndarray, m: int) -> dict:
     """Weights and start that minimise the one-step squared error.
 
     The constrained grid with the classic start is searched first, then a
@@ -109,17 +115,15 @@ def fit(y: np.ndarray, m: int, max_iter: int = 300) -> dict:
     step = np.concatenate([[0.05, 0.05, 0.05], [0.05 * scale, 0.005 * scale], np.full(m, 0.05 * scale)])
     dims = len(best)
     eye = np.eye(dims)
-    for _ in range(max_iter):
+    while np.any(step[:3] >= 1e-6):
         moves = np.concatenate([best + eye * step, best - eye * step])
         moves = _project(moves)
         sse = _sse_of(y, m, moves)
         j = int(np.argmin(sse))
-        if sse[j] < best_sse - 1e-12 * max(1.0, best_sse):
+        if sse[j] < best_sse * (1 - GAIN):
             best, best_sse = moves[j].copy(), float(sse[j])
         else:
             step = step / 2
-            if np.all(step[:3] < 1e-6):
-                break
     return {"alpha": best[0], "beta": best[1], "gamma": best[2], "l0": best[3], "b0": best[4],
             "s0": best[5:], "sse": best_sse}
 
@@ -171,7 +175,7 @@ def holt_winters(series: DataFrame, keys: Sequence[str] = ("plant_id",), season:
             out.insert(0, k, pdf[k].iloc[0])
         return out[[*keys, "horizon", "forecast", "alpha", "beta", "gamma", "sse", "last_period"]]
 
-    raw = (series.select(*keys, "period", "value")
+    raw = (spread_groups(series.select(*keys, "period", "value"), *keys)
            .groupBy(*keys).applyInPandas(per_key, f"{key_schema}, {FORECAST_SCHEMA}"))
     if unit == "day":
         period = F.date_add("last_period", F.col("horizon"))

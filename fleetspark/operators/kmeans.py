@@ -3,7 +3,7 @@
 The points are one row per healthy inverter of a plant (two scores each), so
 a plant's group is bounded by the number of inverters the plant has, never
 by its readings. Spark shuffles the points by plant and each plant is
-clustered in one Arrow batch with numpy: Lloyd iterations from seeded
+clustered, one task per k and seeding, with numpy: Lloyd iterations from seeded
 restarts, keeping the restart with the lowest inertia. Silhouettes of the
 resulting labels come from the distributed exact silhouette in
 :mod:`fleetspark.operators.clusters`.
@@ -14,6 +14,7 @@ coordinate, so labels do not depend on which restart won.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators import clusters
+from fleetspark.session import spread_groups
 
 SEED = 42
 RESTARTS = 20
-MAX_ITER = 300
 
 
 def seed_centres(x: np.ndarray, k: int, rng: np.random.Generator, init: str) -> np.ndarray:
@@ -42,15 +43,18 @@ def seed_centres(x: np.ndarray, k: int, rng: np.random.Generator, init: str) ->
     return np.array(centres, dtype=float)
 
 
-def lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -> tuple[np.ndarray, np.ndarray, float, int]:
-    """Lloyd iterations until the labels stop changing; an emptied cluster takes the farthest point."""
-    labels = None
-    for it in range(1, max_iter + 1):
+def lloyd(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Lloyd iterations until the labels stop changing; an emptied cluster takes the farthest point.
+
+    A step that lowers the inertia no further also ends the run, which equal points could keep going.
+    """
+    labels, last = None, np.inf
+    for it in itertools.count(1):
         d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
         new = d2.argmin(axis=1)
-        if labels is not None and np.array_equal(new, labels):
+        if labels is not None and (np.array_equal(new, labels) or d2.min(axis=1).sum() >= last):
             break
-        labels = new
+        labels, last = new, d2.min(axis=1).sum()
         for c in range(len(centres)):
             members = x[labels == c]
             if len(members):
@@ -92,30 +96,28 @@ def kmeans(points: DataFrame, columns: Sequence[str] = ("pc1", "pc2"), ks: Seque
     keys, columns = list(keys), list(columns)
     types = {f.name: f.dataType.simpleString() for f in points.schema.fields}
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
+        k, init = int(pdf["k"].iloc[0]), pdf["init"].iloc[0]
         pdf = pdf.sort_values(id_col)
-        x = pdf[columns].to_numpy(dtype=float)
-        stream = abs(hash(tuple(int(pdf[k].iloc[0]) for k in keys))) % (2 ** 32)
-        parts = []
-        for k in ks:
-            if len(x) < k:
-                continue
-            for init in inits:
-                res = best_of(x, k, init, restarts, stream=stream)
-                part = pdf[[*keys, id_col]].copy()
-                part["k"] = k
-                part["init"] = init
-                part["cluster"] = res["labels"].astype("int32")
-                part["inertia"] = res["inertia"]
-                part["n_iter"] = res["n_iter"]
-                part["centres"] = [[list(map(float, c)) for c in res["centres"]]] * len(part)
-                parts.append(part)
         cols = [*keys, "k", "init", id_col, "cluster", "inertia", "n_iter", "centres"]
-        return pd.concat(parts, ignore_index=True)[cols] if parts else pd.DataFrame(columns=cols)
+        x = pdf[columns].to_numpy(dtype=float)
+        if len(x) < k:
+            return pd.DataFrame(columns=cols)
+        stream = abs(hash(tuple(int(pdf[c].iloc[0]) for c in keys))) % (2 ** 32)
+        res = best_of(x, k, init, restarts, stream=stream)
+        out = pdf[[*keys, "k", "init", id_col]].copy()
+        out["cluster"] = res["labels"].astype("int32")
+        out["inertia"] = res["inertia"]
+        out["n_iter"] = res["n_iter"]
+        out["centres"] = [[list(map(float, c)) for c in res["centres"]]] * len(out)
+        return out[cols]
 
     schema = ", ".join([*(f"{k} {types[k]}" for k in keys), "k int", "init string", f"{id_col} {types[id_col]}",
                         "cluster int", "inertia double", "n_iter int", "centres array<array<double>>"])
-    return points.select(*keys, id_col, *columns).groupBy(*keys).applyInPandas(per_key, schema)
+    runs = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(i).alias("init")) for k in ks for i in inits])
+    each = points.select(*keys, id_col, *columns, F.inline(runs))
+    run_keys = [*keys, "k", "init"]
+    return spread_groups(each, *run_keys).groupBy(*run_keys).applyInPandas(per_run, schema)
 
 
 def labelled_points(points: DataFrame, runs: DataFrame, keys: Sequence[str] = ("plant_id",),

@@ -24,15 +24,23 @@ from fleetspark.operators.profiles import FEATURES, Z_FEATURES, complete_points,
 from fleetspark.sources.tables import IMPUTE_DONOR, cohort
 
 
+#: Relative difference up to which two loadings count as equal.
+TIE = 1e-9
+
+
 def _key_schema(df: DataFrame, keys: Sequence[str]) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
 
 
 def orient(vectors: np.ndarray) -> np.ndarray:
-    """Flip each column so that its largest-magnitude entry is positive."""
+    """Flip each column so that its largest-magnitude entry is positive.
+
+    Entries within rounding of the largest tie with it, and the first of them decides.
+    """
     out = vectors.copy()
     for j in range(out.shape[1]):
-        i = int(np.argmax(np.abs(out[:, j])))
+        size = np.abs(out[:, j])
+        i = int(np.argmax(size >= size.max() * (1 - TIE)))
         if out[i, j] < 0:
             out[:, j] = -out[:, j]
     return out

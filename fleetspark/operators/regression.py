@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import dc_power_kw
+from fleetspark.session import spread_groups
 
 KEYS = ("plant_id", "inverter_id")
 LINEAR_FEATURES = ("dc_current", "dc_voltage")
@@ -73,16 +74,18 @@ def linear_fit(rows: DataFrame, keys: Sequence[str] = KEYS, x: Sequence[str] = L
     g = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x1).alias("_m1"), F.avg(x2).alias("_m2"), F.avg(y).alias("_my"),
         F.var_pop(x1).alias("_v1"), F.var_pop(x2).alias("_v2"), F.var_pop(y).alias("_vy"),
-        F.covar_pop(x1, x2).alias("_c12"), F.covar_pop(x1, y).alias("_c1y"), F.covar_pop(x2, y).alias("_c2y"))
+        F.covar_pop(x1, x2).alias("_c12"), F.covar_pop(x1, y).alias("_c1y"), F.covar_pop(x2, y).alias("_c2y"),
+        # Summed variances of a constant can end slightly above zero; its minimum and maximum are equal.
+        ((F.min(x1) < F.max(x1)) & (F.min(x2) < F.max(x2))).alias("_varies"), (F.min(y) < F.max(y)).alias("_y_varies"))
     v1, v2, c12 = F.col("_v1"), F.col("_v2"), F.col("_c12")
     det = v1 * v2 - c12 * c12
-    ok = (F.col("n") >= 3) & (v1 > 0) & (v2 > 0) & (det > F.lit(tolerance) * v1 * v2)
+    ok = (F.col("n") >= 3) & F.col("_varies") & (v1 > 0) & (v2 > 0) & (det > F.lit(tolerance) * v1 * v2)
     b1 = F.when(ok, (v2 * F.col("_c1y") - c12 * F.col("_c2y")) / det)
     b2 = F.when(ok, (v1 * F.col("_c2y") - c12 * F.col("_c1y")) / det)
     out = g.withColumn("coef_current", b1).withColumn("coef_voltage", b2)
     intercept = F.col("_my") - F.col("coef_current") * F.col("_m1") - F.col("coef_voltage") * F.col("_m2")
     explained = F.col("coef_current") * F.col("_c1y") + F.col("coef_voltage") * F.col("_c2y")
-    r2 = F.when(ok & (F.col("_vy") > 0), explained / F.col("_vy"))
+    r2 = F.when(ok & F.col("_y_varies"), explained / F.col("_vy"))
     return out.select(*keys, "n", intercept.alias("intercept"), "coef_current", "coef_voltage", r2.alias("r2"))
 
 
@@ -97,6 +100,9 @@ def linear_predictions(split: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
             .select(*keys, "measured_on", "label", pred.alias("prediction")))
 
 
+MODELS = ("linear", "tree", "forest")
+
+
 # --- trees and forests (numpy inside one inverter's group) -------------------
 
 def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = MAX_DEPTH) -> tuple[np.ndarray, ...]:
@@ -208,7 +214,7 @@ def tree_predictions(split: DataFrame, keys: Sequence[str] = KEYS, models: Seque
 
     schema = ", ".join([*(f"{k} {key_types[k]}" for k in keys), "measured_on timestamp_ntz", "label double",
                         "model string", "prediction double"])
-    return split.select(*cols).groupBy(*keys).applyInPandas(per_key, schema)
+    return spread_groups(split.select(*cols), *keys).groupBy(*keys).applyInPandas(per_key, schema)
 
 
 def all_predictions(split: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -224,12 +230,13 @@ def all_predictions(split: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 def fit_metrics(df: DataFrame, keys: Sequence[str], actual: str = "actual", predicted: str = "predicted"
                 ) -> DataFrame:
-    """Per key: n, R squared (1 - SSE/SST, NULL when SST is 0), MAE and RMSE."""
+    """Per key: n, R squared (1 - SSE/SST, NULL for a constant), MAE and RMSE."""
     err = F.col(actual) - F.col(predicted)
     g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("_sse"),
-                              F.var_pop(actual).alias("_var"), F.avg(F.abs(err)).alias("mae"))
+                              F.var_pop(actual).alias("_var"), F.avg(F.abs(err)).alias("mae"),
+                              (F.min(actual) < F.max(actual)).alias("_varies"))
     sst = F.col("_var") * F.col("n")
-    return g.select(*keys, "n", F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"), "mae",
+    return g.select(*keys, "n", F.when(F.col("_varies"), F.lit(1.0) - F.col("_sse") / sst).alias("r2"), "mae",
                     F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"))
 
 
@@ -247,8 +254,10 @@ def compare(split: DataFrame, preds: DataFrame, keys: Sequence[str] = KEYS) -> D
     scored = fit_metrics(preds.filter(F.col("prediction").isNotNull())
                          .select(*keys, "model", F.col("label").alias("actual"),
                                  F.col("prediction").alias("predicted")), [*keys, "model"])
-    models = preds.select(*keys, "model").distinct()
-    return (models.join(counts, keys, "inner").join(scored, [*keys, "model"], "left")
+    # Every key with test rows has a prediction of each model, so the fits need not run again to list them.
+    named = (counts.filter(F.col("n_test") > 0)
+             .withColumn("model", F.explode(F.array(*[F.lit(m) for m in MODELS]))))
+    return (named.join(scored, [*keys, "model"], "left")
             .select(*keys, "model", "n_train", "n_test", "r2", "mae", "rmse"))
 
 
@@ -268,7 +277,7 @@ REGRESSION_METRICS_SQL = _with_clean("""
 , f AS (SELECT plant_id, inverter_id, ac_power AS a, dc_voltage * dc_current / 1000 AS p FROM t
         WHERE dc_current IS NOT NULL AND dc_voltage IS NOT NULL AND ac_power IS NOT NULL)
 SELECT plant_id, inverter_id, count(*) AS n,
-       CASE WHEN var_pop(a) * count(*) > 0 THEN 1 - sum((a - p) * (a - p)) / (var_pop(a) * count(*)) END AS r2,
+       CASE WHEN min(a) < max(a) THEN 1 - sum((a - p) * (a - p)) / (var_pop(a) * count(*)) END AS r2,
        avg(abs(a - p)) AS mae, sqrt(sum((a - p) * (a - p)) / count(*)) AS rmse
 FROM f GROUP BY ALL
 """)

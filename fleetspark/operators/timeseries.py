@@ -8,6 +8,7 @@ one (``lead``) and explodes the days between them, interpolating linearly.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -105,6 +106,29 @@ def seasonal_naive_metrics(series: DataFrame, keys: Sequence[str] = ("plant_id",
     return error_metrics(aligned, keys)
 
 
+def period_slice(series: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The part of a series between two dates, both included; nothing if ``start`` is after ``end``."""
+    return series.filter(F.col("period").between(F.lit(start), F.lit(end)))
+
+
+def outage_periods(series: DataFrame, daily: DataFrame, keys: Sequence[str] = ("plant_id",)) -> DataFrame:
+    """Runs of days that the series fills in, with the energy measured and the energy assumed.
+
+    Days of a run share the difference between their date and their rank among
+    the filled days, so runs are groups and need no self-join.
+    """
+    keys = list(keys)
+    measured = daily.select(*keys, F.col("day").alias("period"), "energy_mwh")
+    filled = series.filter("is_interpolated").join(measured, [*keys, "period"], "left")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("period"))
+    runs = (filled.withColumn("_run", F.date_sub("period", rank)).groupBy(*keys, "_run")
+            .agg(F.min("period").alias("start_day"), F.max("period").alias("end_day"),
+                 F.count(F.lit(1)).alias("n_days"), F.count(F.when(F.col("energy_mwh").isNull(), 1)).alias("n_missing"),
+                 F.coalesce(F.sum("energy_mwh"), F.lit(0.0)).alias("measured_mwh"), F.sum("value").alias("filled_mwh")))
+    return runs.select(*keys, "start_day", "end_day", "n_days", "n_missing", "measured_mwh", "filled_mwh",
+                       (F.col("filled_mwh") - F.col("measured_mwh")).alias("shortfall_mwh"))
+
+
 # Reference SQL (DuckDB) for the series built from the plant's daily energy.
 _SERIES_SQL = DAILY_ENERGY_SQL.replace(
     "SELECT plant_id, CAST(measured_on AS DATE) AS day, sum(plant_power_kw * 5 / 60000) AS energy_mwh,\n"
@@ -156,3 +180,21 @@ SELECT plant_id, count(forecast) AS n, avg(abs(actual - forecast)) AS mae,
        100 * avg(CASE WHEN forecast IS NOT NULL AND actual <> 0 THEN abs((actual - forecast) / actual) END) AS mape
 FROM a GROUP BY ALL
 """
+
+PERIOD_SLICE_SQL = f"""
+SELECT * FROM ({DAILY_ENERGY_SERIES_SQL}) WHERE period BETWEEN DATE '2023-08-15' AND DATE '2023-11-20'
+"""
+
+OUTAGE_PERIODS_SQL = f"""
+SELECT plant_id, min(period) AS start_day, max(period) AS end_day, count(*) AS n_days,
+       count(*) - count(energy_mwh) AS n_missing, coalesce(sum(energy_mwh), 0) AS measured_mwh,
+       sum(value) AS filled_mwh, sum(value) - coalesce(sum(energy_mwh), 0) AS shortfall_mwh
+FROM (
+  SELECT s.plant_id, s.period, s.value, d.energy_mwh,
+         date_diff('day', DATE '2000-01-01', s.period)
+           - row_number() OVER (PARTITION BY s.plant_id ORDER BY s.period) AS run
+  FROM ({DAILY_ENERGY_SERIES_SQL}) s
+  LEFT JOIN ({DAILY_ENERGY_SQL}) d ON d.plant_id = s.plant_id AND d.day = s.period
+  WHERE s.is_interpolated
+) GROUP BY plant_id, run
+"""

@@ -8,8 +8,9 @@ over the whole input and its cost grows with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import device_label
@@ -145,6 +146,32 @@ def holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fitted_forecast(_series(spark, data_dir))
 
 
+def period_slice(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2023, 8, 15),
+                 end: dt.date = dt.date(2023, 11, 20)) -> DataFrame:
+    """The daily energy series between two dates; gaps are filled before it is cut."""
+    return timeseries.period_slice(_series(spark, data_dir), start, end)
+
+
+def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing or very low days per plant, with measured and assumed energy."""
+    root = job_root(spark, "outage_periods", data_dir)
+    _plant_daily(spark, data_dir).write.mode("overwrite").parquet(f"{root}/daily_energy")
+    daily = spark.read.parquet(f"{root}/daily_energy")
+    return timeseries.outage_periods(timeseries.daily_series(daily), daily)
+
+
+def monthly_outlook_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 36 months per plant followed by the outlook, written as one table to chart or report."""
+    root = job_root(spark, "monthly_outlook_history", data_dir)
+    timeseries.monthly_totals(_series(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/monthly_energy")
+    monthly = spark.read.parquet(f"{root}/monthly_energy")
+    past = timeseries.recent_history(monthly, n=36).select(
+        "plant_id", "period", F.col("value").alias("actual"), F.lit(None).cast("double").alias("forecast"))
+    ahead = forecast.outlook(monthly).select("plant_id", "period", F.lit(None).cast("double").alias("actual"), "forecast")
+    past.unionByName(ahead).write.mode("overwrite").parquet(f"{root}/history_and_outlook")
+    return spark.read.parquet(f"{root}/history_and_outlook")
+
+
 def short_term_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last 30 days per plant, forecast them from the rest and score them.
 

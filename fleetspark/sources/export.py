@@ -22,7 +22,7 @@ from fleetspark.functions.columns import CHANNEL_BOUNDS, CHANNELS, valid_value
 
 STAMP = "measured_on"
 # Accepted stamp layouts: yyyy-MM-dd HH:mm:ss and yyyy-MM-dd'T'HH:mm:ss.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 _PREFIX = re.compile(r"^inv_(\d+)_")
 
 
@@ -67,9 +67,8 @@ def channel_columns(columns: Sequence[str]) -> dict[int, dict[str, str]]:
 
 def parsed_stamp(c: str = STAMP):
     """The stamp as TIMESTAMP_NTZ when it has an accepted layout, else NULL."""
-    text = F.trim(F.col(c))
-    ok = text.rlike(STAMP_PATTERN)
-    return F.when(ok, F.expr(f"try_cast(replace(trim({c}), 'T', ' ') AS TIMESTAMP_NTZ)"))
+    ok = F.col(c).rlike(STAMP_PATTERN)
+    return F.when(ok, F.expr(f"try_cast(replace({c}, 'T', ' ') AS TIMESTAMP_NTZ)"))
 
 
 def long_export(wide: DataFrame) -> DataFrame:
