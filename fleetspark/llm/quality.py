@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 
 from fleetspark.llm.common import bound_text_batches, byte_texts, labelled_sample, word_blocks
 
+#: Words within which repetition is counted. A longer text repeats more by nature, which must not count against it.
+SPAN = 256
 BINS, DEPTH, TREES, RATE = 32, 3, 80, 0.15
 FEATURES = ("log_words", "mean_word_bytes", "distinct_share", "top_word_share", "repeat_share", "upper_share",
             "digit_share", "symbol_share", "stop_share", "pipe_share", "beyond_ascii_share", "line_words",
-            "distinct_line_share", "distinct_endings")
+            "distinct_line_share", "endings_share")
 _UPPER = np.arange(65, 91)
 _DIGIT = np.arange(48, 58)
 _SYMBOL = np.frombuffer(b"#$%&*+/<=>@[\\]^_{|}~!?", np.uint8)
@@ -30,16 +32,15 @@ _STOP = np.frombuffer(b".,;:", np.uint8)
 
 def text_statistics(text: bytes) -> np.ndarray:
     """The values named by ``FEATURES`` over the whole text; an empty text has zeros."""
-    words = distinct = repeats = top = blocks = 0
-    endings: set[bytes] = set()
+    words = distinct = repeats = top = endings = 0
     for block in word_blocks(text):
-        seen = Counter(block)
         words += len(block)
-        distinct += len(seen)
         repeats += sum(map(eq, block, block[1:]))
-        top += max(seen.values())
-        blocks += 1
-        endings.update({w[-3:] for w in seen})
+        for start in range(0, len(block), SPAN):
+            seen = Counter(block[start:start + SPAN])
+            distinct += len(seen)
+            top += max(seen.values())
+            endings += len({w[-3:] for w in seen})
     if not words:
         return np.zeros(len(FEATURES))
     counts = np.zeros(256, dtype=np.int64)
@@ -49,10 +50,10 @@ def text_statistics(text: bytes) -> np.ndarray:
     letters = max(1, len(raw) - int(counts[:33].sum()))
     lines = [x for x in text.split(b"\n") if x.strip()]
     return np.array([
-        np.log(words), letters / words, distinct / words, top / words, repeats / words, counts[_UPPER].sum() / letters,
+        np.log(min(words, SPAN)), letters / words, distinct / words, top / words, repeats / words, counts[_UPPER].sum() / letters,
         counts[_DIGIT].sum() / letters, counts[_SYMBOL].sum() / letters, counts[_STOP].sum() / words,
         counts[ord("|")] / words, counts[128:].sum() / letters, np.log1p(words / max(1, len(lines))),
-        len(set(lines)) / max(1, len(lines)), len(endings) / np.sqrt(words)])
+        len(set(lines)) / max(1, len(lines)), endings / words])
 
 
 @dataclass
