@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import interval_energy_mwh
@@ -119,6 +119,36 @@ def capacity_gap_from_daily(daily: DataFrame, fleet_size: DataFrame,
         (F.lit(float(month_days)) * loss).alias("monthly_loss_mwh"))
 
 
+def inverter_losses(t: DataFrame, members: DataFrame, inverters: DataFrame) -> DataFrame:
+    """Per inverter: its share of the plant's capacity gap, and how much of it is missing data.
+
+    An inverter could have delivered the benchmark mean at every timestamp of
+    its plant. The mean is a window per plant and timestamp, and each row carries
+    an equal part of it, so the plant's total is a plain sum of rows and the
+    telemetry is shuffled once for all of this. All energies are daily means.
+    """
+    moment = Window.partitionBy("plant_id", "measured_on")
+    marked = annotate_cohorts(t, members)
+    mean = F.coalesce(F.avg(F.when(F.col(f"in_{BENCHMARK}"), F.col("ac_power"))).over(moment), F.lit(0.0))
+    rows = (marked.withColumn("_mean", mean).withColumn("_part", F.col("_mean") / F.count(F.lit(1)).over(moment))
+            .withColumn("day", F.to_date("measured_on")))
+    reported = F.col("ac_power").isNotNull()
+    days = (rows.groupBy("plant_id", "inverter_id", "day").agg(
+        F.sum("_part").alias("_part"), F.sum(F.when(reported, F.col("_mean"))).alias("_covered"),
+        F.sum(F.when(F.col(f"in_{PLANT_OUTPUT}"), F.col("ac_power"))).alias("_delivered")))
+    own = days.groupBy("plant_id", "inverter_id").agg(F.sum("_covered").alias("_covered"), F.sum("_delivered").alias("_delivered"))
+    plant = days.groupBy("plant_id").agg(F.sum("_part").alias("_potential"), F.countDistinct("day").alias("_days"))
+    zero = F.lit(0.0)
+    daily = lambda kw: interval_energy_mwh(kw) / F.col("_days")
+    out = (inverters.select("plant_id", "inverter_id").join(plant, "plant_id", "inner")
+           .join(own, ["plant_id", "inverter_id"], "left"))
+    return out.select(
+        "plant_id", "inverter_id", daily(F.col("_potential")).alias("potential_mwh"),
+        daily(F.coalesce("_delivered", zero)).alias("delivered_mwh"),
+        daily(F.col("_potential") - F.coalesce("_delivered", zero)).alias("loss_mwh"),
+        daily(F.greatest(F.col("_potential") - F.coalesce("_covered", zero), zero)).alias("unreported_mwh"))
+
+
 def capacity_gap(t: DataFrame, members: DataFrame, inverters: DataFrame) -> DataFrame:
     """Per plant: actual against potential daily energy if every inverter matched the benchmark."""
     p = power_by_timestamp(annotate_cohorts(t, members, (PLANT_OUTPUT, BENCHMARK)))
@@ -182,3 +212,20 @@ SELECT g.plant_id, coalesce(s.fleet_size, 0) AS fleet_size, actual_mwh,
        30 * (coalesce(s.fleet_size, 0) * bench - actual_mwh) AS monthly_loss_mwh
 FROM g LEFT JOIN s USING (plant_id)
 """)
+
+INVERTER_LOSSES_SQL = with_clean("""
+, m AS (SELECT DISTINCT plant_id, inverter_id, cohort FROM cohort_members),
+b AS (SELECT t.plant_id, t.measured_on, avg(CASE WHEN m.inverter_id IS NOT NULL THEN ac_power END) AS kw
+      FROM t LEFT JOIN m ON m.plant_id = t.plant_id AND m.inverter_id = t.inverter_id AND m.cohort = 'benchmark' GROUP BY ALL),
+d AS (SELECT plant_id, count(DISTINCT CAST(measured_on AS DATE)) * 12000 AS per FROM t GROUP BY ALL),
+p AS (SELECT plant_id, coalesce(sum(kw), 0) AS kw FROM b GROUP BY ALL),
+o AS (SELECT t.plant_id, t.inverter_id, sum(t.ac_power) AS kw FROM t JOIN m ON m.plant_id = t.plant_id
+      AND m.inverter_id = t.inverter_id AND m.cohort = 'plant_output' GROUP BY ALL),
+c AS (SELECT t.plant_id, t.inverter_id, sum(b.kw) AS kw FROM t JOIN b ON b.plant_id = t.plant_id
+      AND b.measured_on = t.measured_on WHERE t.ac_power IS NOT NULL GROUP BY ALL)
+SELECT i.plant_id, i.inverter_id, p.kw / per AS potential_mwh, coalesce(o.kw, 0) / per AS delivered_mwh,
+       (p.kw - coalesce(o.kw, 0)) / per AS loss_mwh, (p.kw - coalesce(c.kw, 0)) / per AS unreported_mwh
+FROM inverters i JOIN p ON p.plant_id = i.plant_id JOIN d ON d.plant_id = i.plant_id
+LEFT JOIN o ON o.plant_id = i.plant_id AND o.inverter_id = i.inverter_id
+LEFT JOIN c ON c.plant_id = i.plant_id AND c.inverter_id = i.inverter_id
+""")

@@ -89,6 +89,48 @@ def linear_fit(rows: DataFrame, keys: Sequence[str] = KEYS, x: Sequence[str] = L
     return out.select(*keys, "n", intercept.alias("intercept"), "coef_current", "coef_voltage", r2.alias("r2"))
 
 
+def expected_power(rows: DataFrame, keys: Sequence[str] = KEYS, tolerance: float = 1e-9) -> DataFrame:
+    """Per key and day: the day's mean power against the line fitted on all earlier days.
+
+    Days are reduced to sums of products first, and a running total of those
+    sums holds everything the fit on earlier days needs, so no reading is used
+    twice. Values are taken relative to the key's first reading, which keeps the
+    sums small and never changes when later days are added.
+    """
+    keys = list(keys)
+    cols = {"x": "dc_current", "z": "dc_voltage", "y": "label"}
+    first = Window.partitionBy(*keys).orderBy("measured_on").rowsBetween(Window.unboundedPreceding, 0)
+    near = rows.select(*keys, F.to_date("measured_on").alias("day"), F.first("label").over(first).alias("_y0"), *[
+        (F.col(c) - F.first(c).over(first)).alias(v) for v, c in cols.items()])
+    pairs = ("xx", "zz", "yy", "xz", "xy", "zy")
+    days = near.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("n"), F.first("_y0").alias("_y0"), *[F.sum(v).alias(v) for v in cols],
+        *[F.sum(F.col(p[0]) * F.col(p[1])).alias(p) for p in pairs],
+        *[f(v).alias(f"{n}_{v}") for v in "xz" for n, f in (("lo", F.min), ("hi", F.max))])
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past = days.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_train"),
+                       *[F.sum(c).over(before).alias(f"p_{c}") for c in [*cols, *pairs]],
+                       *[(F.min(f"lo_{v}").over(before) < F.max(f"hi_{v}").over(before)).alias(f"varies_{v}") for v in "xz"])
+    n = F.col("n_train")
+    cov = {p: F.col(f"p_{p}") / n - F.col(f"p_{p[0]}") * F.col(f"p_{p[1]}") / (n * n) for p in pairs}
+    fit = past.withColumns({f"c_{p}": F.when(n > 0, cov[p]) for p in pairs})
+    c = {p: F.col(f"c_{p}") for p in pairs}
+    det = c["xx"] * c["zz"] - c["xz"] * c["xz"]
+    ok = (n >= 3) & F.col("varies_x") & F.col("varies_z") & (det > F.lit(tolerance) * c["xx"] * c["zz"])
+    fit = fit.withColumns({"b": F.when(ok, (c["zz"] * c["xy"] - c["xz"] * c["zy"]) / det),
+                           "d": F.when(ok, (c["xx"] * c["zy"] - c["xz"] * c["xy"]) / det)})
+    b, d = F.col("b"), F.col("d")
+    a = (F.col("p_y") - b * F.col("p_x") - d * F.col("p_z")) / n
+    day = {p: F.col(p) / F.col("n") - F.col(p[0]) * F.col(p[1]) / (F.col("n") * F.col("n")) for p in pairs}
+    mean = {v: F.col(v) / F.col("n") for v in cols}
+    expected = F.when(ok, a + b * mean["x"] + d * mean["z"])
+    spread = (day["yy"] + b * b * day["xx"] + d * d * day["zz"] - 2 * b * day["xy"] - 2 * d * day["zy"] + 2 * b * d * day["xz"])
+    off = mean["y"] - expected
+    return fit.select(*keys, "day", "n_train", "n", (mean["y"] + F.col("_y0")).alias("actual_kw"),
+                      (expected + F.col("_y0")).alias("expected_kw"),
+                      F.when(ok, F.sqrt(F.greatest(spread, F.lit(0.0)) + off * off)).alias("rmse_kw"))
+
+
 def linear_predictions(split: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Test rows with the prediction of the line fitted on the key's train rows."""
     keys = list(keys)

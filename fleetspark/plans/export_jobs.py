@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.columns import device_label, device_name
+from fleetspark.functions.columns import CHANNELS, device_label, device_name
 from fleetspark.operators import energy, forecast, neighbors, pca, profiles, regression, timeseries
+from fleetspark.operators.cleaning import clean_telemetry
 from fleetspark.session import job_root
-from fleetspark.sources import export
+from fleetspark.sources import export, tables
 from fleetspark.sources.tables import table_path
 
 # Inverter roles in the exported plant (by inverter number).
@@ -102,6 +103,24 @@ def export_capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.select("actual_mwh", "potential_mwh", "loss_mwh", "loss_pct", "monthly_loss_mwh")
 
 
+def onboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the export's readings to the fleet telemetry wherever the fleet has none, and write that table.
+
+    The export's columns belong to the inverters whose sensor tags name them.
+    """
+    root = job_root(spark, "onboard_export", data_dir)
+    cols = ["plant_id", "inverter_id", "measured_on", *CHANNELS]
+    fleet = clean_telemetry(tables.readings(spark, data_dir)).select(*cols)
+    wide = export.read_export(spark, table_path(data_dir, "plant_export"))
+    inverters = tables.inverters(spark, data_dir)
+    mapping = export.tagged_columns(wide.columns, inverters)
+    if mapping:
+        rows = (export.long_export(wide, mapping, "inverter_id", "long")
+                .join(inverters.select("inverter_id", "plant_id"), "inverter_id", "inner").select(*cols))
+        fleet = fleet.unionByName(rows.join(fleet, ["inverter_id", "measured_on"], "left_anti"))
+    return _store(spark, fleet, f"{root}/telemetry")
+
+
 def export_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day holdout forecast of the export's daily energy; writes metrics and the 2024 outlook."""
     root = job_root(spark, "export_forecast", data_dir)

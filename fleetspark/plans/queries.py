@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import device_label
@@ -59,6 +59,12 @@ def capacity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- profiles ---------------------------------------------------------------
 
+def inverter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity gap of each plant by inverter, with the part that is missing data."""
+    return energy.inverter_losses(telemetry(spark, data_dir, AC_ONLY), tables.cohort_members(spark, data_dir),
+                                  tables.inverters(spark, data_dir))
+
+
 def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.device_profiles(telemetry(spark, data_dir))
 
@@ -90,7 +96,7 @@ def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mppt_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.mppt_curve(telemetry(spark, data_dir))
+    return explore.mppt_curve(telemetry(spark, data_dir, ("dc_current", "dc_voltage")))
 
 
 def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.device_correlation(telemetry(spark, data_dir))
+    return explore.device_correlation(telemetry(spark, data_dir, AC_ONLY))
 
 
 # --- daily and monthly series -----------------------------------------------
@@ -329,12 +335,47 @@ def dbscan_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.density_summary(amap)
 
 
+def anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalous inverters of every month, and since when each has been anomalous.
+
+    A plant's month is treated as a plant of its own, so every month is profiled,
+    imputed, standardized and clustered like a whole history, all months at once.
+    """
+    root = job_root(spark, "anomaly_history", data_dir)
+    t = telemetry(spark, data_dir).withColumn("month", F.trunc("measured_on", "month"))
+    by_month = profiles.device_profiles(t, keys=("plant_id", "month", "inverter_id"))
+    part = F.xxhash64("plant_id", "month")
+    by_month.withColumn("_part", part).write.mode("overwrite").parquet(f"{root}/profiles")
+    stored = spark.read.parquet(f"{root}/profiles")
+    parts = stored.select("_part", "plant_id", "month").distinct()
+    members = (tables.cohort_members(spark, data_dir).join(parts, "plant_id", "inner")
+               .select(F.col("_part").alias("plant_id"), "inverter_id", "cohort"))
+    monthly = stored.drop("plant_id", "month").withColumnRenamed("_part", "plant_id")
+    z = profiles.complete_points(profiles.standardize_profiles(profiles.imputed_profiles(monthly, members)))
+    labels = (neighbors.dbscan(z, profiles.Z_FEATURES, eps=1.5, min_samples=3).withColumnRenamed("plant_id", "_part")
+              .join(parts, "_part", "inner"))
+    w = Window.partitionBy("plant_id", "inverter_id").orderBy("month")
+    normal = F.count(F.when(F.col("label") != -1, 1)).over(w)
+    run = Window.partitionBy("plant_id", "inverter_id", "_run")
+    since = F.min(F.when(F.col("label") == -1, F.col("month"))).over(run)
+    history = (labels.withColumn("_run", normal)
+               .select("plant_id", "inverter_id", "month", "label", "role",
+                       F.when(F.col("label") == -1, since).alias("anomalous_since")))
+    history.write.mode("overwrite").parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
 # --- conversion models ------------------------------------------------------
 
 def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.features(telemetry(spark, data_dir))
 
 
+def expected_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's AC power per inverter against what all earlier days let expect."""
+    return regression.expected_power(regression_features(spark, data_dir))
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.random_split(regression_features(spark, data_dir))
 

@@ -71,17 +71,40 @@ def parsed_stamp(c: str = STAMP):
     return F.when(ok, F.expr(f"try_cast(replace({c}, 'T', ' ') AS TIMESTAMP_NTZ)"))
 
 
-def long_export(wide: DataFrame) -> DataFrame:
+def tagged_columns(columns: Sequence[str], inverters: DataFrame) -> dict[int, dict[str, str]]:
+    """``inverter_id -> channel -> column`` by the inverters' sensor tags.
+
+    A column that no inverter or several inverters claim is left out. Only tags
+    that name a column of this export are collected.
+    """
+    tags = (inverters.select("inverter_id", F.explode("sensor_tags").alias("tag")).distinct()
+            .join(inverters.sparkSession.createDataFrame([(c,) for c in columns], "tag string"), "tag", "left_semi"))
+    owners: dict[str, set[int]] = {}
+    for r in tags.collect():
+        owners.setdefault(r.tag, set()).add(r.inverter_id)
+    found: dict[int, dict[str, str]] = {}
+    for name in columns:
+        channel = next((ch for ch in CHANNELS if ch in name), None)
+        if channel and len(owners.get(name, ())) == 1:
+            found.setdefault(next(iter(owners[name])), {}).setdefault(channel, name)
+    return found
+
+
+def long_export(wide: DataFrame, mapping: dict[int, dict[str, str]] | None = None, key: str = "inverter_no",
+                key_type: str = "int") -> DataFrame:
     """One row per parsed timestamp and inverter, channels validated, repeated stamps merged.
 
+    ``mapping`` names the column of each inverter's channels; without it the
+    inverter numbers in the column names decide.
+
     A channel without a column is NULL; NaN and out-of-range values are NULL;
     when several rows share a timestamp each channel takes its largest
     non-null value.
     """
-    mapping = channel_columns(wide.columns)
+    mapping = channel_columns(wide.columns) if mapping is None else mapping
     null = F.lit(None).cast("double")
     per_inverter = F.array(*[
-        F.struct(F.lit(no).cast("int").alias("inverter_no"),
+        F.struct(F.lit(no).cast(key_type).alias(key),
                  *[(F.col(f"`{cols[ch]}`") if ch in cols else null).alias(ch) for ch in CHANNELS])
         for no, cols in sorted(mapping.items())])
     rows = (wide.select(parsed_stamp().alias(STAMP), F.explode(per_inverter).alias("_r"))
@@ -90,7 +113,7 @@ def long_export(wide: DataFrame) -> DataFrame:
     for ch in CHANNELS:
         lo, hi = CHANNEL_BOUNDS[ch]
         rows = rows.withColumn(ch, valid_value(ch, lo, hi))
-    return (rows.groupBy(STAMP, "inverter_no")
+    return (rows.groupBy(STAMP, key)
             .agg(*[F.max(ch).alias(ch) for ch in CHANNELS]))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from fleetspark.operators import (cleaning, clusters, components, energy, explore, forecast, kmeans, neighbors, pca,
                                   regression, timeseries, upsert)
-from fleetspark.plans import diagnosis, ingest_jobs, queries
+from fleetspark.plans import diagnosis, export_jobs, ingest_jobs, queries
 from fleetspark.session import job_root
 
 
@@ -170,3 +170,58 @@ def test_monthly_history_precedes_the_outlook(spark, sf001, monkeypatch):
     ahead = [r for r in got if r.forecast is not None]
     assert {r.plant_id for r in ahead} == {1} and {r.period.year for r in ahead} == {2024} and len(ahead) == 12
     assert all(r.actual is None for r in ahead)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_inverter_losses_match_sql_and_add_up(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(queries.inverter_losses(spark, folder), energy.INVERTER_LOSSES_SQL, folder, ["inverter_id"])
+
+
+def test_expected_power_uses_earlier_days_only(spark, sf001):
+    rows = queries.regression_features(spark, sf001).toPandas()
+    days = rows.groupby("inverter_id").measured_on.agg(lambda t: t.dt.date.nunique())
+    rows = rows[rows.inverter_id.isin(days.sort_values(ascending=False).index[:20])].copy()
+    frame = spark.createDataFrame(rows[["plant_id", "inverter_id", "measured_on", "dc_current", "dc_voltage", "label"]]).withColumn(
+        "measured_on", F.col("measured_on").cast("timestamp_ntz"))
+    got = {(r.inverter_id, r.day): r for r in regression.expected_power(frame).collect()}
+    rows["day"] = rows.measured_on.dt.date
+    checked = 0
+    for (inverter, day), g in rows.groupby(["inverter_id", "day"]):
+        r, past = got.pop((inverter, day)), rows[(rows.inverter_id == inverter) & (rows.day < day)]
+        assert (r.n_train, r.n) == (len(past), len(g)) and r.actual_kw == pytest.approx(g.label.mean())
+        x = lambda d: np.column_stack([np.ones(len(d)), d.dc_current, d.dc_voltage])
+        if len(past) < 3:
+            assert r.expected_kw is None and r.rmse_kw is None
+        elif r.expected_kw is not None:
+            model = x(g) @ np.linalg.lstsq(x(past), past.label.to_numpy(), rcond=None)[0]
+            assert r.expected_kw == pytest.approx(model.mean(), rel=1e-5, abs=1e-5)
+            assert r.rmse_kw == pytest.approx(np.sqrt(((g.label - model) ** 2).mean()), rel=1e-4, abs=1e-4)
+            checked += 1
+    assert not got and checked > 5
+
+
+def test_anomaly_history_of_single_months_equals_the_whole(spark, sf001):
+    history = queries.anomaly_history(spark, sf001).toPandas()
+    months = queries.clean_telemetry(spark, sf001).groupBy("plant_id").agg(
+        F.countDistinct(F.trunc("measured_on", "month")).alias("n")).toPandas()
+    single = set(months[months.n == 1].plant_id)
+    whole = queries.dbscan_labels(spark, sf001).toPandas()
+    key = lambda d: sorted(d[d.plant_id.isin(single)][["plant_id", "inverter_id", "label", "role"]].itertuples(index=False, name=None))
+    assert key(history) == key(whole)
+    for _, g in history.sort_values("month").groupby("inverter_id"):
+        since = None
+        for r in g.itertuples():
+            since = (since or r.month) if r.label == -1 else None
+            assert r.anomalous_since == since
+
+
+def test_onboarding_adds_only_missing_readings(spark, sf001):
+    fleet = queries.clean_telemetry(spark, sf001).select("inverter_id", "measured_on", "ac_power")
+    got = export_jobs.onboard_export(spark, sf001)
+    assert got.groupBy("inverter_id", "measured_on").count().filter("count > 1").count() == 0
+    assert fleet.exceptAll(got.select(*fleet.columns)).count() == 0
+    plain = export_jobs.load(spark, sf001)
+    plant = got.filter(F.col("plant_id") == queries.tables.plants(spark, sf001).filter("plant_code = 'PV-FX24'").first().plant_id)
+    assert plant.select("measured_on").distinct().count() >= plain.select("measured_on").distinct().count()
+    assert plant.select("inverter_id").distinct().count() == plain.select("inverter_no").distinct().count()
