@@ -14,6 +14,7 @@ large key spreads over as many tasks as it has block pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -193,16 +194,17 @@ def silhouette(points: DataFrame, columns: Sequence[str], label: str = "cluster"
 
 
 def approx_silhouette(points: DataFrame, columns: Sequence[str], label: str = "cluster",
-                      id_col: str = "inverter_id", reference_per_label: int = 4000,
-                      evaluated: int = 20000) -> DataFrame:
-    """Mean silhouette over one set of points, estimated from deterministic samples.
-
-    Each point's mean distances are taken against at most
-    ``reference_per_label`` points per label, and the mean of ``s`` over at
-    most ``evaluated`` points; both samples are hash-based, so reruns agree.
-    Sets within those sizes are computed exactly. ``n_points`` and
-    ``n_clusters`` are always exact.
+                      id_col: str = "inverter_id", max_error: float = 0.02, risk: float = 1e-4) -> DataFrame:
+    """Mean silhouette over one set of points, estimated within ``max_error``.
+
+    A silhouette lies between -1 and 1, so by Hoeffding's inequality the mean
+    over ``2 ln(2 / risk) / max_error**2`` random points misses the true mean by
+    more than ``max_error`` with a probability of at most ``risk``. So many are
+    expected in the sample of evaluated points, and in that of each label against
+    which distances are taken. Points are drawn by a hash of their id, so reruns
+    agree. ``n_points`` and ``n_clusters`` are exact.
     """
+    drawn = 2 * math.log(2 / risk) / max_error ** 2
     pts = points.select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("_label"), *columns)
     ensure_checkpoint_dir(pts.sparkSession)
     pts = pts.checkpoint()
@@ -210,9 +212,9 @@ def approx_silhouette(points: DataFrame, columns: Sequence[str], label: str = "c
     total = pts.agg(F.count(F.lit(1)).alias("_total"))
     u = (F.pmod(F.xxhash64("_id", F.lit(17)), F.lit(1_000_000)) / F.lit(1_000_000.0))
     ref = (pts.join(sizes, "_label", "inner")
-           .filter(u < F.lit(float(reference_per_label)) / F.col("_own_size"))
+           .filter(u < F.lit(drawn) / F.col("_own_size"))
            .select(F.lit(0).alias("_k"), "_id", "_label", *columns))
-    ev = (pts.crossJoin(total).filter(u < F.lit(float(evaluated)) / F.col("_total"))
+    ev = (pts.crossJoin(total).filter(u < F.lit(drawn) / F.col("_total"))
           .select(F.lit(0).alias("_k"), "_id", *columns))
     own = (pts.join(sizes, "_label", "inner")
            .select(F.lit(0).alias("_k"), "_id", F.col("_label").alias("_own"), "_own_size"))
