@@ -89,7 +89,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.filter(F.col("doc_id").isNotNull())
     mark = ["f0", "f1", "n_bytes"]
     prints = fingerprints(docs).checkpoint()
-    shared = prints.groupBy(*mark).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    # Tables of repeated fingerprints are stored on their own, so that joins with them can split a
+    # fingerprint that a third of all documents have.
+    shared = prints.groupBy(*mark).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n").checkpoint()
     suspects = prints.join(shared, mark, "left_semi").select("doc_id", *mark).distinct()
     # Equal texts have equal chunks at every place. Minimum and maximum are merged on the map
     # side first, so thousands of copies of a chunk travel as one row per task.
@@ -100,11 +102,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     classed = (prints.join(clashes, mark, "left")
                .withColumn("_class", F.when(F.col("_clash"), F.col("text_sha256")).otherwise(F.lit("")))
                .drop("_clash")).checkpoint()
-    groups = classed.groupBy(*mark, "_class").agg(F.min("doc_id").alias("keep_id"),
-                                                  F.count(F.lit(1)).alias("group_size"))
-    return (classed.join(groups, [*mark, "_class"], "inner")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+    groups = (classed.groupBy(*mark, "_class")
+              .agg(F.min("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
+              .filter("_size > 1")).checkpoint()
+    keep = F.coalesce("_keep", "doc_id")
+    return (classed.join(groups, [*mark, "_class"], "left")
+            .select("doc_id", keep.alias("keep_id"), F.coalesce("_size", F.lit(1).cast("long")).alias("group_size"),
+                    (F.col("doc_id") == keep).alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

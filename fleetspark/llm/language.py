@@ -116,10 +116,15 @@ def training_texts(docs: DataFrame, train: Column | None, per_language: int, max
     known = docs.filter(F.col("doc_id").isNotNull() & F.col("lang").isNotNull())
     if train is not None:
         known = known.filter(train)
-    # Ids are drawn first, so that no text is sorted; they are few by construction.
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first))
-             .filter(F.col("_n") <= per_language).select("doc_id").distinct())
+    # Ids are drawn first, so that no text is sorted. Of a large language only about three times as many
+    # rows as are wanted, those with the smallest hashes, get as far as the window.
+    order = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    near = known.select("doc_id", "lang", order.alias("_order")).join(sizes, "lang", "inner").filter(
+        F.col("_order") <= F.lit(2.0 ** 63 * 3 * per_language) / F.col("_size"))
+    first = Window.partitionBy("lang").orderBy("_order", "doc_id")
+    drawn = (near.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= per_language)
+             .select("doc_id").distinct())
     rows = (known.select("doc_id", "lang", F.substring("text", 1, max_chars).alias("text"))
             .join(F.broadcast(drawn), "doc_id", "left_semi").collect())
     rows = [r for r in rows if r["text"] and _LETTER.search(r["text"])]
