@@ -119,8 +119,9 @@ def training_texts(docs: DataFrame, train: Column | None, per_language: int, max
     # Ids are drawn first, so that no text is sorted. Of a large language only about three times as many
     # rows as are wanted, those with the smallest hashes, get as far as the window.
     order = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    # One row per language, of which there are as many as the network has outputs, is safe to broadcast.
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
-    near = known.select("doc_id", "lang", order.alias("_order")).join(sizes, "lang", "inner").filter(
+    near = known.select("doc_id", "lang", order.alias("_order")).join(F.broadcast(sizes), "lang", "inner").filter(
         F.col("_order") <= F.lit(2.0 ** 63 * 3 * per_language) / F.col("_size"))
     first = Window.partitionBy("lang").orderBy("_order", "doc_id")
     drawn = (near.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= per_language)
