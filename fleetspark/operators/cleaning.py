@@ -78,10 +78,10 @@ def classify_messages(readings: DataFrame) -> DataFrame:
 
     Rows with a reset clock are excluded here; :func:`clock_resets` returns them.
     """
-    msgs = (readings.filter(not_clock_reset())
-            .groupBy("message_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 *[F.max(c).alias(c) for c in ("plant_id", "inverter_id", "measured_on", "received_at")],
+    # Copies of a message share its inverter and time, so one shuffle by inverter serves both steps.
+    msgs = (readings.filter(not_clock_reset()).repartition("inverter_id")
+            .groupBy(*KEY, "message_id")
+            .agg(F.count(F.lit(1)).alias("copies"), *[F.max(c).alias(c) for c in ("plant_id", "received_at")],
                  *[F.max(c).alias(c) for c in CHANNELS]))
     w = Window.partitionBy(*KEY).orderBy(F.col("received_at").desc(), F.col("message_id").desc())
     return msgs.withColumn("is_kept", F.row_number().over(w) == 1)
