@@ -20,7 +20,6 @@ ever gathered in one task and no all-pairs product is formed.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
