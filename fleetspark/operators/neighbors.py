@@ -14,8 +14,8 @@ ever gathered in one task and no all-pairs product is formed.
   than the side); the others move to the next level with twice the side,
   until the side reaches the key's extent;
 * density clustering (core points, core links, border points) on top of the
-  radius search, with connected components found by min-label propagation
-  with pointer jumping, a logarithmic number of join rounds.
+  radius search, with connected components found by alternating stars, a
+  logarithmic number of join rounds.
 """
 
 from __future__ import annotations
@@ -287,7 +287,8 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     border labels). Two core
     cells are linked if some pair of their cores is within ``eps``: their
     extreme cores along each axis are tried first, and only cell pairs that
-    this does not link are compared core by core, so the result stays exact.
+    this leaves in different clusters are compared by all cores within reach of
+    each other's cell, so the result stays exact.
     """
     keys, columns = list(keys), list(columns)
     d = len(columns)
@@ -324,7 +325,7 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     rep_pairs = (_offset_candidates(rep_pts, rep_pts, columns, keys, side, eps, skip_own=True)
                  .filter((F.col(ID) < F.col(NBR)) & (F.col("distance") <= F.lit(float(eps))))
                  .select(*keys, ID, NBR).distinct())
-    # Core cell pairs the extreme cores did not link: compare their cores one by one.
+    # Core cell pairs the extreme cores did not link are compared by all their cores.
     # Pairs that the extreme cores already put into one component need no comparison.
     cell_vertices = cell_ids.select(*keys, F.col("_cell_id").alias(ID))
     rep_pairs = rep_pairs.checkpoint()
@@ -332,14 +333,12 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     far_part = part.select(*keys, F.col(ID).alias(NBR), F.col("_label").alias("_far"))
     open_pairs = (_cell_pairs(cell_ids, keys, cells, side, eps).join(part, [*keys, ID], "inner")
                   .join(far_part, [*keys, NBR], "inner").filter(F.col("_label") != F.col("_far"))
-                  .select(*keys, ID, NBR))
-    a = cores.select(*keys, F.col("_cell_id").alias(ID), *[F.col(c).alias(f"a_{c}") for c in columns])
-    b = cores.select(*keys, F.col("_cell_id").alias(NBR), *[F.col(c).alias(f"b_{c}") for c in columns])
-    dist = F.sqrt(sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0)))
-    full_pairs = (open_pairs.join(a, [*keys, ID], "inner").join(b, [*keys, NBR], "inner")
-                  .filter(dist <= F.lit(float(eps))).select(*keys, ID, NBR).distinct())
-    links = rep_pairs.unionByName(full_pairs)
-    comp = connected_components(links, cell_vertices, keys)
+                  .select(*keys, ID, NBR)).checkpoint()
+    if open_pairs.isEmpty():
+        comp = part
+    else:
+        links = rep_pairs.unionByName(_close_cells(open_pairs, cores, columns, keys, eps))
+        comp = connected_components(links, cell_vertices, keys)
     numbers = _dense_index(comp, keys, "_label", "_cluster")
     cell_cluster = (comp.join(numbers, [*keys, "_label"], "inner")
                     .select(*keys, F.col(ID).alias("_cell_id"), "_cluster"))
@@ -365,6 +364,32 @@ def _cell_pairs(cell_ids: DataFrame, keys: Sequence[str], cells: Sequence[str],
     return a.join(b, [*keys, *cells], "inner").filter(F.col(ID) < F.col(NBR)).select(*keys, ID, NBR)
 
 
+def _close_cells(pairs: DataFrame, cores: DataFrame, columns: Sequence[str], keys: Sequence[str], eps: float
+                 ) -> DataFrame:
+    """Those of the given pairs of core cells that have cores within ``eps`` of each other.
+
+    Equal cores are compared once, and only cores that lie within ``eps`` of the
+    box around the other cell's cores are compared at all.
+    """
+    places = cores.select(*keys, F.col("_cell_id").alias(ID), *columns).distinct()
+    boxes = places.groupBy(*keys, ID).agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
+                                          *[F.max(c).alias(f"_hi_{c}") for c in columns])
+    gap = F.lit(0.0)
+    for c in columns:
+        beyond = F.greatest(F.col(f"_lo_{c}") - F.col(c), F.col(c) - F.col(f"_hi_{c}"), F.lit(0.0))
+        gap = gap + beyond * beyond
+
+    def in_reach(own: str, other: str) -> DataFrame:
+        return (pairs.join(places.withColumnRenamed(ID, own), [*keys, own], "inner")
+                .join(boxes.withColumnRenamed(ID, other), [*keys, other], "inner")
+                .filter(gap <= F.lit(eps * eps * (1 + 1e-9))).select(*keys, ID, NBR, *columns))
+
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, ID, NBR]]
+    return (in_reach(ID, NBR).alias("a").join(in_reach(NBR, ID).alias("b"), same, "inner")
+            .filter(_distance(columns) <= F.lit(float(eps)))
+            .select(*[F.col(f"a.{c}").alias(c) for c in [*keys, ID, NBR]]).distinct())
+
+
 # Reference SQL (DuckDB): the neighbour queries over complete standardized profiles, by brute force.
 def _pairs_sql(body: str) -> str:
     from fleetspark.operators.cleaning import with_clean

@@ -41,6 +41,16 @@ def test_equal_points_are_neighbours_without_all_pairs(spark):
     assert {r["label"]: r["count"] for r in labels} == {0: 29998, -1: 2}
 
 
+def test_crowded_cells_are_linked_by_inner_points(spark):
+    # Each side is crowded. Its outermost points lie too far from those of the other side; only inner ones are near.
+    outer = [(0.0, 0.5), (1.0, 0.0), (0.5, 1.0), (3.1, 0.5), (2.2, 1.0), (2.7, 0.0)]
+    rows = [(plant, x, y) for plant, own in ((1, [*outer, (0.99, 0.5), (2.21, 0.5)]), (2, outer)) for x, y in own for _ in range(200)]
+    pts = spark.createDataFrame([(plant, i, x, y) for i, (plant, x, y) in enumerate(rows)],
+                                "plant_id long, inverter_id long, x double, y double")
+    found = neighbors.dbscan(pts, ["x", "y"]).groupBy("plant_id", "label").count().collect()
+    assert {(r.plant_id, r.label): r["count"] for r in found} == {(1, 0): 1600, (2, 0): 600, (2, 1): 600}
+
+
 def test_an_interrupted_merge_is_finished_by_the_next(spark, sf001):
     root = job_root(spark, "interrupted_merge", sf001)
     raw = queries.tables.readings(spark, sf001)
