@@ -165,6 +165,10 @@ def identify_languages(docs: DataFrame, train: Column | None = None, per_languag
 
 
 def drop_unknown_languages(docs: DataFrame, train: Column | None = None) -> DataFrame:
-    """The documents whose language could be told, with all their columns."""
-    told = identify_languages(docs, train).filter(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
+    """The documents with a text whose language can be told, with all their columns.
+
+    Only texts without any letter score 0. The name says less: ``und`` can be a
+    label, and is the only one where no document has a language.
+    """
+    told = identify_languages(docs, train).filter(F.col("score") > 0).select("doc_id").distinct()
     return docs.join(told, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

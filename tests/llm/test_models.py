@@ -90,6 +90,12 @@ def test_languages_of_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
 
 
+def test_readable_texts_stay_without_usable_labels(spark):
+    for label in (None, "und"):
+        docs = frame(spark, [(1, "a text", label), (2, "noch ein Text", label), (3, " 12 !?", label), (4, None, label)])
+        assert sorted(r.doc_id for r in language.drop_unknown_languages(docs).collect()) == [1, 2]
+
+
 def test_pooled_filters_equal_a_plain_convolution():
     net = language.fit_languages([("abc def", "x"), ("ghi", "y")], epochs=1)
     x = language.windows("Some text, ÄÖ")
