@@ -32,8 +32,8 @@ def keep_distinct_wordings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the source weights ask for."""
-    return mixing.apply_mix(docs, mixing.mix_sources(docs, max_epochs=3))
+    """Documents as often as the source weights ask for, none of them cut."""
+    return mixing.apply_mix(docs, mixing.mix_sources(docs, max_epochs=3, whole_documents=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

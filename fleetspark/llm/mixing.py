@@ -51,7 +51,7 @@ def water_fill(sources: DataFrame, max_epochs: float, budget: float | None = Non
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
-                budget: float | None = None, seed: int = 42) -> DataFrame:
+                budget: float | None = None, seed: int = 42, whole_documents: bool = False) -> DataFrame:
     """How many words the mix takes from each document.
 
     ``docs`` needs ``doc_id, text, source``; other columns are ignored.
@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: i
     A target of 2.4 times a source's size takes every document twice and 0.4 of
     the source once more: documents in a seeded order until the words are
     reached. The one document at the edge is taken in part, so a source gives
-    its rounded target exactly. ``taken`` never exceeds ``max_epochs * size``,
+    its rounded target exactly; with ``whole_documents`` it is taken whole or not
+    at all, whichever comes nearer to the target. ``taken`` never exceeds ``max_epochs * size``,
     and the same input and seed give the same mix. A null text has no words, a
     null source is a source of its own, rows stored twice are two documents, and
     an empty table gives no rows.
@@ -84,8 +85,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_epochs: i
     start = F.col("_before") + F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.round("target").cast("long") - whole * F.col("source_size")
+    extra = F.greatest(F.lit(0), F.least("size", rest - start))
+    if whole_documents:
+        extra = F.when(2 * extra >= F.col("size"), F.col("size")).otherwise(F.lit(0))
     return (sized.alias("d").join(plan.alias("p"), same, "inner")
-            .withColumn("_extra", F.greatest(F.lit(0), F.least("size", rest - start)))
+            .withColumn("_extra", extra)
             .select("doc_id", "d.source", "size", "source_size", "target",
                     (whole * F.col("size") + F.col("_extra")).cast("long").alias("taken")))
 

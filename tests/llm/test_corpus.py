@@ -49,6 +49,19 @@ def test_the_mix_repeats_and_cuts_documents(spark):
     assert mixing.apply_mix(docs.limit(0), mixing.mix_sources(docs.limit(0))).count() == 0
 
 
+def test_whole_documents_keep_their_text(spark):
+    texts = {i: f"d{i}\n" + "b  c\n" * (i % 7 + 1) for i in range(40)}
+    docs = docs_of(spark, [(i, t, "ab"[i % 2]) for i, t in texts.items()])
+    plan = mixing.mix_sources(docs, whole_documents=True)
+    rows = plan.collect()
+    assert all(r.taken % r.size == 0 and r.taken <= 3 * r.size for r in rows)
+    for s in "ab":
+        own = [r for r in rows if r.source == s]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 1
+    mixed = mixing.apply_mix(docs, plan).collect()
+    assert len(mixed) == sum(r.taken // r.size for r in rows) and all(r.text == texts[r.doc_id] for r in mixed)
+
+
 TEXTS = ["", None, "short", "<|endoftext|> is text, isn't it?", "naïve  café\n\n\t 日本語 123 !!", "long words and more " * 1500,
          "x" * 3000, " lead and trail "]
 
