@@ -38,8 +38,8 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary of a ``tokenizers`` JSON file, as a faster encoder with the same ids.
 
     Such files write each byte as a printable character: printable Latin-1 as
-    itself, the others from code point 256 on. Special tokens in a text are
-    ordinary text.
+    itself, the others from code point 256 on. Tokens that the file adds to the
+    vocabulary keep their own ids where a text contains them.
     """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -48,9 +48,9 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(tokenizer: tiktoken.Encoding, text: str, end: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def encode(tokenizer: tiktoken.Encoding, text: str, end: int) -> np.ndarray:
     while start < len(text):
         cut = _BETWEEN_WORDS.search(text, start + SPAN) if len(text) > start + SPAN else None
         stop = cut.start() if cut else len(text)
-        parts.append(np.asarray(tokenizer.encode_to_numpy(text[start:stop], disallowed_special=()), dtype="<u4"))
+        parts.append(np.asarray(tokenizer.encode_to_numpy(text[start:stop], allowed_special="all"), dtype="<u4"))
         start = stop
     return np.concatenate([*parts, np.array([end], dtype="<u4")])
 

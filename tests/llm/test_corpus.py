@@ -62,7 +62,7 @@ def test_whole_documents_keep_their_text(spark):
     assert len(mixed) == sum(r.taken // r.size for r in rows) and all(r.text == texts[r.doc_id] for r in mixed)
 
 
-TEXTS = ["", None, "short", "<|endoftext|> is text, isn't it?", "naïve  café\n\n\t 日本語 123 !!", "long words and more " * 1500,
+TEXTS = ["", None, "short", "<|endoftext|> is one token,  <|endoftext|>\n isn't it?", "naïve  café\n\n\t 日本語 123 !!", "long words and more " * 1500,
          "x" * 3000, " lead and trail "]
 
 
@@ -71,7 +71,6 @@ def test_packed_pieces_cover_each_document(spark):
     rows += [rows[2], (None, "no id", "s")]
     got = packing.pack(docs_of(spark, rows), jobs.tokenizer_path()).collect()
     plain = tokenizers.Tokenizer.from_file(jobs.tokenizer_path())
-    plain.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r.doc_id].append(r)
