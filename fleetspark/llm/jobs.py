@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import code_search, exact_dedup, language, mixing, packing, passages, quality, simhash, toxicity
+from fleetspark.llm import (code_search, divergence, exact_dedup, language, mixing, packing, passages, quality, sharding,
+                            simhash, toxicity)
 from fleetspark.llm.common import held_out
 
 #: Vocabulary that training sequences are made for, in the folder that TOKENIZER_DIR names.
@@ -71,3 +72,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 vectors with the nearest sign codes for every vector whose id is divisible by 100, against all vectors."""
     codes = code_search.sign_codes(table(spark, data_dir, "embeddings"))
     return code_search.nearest_codes(codes, codes.filter(F.col("id") % 100 == 0), k=10)
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words stand out in each."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"), min_docs=30, smoothing=5, top_terms=50)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document: 40 shards with equal numbers of rows (law ``rows``)."""
+    placed = sharding.assign_shards(table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
