@@ -77,13 +77,19 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def any_span(text: Column, size: int) -> Column:
+    """At most ``size`` characters of a text, from a place that a hash of the id ``doc_id`` picks."""
+    starts = F.greatest(F.length(text) - size + 1, F.lit(1))
+    return F.substring(text, F.pmod(F.xxhash64("doc_id"), starts).cast("int") + 1, F.lit(size))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int,
                     train: Column | None = None) -> list[tuple[str, object]]:
     """A repeatable sample of labelled texts for fitting a model on the driver.
 
     The smallest ``max_rows`` label rows by a hash of the id are drawn, and at
-    most ``max_chars`` characters of each text, so the sample's size has a fixed
-    bound. Rows without id, label or text take no part.
+    most ``max_chars`` characters from anywhere in each text, so the sample's size has
+    a fixed bound. Rows without id, label or text take no part.
     """
     if train is not None:
         labels = labels.filter(train)
@@ -91,7 +97,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
            .select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
            .orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows))
     found = (docs.filter(F.col("text").isNotNull())
-             .select("doc_id", F.substring("text", 1, max_chars).alias("_text"))
+             .select("doc_id", any_span(F.col("text"), max_chars).alias("_text"))
              .join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "inner")
              .select("_id", "_text", "_label"))
     rows = sorted(found.collect(), key=lambda r: (r["_id"], str(r["_label"]), r["_text"]))

@@ -8,8 +8,7 @@ a table of 256 weights per place, so convolving is looking up and adding.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.llm.common import bound_text_batches
+from fleetspark.llm.common import any_span, bound_text_batches
 
 UNKNOWN = "und"
 WIDTHS, FILTERS = (2, 3, 4), 16
 WINDOW = 256
-_LETTER = re.compile(r"[^\W\d_]")
 #: Windows convolved at once, which bounds the memory of a very long text.
 _AT_ONCE = 512
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits of any kind and fractions are not."""
+    return any(map(str.isalpha, text or ""))
+
+
 def windows(text: str) -> np.ndarray:
     """The lower-cased text's bytes in rows of ``WINDOW``, the last one filled up with zeros."""
     raw = np.frombuffer(text.lower().encode(), np.uint8)
@@ -112,7 +115,7 @@ def fit_languages(samples: list[tuple[str, str]], epochs: int = 12, batch: int =
 
 
 def training_texts(docs: DataFrame, train: Column | None, per_language: int, max_chars: int) -> list[tuple[str, str]]:
-    """At most ``per_language`` texts of each language by a hash of the id, ``max_chars`` characters each."""
+    """At most ``per_language`` texts of each language by a hash of the id, ``max_chars`` characters from anywhere in each."""
     known = docs.filter(F.col("doc_id").isNotNull() & F.col("lang").isNotNull())
     if train is not None:
         known = known.filter(train)
@@ -126,12 +129,27 @@ def training_texts(docs: DataFrame, train: Column | None, per_language: int, max
     first = Window.partitionBy("lang").orderBy("_order", "doc_id")
     drawn = (near.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= per_language)
              .select("doc_id").distinct())
-    rows = (known.select("doc_id", "lang", F.substring("text", 1, max_chars).alias("text"))
+    rows = (known.select("doc_id", "lang", any_span(F.col("text"), max_chars).alias("text"))
             .join(F.broadcast(drawn), "doc_id", "left_semi").collect())
-    rows = [r for r in rows if r["text"] and _LETTER.search(r["text"])]
+    rows = [r for r in rows if has_letter(r["text"])]
     return [(r["text"], r["lang"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["lang"], r["text"]))]
 
 
+def judge(net: ByteNet, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """Language of each text and its score; those without a letter are ``und`` with score 0."""
+    readable = [i for i, t in enumerate(texts) if has_letter(t)]
+    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    if readable:
+        cut = [windows(texts[i]) for i in readable]
+        shares = net.log_shares(np.concatenate(cut))
+        starts = np.concatenate([[0], np.cumsum([len(c) for c in cut])[:-1]])
+        totals = np.add.reduceat(shares, starts, axis=0)
+        means = np.add.reduceat(np.exp(shares), starts, axis=0) / np.array([len(c) for c in cut])[:, None]
+        for i, k, m in zip(readable, totals.argmax(axis=1), means):
+            names[i], scores[i] = net.languages[k], min(1.0, float(m[k]))
+    return names, scores
+
+
 def identify_languages(docs: DataFrame, train: Column | None = None, per_language: int = 600,
                        max_chars: int = 2000) -> DataFrame:
     """``doc_id, lang_pred, score``: the language of each whole text.
@@ -147,28 +165,29 @@ def identify_languages(docs: DataFrame, train: Column | None = None, per_languag
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = b.column("text").to_pylist()
-            readable = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if readable:
-                cut = [windows(texts[i]) for i in readable]
-                shares = net.log_shares(np.concatenate(cut))
-                starts = np.concatenate([[0], np.cumsum([len(c) for c in cut])[:-1]])
-                totals = np.add.reduceat(shares, starts, axis=0)
-                means = np.add.reduceat(np.exp(shares), starts, axis=0) / np.array([len(c) for c in cut])[:, None]
-                for i, k, m in zip(readable, totals.argmax(axis=1), means):
-                    names[i], scores[i] = net.languages[k], min(1.0, float(m[k]))
+            names, scores = judge(net, b.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def drop_unknown_languages(docs: DataFrame, train: Column | None = None) -> DataFrame:
+def drop_unknown_languages(docs: DataFrame, train: Column | None = None, languages: Collection[str] | None = None,
+                           per_language: int = 600, max_chars: int = 2000) -> DataFrame:
     """The documents with a text whose language can be told, with all their columns.
 
-    Only texts without any letter score 0. The name says less: ``und`` can be a
-    label, and is the only one where no document has a language.
+    With ``languages``, only those predicted to be in one of them stay. Rows are
+    dropped where they are read, so no text is shuffled. Only texts without any
+    letter score 0. The name says less: ``und`` can be a label, and is the only one
+    where no document has a language.
     """
-    told = identify_languages(docs, train).filter(F.col("score") > 0).select("doc_id").distinct()
-    return docs.join(told, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    bound_text_batches(docs.sparkSession)
+    net = fit_languages(training_texts(docs, train, per_language, max_chars))
+    wanted = None if languages is None else frozenset(languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            names, scores = judge(net, b.column("text").to_pylist())
+            yield b.filter(pa.array([s > 0 and (wanted is None or n in wanted) for n, s in zip(names, scores)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

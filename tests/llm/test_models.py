@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from fleetspark.llm import language, quality, toxicity
+from fleetspark.llm import common, language, quality, toxicity
 
 rng = np.random.default_rng(5)
 SYLLABLES = {"aa": ["ka", "to", "ri", "mo", "sen"], "bb": ["über", "sch", "ung", "lich", "ge"], "cc": ["ção", "lh", "nh", "ei", "os"]}
@@ -80,7 +80,7 @@ def test_flat_trees_walk_like_single_ones():
 
 def test_languages_of_held_out_texts(spark):
     rows = [(i, prose(lang, int(rng.integers(3, 400))), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
-    rows += [(500, None, "aa"), (501, " 12 !?", "aa"), (502, "", None), (503, prose("bb", 20000), None)]
+    rows += [(500, None, "aa"), (501, " 12 !? ½ ² ① Ⅷ", "aa"), (502, "", None), (503, prose("bb", 20000), None)]
     docs = frame(spark, rows)
     got = {r.doc_id: r for r in language.identify_languages(docs, docs.doc_id % 4 != 0).collect()}
     assert np.mean([got[i].lang_pred == y for i, _, y in rows[:180] if i % 4 == 0]) > 0.95
@@ -88,6 +88,9 @@ def test_languages_of_held_out_texts(spark):
     assert got[503].lang_pred == "bb"
     kept = language.drop_unknown_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    some = {r.doc_id for r in language.drop_unknown_languages(docs, languages=["bb"]).collect()}
+    assert 503 in some and np.mean([(i in some) == (y == "bb") for i, _, y in rows[:180]]) > 0.95
 
 
 def test_readable_texts_stay_without_usable_labels(spark):
@@ -112,3 +115,11 @@ def test_empty_tables_and_missing_labels(spark):
     assert 0 <= toxicity.score_toxicity(some, labels).first().score <= 1
     assert quality.score_quality(some, labels).first().score == 0.5
     assert language.identify_languages(some).first().lang_pred == "und"
+
+
+def test_samples_come_from_the_whole_text(spark):
+    docs = frame(spark, [(i, "a " * 500 + "end " * 500, "aa") for i in range(40)] + [(99, "short", "aa")])
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    drawn = [t for t, _ in common.labelled_sample(docs, labels, "toxic", 100, 60)]
+    assert {len(t) for t in drawn} == {60, 5}
+    assert any("a a" in t for t in drawn) and any("end end" in t for t in drawn)
