@@ -32,6 +32,8 @@ SEED = 42
 TEST_SHARE = 0.3
 MAX_DEPTH = 6
 N_TREES = 20
+#: Features are taken as collinear when the determinant of their correlations is at most this.
+COLLINEAR = 1e-10
 
 
 def features(t: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -64,7 +66,7 @@ def random_split(rows: DataFrame, keys: Sequence[str] = KEYS, seed: int = SEED,
 # --- linear least squares ----------------------------------------------------
 
 def linear_fit(rows: DataFrame, keys: Sequence[str] = KEYS, x: Sequence[str] = LINEAR_FEATURES,
-               y: str = "label", tolerance: float = 1e-10) -> DataFrame:
+               y: str = "label", tolerance: float = COLLINEAR) -> DataFrame:
     """Per key: intercept and two coefficients minimising the squared error, and the fit's R squared.
 
     The fit is undetermined (all NULL) with fewer than 3 rows, a constant
@@ -89,7 +91,7 @@ def linear_fit(rows: DataFrame, keys: Sequence[str] = KEYS, x: Sequence[str] = L
     return out.select(*keys, "n", intercept.alias("intercept"), "coef_current", "coef_voltage", r2.alias("r2"))
 
 
-def expected_power(rows: DataFrame, keys: Sequence[str] = KEYS, tolerance: float = 1e-9) -> DataFrame:
+def expected_power(rows: DataFrame, keys: Sequence[str] = KEYS, tolerance: float = COLLINEAR) -> DataFrame:
     """Per key and day: the day's mean power against the line fitted on all earlier days.
 
     Days are reduced to sums of products first, and a running total of those
@@ -187,7 +189,10 @@ def fit_tree(x: np.ndarray, y: np.ndarray, max_depth: int = MAX_DEPTH) -> tuple[
             sse = (ql - sl * sl / nl) + (qr - sr * sr / nr)
             j = int(np.argmin(sse))
             if sse[j] < best[0]:
-                best = (float(sse[j]), f, float((xs_sorted[cut[j]] + xs_sorted[cut[j] + 1]) / 2))
+                below, above = float(xs_sorted[cut[j]]), float(xs_sorted[cut[j] + 1])
+                # The middle of two neighbouring doubles can round up, which would leave nothing on the right.
+                middle = below + (above - below) / 2
+                best = (float(sse[j]), f, middle if middle < above else below)
         if best[1] < 0:
             continue
         feature[node], threshold[node] = best[1], best[2]
@@ -231,6 +236,8 @@ def tree_predictions(split: DataFrame, keys: Sequence[str] = KEYS, models: Seque
     key_types = {f.name: f.dataType.simpleString() for f in split.schema.fields}
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Bootstrap samples are drawn by place, so the order must not depend on how the rows arrive.
+        pdf = pdf.sort_values("measured_on")
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         out_cols = [*keys, "measured_on", "label", "model", "prediction"]
         if test.empty:

@@ -94,9 +94,10 @@ def test_stored_jobs_follow_messages_that_arrive_later(spark, growing):
     folder, rest = growing
     before = _table(ingest_jobs.incremental_daily_energy(spark, folder))
     report = _table(diagnosis.plant_health_report(spark, folder))
-    applied = spark.read.parquet(f"{job_root(spark, 'incremental_daily_energy', folder)}/_applied").count()
+    log = f"{job_root(spark, 'incremental_daily_energy', folder)}/base-*/_applied"
+    applied = spark.read.parquet(log).count()
     assert _table(ingest_jobs.incremental_daily_energy(spark, folder)) == before
-    assert spark.read.parquet(f"{job_root(spark, 'incremental_daily_energy', folder)}/_applied").count() == applied
+    assert spark.read.parquet(log).count() == applied
     rest.write.mode("append").parquet(f"{folder}/readings.parquet")
     after = ingest_jobs.incremental_daily_energy(spark, folder)
     full = queries.daily_energy(spark, folder)
@@ -106,6 +107,36 @@ def test_stored_jobs_follow_messages_that_arrive_later(spark, growing):
     assert len(os.listdir(job_root(spark, "plant_health_report", folder).removeprefix("file:"))) == 2
 
 
+def test_a_stopped_rebuild_goes_on_where_it_was(spark, growing, monkeypatch):
+    folder, rest = growing
+    ingest_jobs.incremental_daily_energy(spark, folder)
+    # Messages from before the cut-off arrive, and the rebuild that they need stops after one batch.
+    early = rest.withColumn("received_at", F.lit("2023-05-01 12:00:00").cast("timestamp_ntz"))
+    early = early.withColumn("message_id", F.col("message_id") + 10 ** 12).withColumn("ac_power", F.col("ac_power") / 2)
+    rest.unionByName(early).write.mode("append").parquet(f"{folder}/readings.parquet")
+    real, calls = upsert.apply_batch, []
+
+    def stopping(*args, **more):
+        if calls:
+            raise RuntimeError("stopped")
+        calls.append(1)
+        return real(*args, **more)
+
+    monkeypatch.setattr(upsert, "apply_batch", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_jobs.incremental_daily_energy(spark, folder)
+    monkeypatch.setattr(upsert, "apply_batch", real)
+    same = lambda d: sorted((r.plant_id, r.day, round(r.energy_mwh, 9), r.n_timestamps) for r in d.collect())
+    assert same(ingest_jobs.incremental_daily_energy(spark, folder)) == same(queries.daily_energy(spark, folder))
+
+
+def test_neighbouring_doubles_split_into_two_leaves():
+    low = 1.0 + 2 ** -52
+    x, y = np.array([[low], [np.nextafter(low, 2)]]), np.array([1.0, 3.0])
+    tree = regression.fit_tree(x, y)
+    assert regression.predict_tree(tree, x).tolist() == [1.0, 3.0]
+
+
 def test_model_fits_use_many_tasks(spark):
     days = spark.range(12 * 40).select((F.col("id") % 12).alias("plant_id"), F.date_add(
         F.lit("2022-01-01").cast("date"), (F.col("id") / 12).cast("int")).alias("period"), (F.col("id") % 7 + 2.0).alias("value"))
