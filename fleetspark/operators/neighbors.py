@@ -13,9 +13,9 @@ ever gathered in one task and no all-pairs product is formed.
   the current side is final (anything outside the adjacent cells is farther
   than the side); the others move to the next level with twice the side,
   until the side reaches the key's extent;
-* density clustering (core points, core links, border points) on top of the
-  radius search, with connected components found by alternating stars, a
-  logarithmic number of join rounds.
+* density clustering: crowded cells are core as they are, and k-d trees tell what
+  the other points have around them without listing pairs. Connected components
+  are found by alternating stars, a logarithmic number of join rounds.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.components import star_components
+from fleetspark.operators.kdtree import near_points
 from fleetspark.session import ensure_checkpoint_dir
 
 ID = "_id"
@@ -49,6 +50,14 @@ def _with_cells(pts: DataFrame, columns: Sequence[str], side: Column, origin: Se
     return pts
 
 
+def _around(pts: DataFrame, d: int) -> DataFrame:
+    """One row for each of the ``3^d`` cells equal or adjacent to a point's own."""
+    for i in range(d):
+        pts = (pts.withColumn("_o", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+               .withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col("_o")).drop("_o"))
+    return pts
+
+
 def _grid_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str]
                      ) -> DataFrame:
     """Pairs (probe point, build point) whose cells are equal or adjacent, with their distance.
@@ -56,13 +65,8 @@ def _grid_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str],
     Both sides carry ``_cell0 ..``; the probe side is replicated over the
     ``3^d`` offsets and joined to the build side on ``keys`` and the cell.
     """
-    d = len(columns)
-    exploded = probe
-    for i in range(d):
-        exploded = (exploded.withColumn("_o", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-                    .withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col("_o")).drop("_o"))
-    cells = [f"_cell{i}" for i in range(d)]
-    a, b = exploded.alias("a"), build.alias("b")
+    cells = [f"_cell{i}" for i in range(len(columns))]
+    a, b = _around(probe, len(columns)).alias("a"), build.alias("b")
     cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, *cells]]
     return a.join(b, cond, "inner").select(
         *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{ID}").alias(ID), F.col(f"b.{ID}").alias(NBR),
@@ -235,26 +239,20 @@ def _dense_index(labels: DataFrame, keys: Sequence[str], col: str, out: str) ->
 def _shift_to_neighbour_cells(df: DataFrame, d: int, side: float, eps: float, skip_own: bool) -> DataFrame:
     """One row per cell that can hold a point within ``eps`` of a point in the row's own cell.
 
-    Offsets come from one small ``explode(sequence(-r, r))`` per dimension and
-    are kept when the smallest distance between the two cells is at most
-    ``eps`` (with a hair of slack for rounding), so the set is exact.
+    Offsets come from one small ``explode(sequence(-r, r))`` per dimension. After
+    each, those are kept for which the smallest distance between the two cells is
+    still at most ``eps`` (with a hair of slack for rounding), so the set is exact.
     """
-    reach = math.ceil(eps / side) + 1
-    gap = F.lit(0.0)
+    reach = math.floor(eps / side) + 1
+    df = df.withColumns({"_gap": F.lit(0.0), "_moved": F.lit(False)})
     for i in range(d):
-        df = df.withColumn(f"_o{i}", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        step = F.greatest(F.abs(F.col(f"_o{i}")) - F.lit(1), F.lit(0)).cast("double")
-        gap = gap + step * step
-    keep = gap * F.lit(side * side) <= F.lit(eps * eps * (1 + 1e-9))
-    if skip_own:
-        moved = F.lit(False)
-        for i in range(d):
-            moved = moved | (F.col(f"_o{i}") != 0)
-        keep = keep & moved
-    df = df.filter(keep)
-    for i in range(d):
-        df = df.withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col(f"_o{i}"))
-    return df.drop(*[f"_o{i}" for i in range(d)])
+        offset = F.col("_o")
+        step = F.greatest(F.abs(offset) - F.lit(1), F.lit(0)).cast("double")
+        df = (df.withColumn("_o", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+              .withColumns({"_gap": F.col("_gap") + step * step, "_moved": F.col("_moved") | (offset != 0),
+                            f"_cell{i}": F.col(f"_cell{i}") + offset})
+              .filter(F.col("_gap") * F.lit(side * side) <= F.lit(eps * eps * (1 + 1e-9))))
+    return (df.filter("_moved") if skip_own else df).drop("_o", "_gap", "_moved")
 
 
 def _offset_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str],
@@ -282,13 +280,13 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     Cells have side ``eps / sqrt(d)``, so any two points of one cell lie within
     ``eps``. Hence a cell with ``min_samples`` points is all core and its cores
     are linked without comparing them, which keeps crowded regions from
-    turning into all-pairs work. Only points of sparse cells are compared with
-    the points of the adjacent cells of side ``eps`` (for the core test and for
-    border labels). Two core
-    cells are linked if some pair of their cores is within ``eps``: their
-    extreme cores along each axis are tried first, and only cell pairs that
-    this leaves in different clusters are compared by all cores within reach of
-    each other's cell, so the result stays exact.
+    turning into all-pairs work. Points of sparse cells ask k-d trees of the
+    adjacent cells of side ``eps`` how many points are near, up to
+    ``min_samples``, and which cluster is the lowest: one answer per cell, however
+    many points lie beside them. Two core cells are linked if some pair of their
+    cores is within ``eps``: their extreme cores along each axis are tried first,
+    and only for cell pairs that this leaves in different clusters do the cores
+    near the other cell look for one, so the result stays exact.
     """
     keys, columns = list(keys), list(columns)
     d = len(columns)
@@ -300,13 +298,11 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     occupancy = pts.groupBy(*keys, *cells).agg(F.count(F.lit(1)).alias("_occ"))
     pts = pts.join(occupancy, [*keys, *cells], "inner").checkpoint()
 
-    # Core test: crowded cells are core outright; points of sparse cells count their
-    # neighbours on a coarse grid of side eps (only the 3^d adjacent coarse cells).
+    # Core test: crowded cells are core outright; points of sparse cells count their neighbours up to min_samples.
     coarse = _with_cells(pts.select(*keys, ID, *columns, "_occ"), columns, F.lit(float(eps)))
-    sparse = coarse.filter(F.col("_occ") < min_samples)
-    near = (_grid_candidates(sparse, coarse, columns, keys)
-            .filter(F.col("distance") <= F.lit(float(eps)))).checkpoint()
-    sparse_core = (near.groupBy(*keys, ID).agg(F.count(F.lit(1)).alias("_n_eps"))
+    counted = near_points(_around(coarse.filter(F.col("_occ") < min_samples), d), coarse, [*keys, *cells], columns, eps, ID,
+                          limit=min_samples)
+    sparse_core = (counted.groupBy(*keys, ID).agg(F.sum("_count").alias("_n_eps"))
                    .filter(F.col("_n_eps") >= min_samples).select(*keys, ID, F.lit(True).alias("_sc")))
     flagged = (pts.join(sparse_core, [*keys, ID], "left")
                .withColumn("_core", (F.col("_occ") >= min_samples) | F.coalesce(F.col("_sc"), F.lit(False)))
@@ -342,12 +338,15 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float = 1.5, min_samp
     numbers = _dense_index(comp, keys, "_label", "_cluster")
     cell_cluster = (comp.join(numbers, [*keys, "_label"], "inner")
                     .select(*keys, F.col(ID).alias("_cell_id"), "_cluster"))
-    core_labels = cores.join(cell_cluster, [*keys, "_cell_id"], "inner").select(*keys, ID, "_cluster")
+    core_labels = cores.join(cell_cluster, [*keys, "_cell_id"], "inner").select(*keys, ID, "_cluster", *columns)
 
     # Border points: non-core points (all in sparse cells) next to a core.
-    border = (near.join(flagged.filter(~F.col("_core")).select(*keys, ID), [*keys, ID], "left_semi")
-              .join(core_labels.withColumnRenamed(ID, NBR), [*keys, NBR], "inner")
-              .groupBy(*keys, ID).agg(F.min("_cluster").alias("_border_cluster")))
+    core_labels = core_labels.checkpoint()
+    labelled = _with_cells(core_labels, columns, F.lit(float(eps)))
+    lone = _with_cells(flagged.filter(~F.col("_core")).select(*keys, ID, *columns), columns, F.lit(float(eps)))
+    border = (near_points(_around(lone, d), labelled, [*keys, *cells], columns, eps, ID, label="_cluster")
+              .groupBy(*keys, ID).agg(F.min("_lowest").alias("_border_cluster")))
+    core_labels = core_labels.drop(*columns)
     out = flagged.join(core_labels, [*keys, ID], "left").join(border, [*keys, ID], "left")
     label = F.coalesce(F.col("_cluster"), F.col("_border_cluster"), F.lit(-1)).cast("int")
     role = (F.when(F.col("_core"), F.lit("core"))
@@ -368,26 +367,23 @@ def _close_cells(pairs: DataFrame, cores: DataFrame, columns: Sequence[str], key
                  ) -> DataFrame:
     """Those of the given pairs of core cells that have cores within ``eps`` of each other.
 
-    Equal cores are compared once, and only cores that lie within ``eps`` of the
-    box around the other cell's cores are compared at all.
+    The first cell's cores that lie within ``eps`` of the box around the other
+    cell's cores ask a k-d tree of the other cell for one that is near. Equal cores
+    ask once.
     """
-    places = cores.select(*keys, F.col("_cell_id").alias(ID), *columns).distinct()
-    boxes = places.groupBy(*keys, ID).agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
-                                          *[F.max(c).alias(f"_hi_{c}") for c in columns])
+    places = cores.groupBy(*keys, "_cell_id", *columns).agg(F.min(ID).alias("_first"))
+    boxes = places.groupBy(*keys, F.col("_cell_id").alias(NBR)).agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
+                                                                    *[F.max(c).alias(f"_hi_{c}") for c in columns])
     gap = F.lit(0.0)
     for c in columns:
         beyond = F.greatest(F.col(f"_lo_{c}") - F.col(c), F.col(c) - F.col(f"_hi_{c}"), F.lit(0.0))
         gap = gap + beyond * beyond
-
-    def in_reach(own: str, other: str) -> DataFrame:
-        return (pairs.join(places.withColumnRenamed(ID, own), [*keys, own], "inner")
-                .join(boxes.withColumnRenamed(ID, other), [*keys, other], "inner")
-                .filter(gap <= F.lit(eps * eps * (1 + 1e-9))).select(*keys, ID, NBR, *columns))
-
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, ID, NBR]]
-    return (in_reach(ID, NBR).alias("a").join(in_reach(NBR, ID).alias("b"), same, "inner")
-            .filter(_distance(columns) <= F.lit(float(eps)))
-            .select(*[F.col(f"a.{c}").alias(c) for c in [*keys, ID, NBR]]).distinct())
+    asking = (pairs.join(places.select(*keys, F.col("_cell_id").alias(ID), *columns), [*keys, ID], "inner")
+              .join(boxes, [*keys, NBR], "inner").filter(gap <= F.lit(eps * eps * (1 + 1e-9)))
+              .select(*keys, ID, NBR, *columns))
+    asked = (places.select(*keys, F.col("_cell_id").alias(NBR), F.col("_first").alias(ID), *columns)
+             .join(pairs.select(*keys, NBR).distinct(), [*keys, NBR], "left_semi"))
+    return near_points(asking, asked, [*keys, NBR], columns, eps, ID, limit=1).select(*keys, ID, NBR)
 
 
 # Reference SQL (DuckDB): the neighbour queries over complete standardized profiles, by brute force.
