@@ -2,10 +2,9 @@
 
 A key's series is one value per day (or per month) over the plant's history,
 so it is bounded by the length of that history however many readings lie
-behind it. Spark shuffles the series by key and each group is smoothed in
-one Arrow batch with numpy (``applyInPandas``); the recursion is sequential in
-time, so there is nothing finer to distribute. Fitting evaluates many weight
-sets at once as vectors rather than looping over them.
+behind it. Spark shuffles the series by key. The recursion is sequential in
+time, so a task takes many series together and moves them day by day: each step
+is one numpy operation on all of them and on all weight sets that are tried.
 
 Model (season ``m``, additive trend and season, undamped)::
 
@@ -21,19 +20,22 @@ from the level as seasonal terms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.functions.groups import group_starts, whole_groups
 from fleetspark.session import spread_groups
 
 # Fixed smoothing weights of the weekly daily-energy model.
 FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA = 0.5, 0.25, 0.25
 # Candidate weights tried before the local search: 0.1, 0.2, ..., 0.9.
 GRID = tuple(round(0.1 * i, 1) for i in range(1, 10))
+#: Rows that a task collects before it smooths their series, and series that are smoothed together.
+TOGETHER, AT_ONCE = 1 << 17, 256
 
 
 def classic_start(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
@@ -43,28 +45,38 @@ def classic_start(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
     return l0, b0, y[:m] - l0
 
 
-def smooth(y: np.ndarray, m: int, alpha, beta, gamma, l0, b0, s0):
-    """Run the recursion for K weight sets at once.
+def smooth(series: Sequence[np.ndarray], m: int, theta: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Run the recursion for several series at once, with K weight sets each.
 
-    ``alpha``, ``beta``, ``gamma``, ``l0`` and ``b0`` have shape ``(K,)`` and
-    ``s0`` shape ``(K, m)``. Returns the sum of squared one-step errors, the
-    final level and trend, and the seasonal ring buffer in which position
-    ``(t - 1) % m`` holds ``s_t``.
+    ``series`` go from the longest to the shortest. ``theta`` has shape
+    ``(series, K, 5 + m)``: alpha, beta, gamma, the first level and trend and the
+    ``m`` first seasonal terms. Returns the sum of squared one-step errors, the
+    final level and trend, each of shape ``(series, K)``, and the seasonal ring
+    buffer ``(m, series, K)`` in which place ``(t - 1) % m`` holds ``s_t``.
     """
-    level = np.array(l0, dtype=float, copy=True)
-    trend = np.array(b0, dtype=float, copy=True)
-    season = np.array(s0, dtype=float, copy=True)
+    lengths = np.array([len(y) for y in series])
+    values = np.zeros((lengths.max(initial=0), len(series), 1))
+    for i, y in enumerate(series):
+        values[:len(y), i, 0] = y
+    alpha, beta, gamma, level, trend = (np.array(theta[:, :, i]) for i in range(5))
+    season = np.array(np.moveaxis(theta[:, :, 5:], 2, 0))
     sse = np.zeros_like(level)
-    for t, yt in enumerate(y):
-        i = t % m
-        s_old = season[:, i]
-        base = level + trend
-        err = yt - (base + s_old)
-        sse += err * err
-        new_level = alpha * (yt - s_old) + (1 - alpha) * base
-        trend = beta * (new_level - level) + (1 - beta) * trend
-        season[:, i] = gamma * (yt - base) + (1 - gamma) * s_old
-        level = new_level
+    before = -1
+    for t, y in enumerate(values):
+        # Series that have ended keep their state.
+        n = int((lengths > t).sum())
+        if n != before:
+            before = n
+            a, b, g, rest_a, rest_b, rest_g = (w[:n] for w in (alpha, beta, gamma, 1 - alpha, 1 - beta, 1 - gamma))
+            l, d, total, seasons = level[:n], trend[:n], sse[:n], season[:, :n]
+        y, s = y[:n], seasons[t % m]
+        base = l + d
+        err = y - (base + s)
+        total += err * err
+        new = a * (y - s) + rest_a * base
+        d[:] = b * (new - l) + rest_b * d
+        s[:] = g * (y - base) + rest_g * s
+        l[:] = new
     return sse, level, trend, season
 
 
@@ -82,66 +94,62 @@ GAIN = 1e-8
 def _project(theta: np.ndarray) -> np.ndarray:
     """Clip weights into 0 <= beta <= alpha <= 1 and 0 <= gamma <= 1 - alpha."""
     theta = theta.copy()
-    theta[:, 0] = np.clip(theta[:, 0], 0.0, 1.0)
-    theta[:, 1] = np.clip(theta[:, 1], 0.0, theta[:, 0])
-    theta[:, 2] = np.clip(theta[:, 2], 0.0, 1.0 - theta[:, 0])
+    alpha = theta[..., 0] = np.clip(theta[..., 0], 0.0, 1.0)
+    theta[..., 1] = np.clip(theta[..., 1], 0.0, alpha)
+    theta[..., 2] = np.clip(theta[..., 2], 0.0, 1.0 - alpha)
     return theta
 
 
-def _sse_of(y: np.ndarray, m: int, theta: np.ndarray) -> np.ndarray:
-    return smooth(y, m, theta[:, 0], theta[:, 1], theta[:, 2], theta[:, 3], theta[:, 4], theta[:, 5:])[0]
+def _grid() -> np.ndarray:
+    return np.array([(a, b, g) for a in GRID for b in GRID for g in GRID if b <= a + 1e-12 and g <= 1 - a + 1e-12])
 
 
-def fit(y: np.ndarray, m: int) -> dict:
-    """Weights and start that minimise the one-step squared error.
+def fit(series: Sequence[np.ndarray], m: int) -> np.ndarray:
+    """Weights and start that minimise each series' one-step squared error, as rows of :func:`smooth`'s ``theta``.
 
-    The constrained grid with the classic start is searched first, then a
-    compass search moves every weight and start value (level, trend and each
-    seasonal term) while it lowers the error, halving its steps when no move
-    helps. Only improvements are taken, so the result is never worse than the
-    best grid point.
+    ``series`` go from the longest to the shortest. The constrained grid with the
+    classic start is searched first, then a compass search moves every weight and
+    start value (level, trend and each seasonal term) while it lowers the error,
+    halving its steps when no move helps. Only improvements are taken, so the
+    result is never worse than the best grid point. Each series is searched as it
+    would be alone; those that are done leave the others to go on.
     """
-    l0, b0, s0 = classic_start(y, m)
-    grid = np.array([(a, b, g) for a in GRID for b in GRID for g in GRID
-                     if b <= a + 1e-12 and g <= 1 - a + 1e-12])
-    k = len(grid)
-    start = np.concatenate([np.full((k, 1), l0), np.full((k, 1), b0), np.tile(s0, (k, 1))], axis=1)
-    cand = np.concatenate([grid, start], axis=1)
-    sse = _sse_of(y, m, cand)
-    best = cand[int(np.argmin(sse))].copy()
-    best_sse = float(sse.min())
-
-    scale = float(np.std(y)) or 1.0
-    step = np.concatenate([[0.05, 0.05, 0.05], [0.05 * scale, 0.005 * scale], np.full(m, 0.05 * scale)])
-    dims = len(best)
-    eye = np.eye(dims)
-    while np.any(step[:3] >= 1e-6):
-        moves = np.concatenate([best + eye * step, best - eye * step])
-        moves = _project(moves)
-        sse = _sse_of(y, m, moves)
-        j = int(np.argmin(sse))
-        if sse[j] < best_sse * (1 - GAIN):
-            best, best_sse = moves[j].copy(), float(sse[j])
-        else:
-            step = step / 2
-    return {"alpha": best[0], "beta": best[1], "gamma": best[2], "l0": best[3], "b0": best[4],
-            "s0": best[5:], "sse": best_sse}
-
-
-def forecast_series(y: np.ndarray, m: int, horizon: int, fitted: bool,
-                    alpha: float = FIXED_ALPHA, beta: float = FIXED_BETA, gamma: float = FIXED_GAMMA) -> dict:
-    """Forecast ``horizon`` steps with fixed weights and the classic start, or with fitted ones."""
-    if fitted:
-        p = fit(y, m)
-    else:
-        l0, b0, s0 = classic_start(y, m)
-        p = {"alpha": alpha, "beta": beta, "gamma": gamma, "l0": l0, "b0": b0, "s0": s0}
-    one = np.ones(1)
-    sse, level, trend, season = smooth(y, m, p["alpha"] * one, p["beta"] * one, p["gamma"] * one,
-                                       p["l0"] * one, p["b0"] * one, np.asarray(p["s0"])[None, :])
-    return {"forecast": forecast_from_state(len(y), m, float(level[0]), float(trend[0]), season[0], horizon),
-            "alpha": float(p["alpha"]), "beta": float(p["beta"]), "gamma": float(p["gamma"]),
-            "sse": float(sse[0])}
+    starts = np.array([[l0, b0, *s0] for l0, b0, s0 in (classic_start(y, m) for y in series)])
+    grid = _grid()
+    tried = np.concatenate([np.broadcast_to(grid, (len(series), *grid.shape)),
+                            np.repeat(starts[:, None], len(grid), axis=1)], axis=2)
+    sse = smooth(series, m, tried)[0]
+    own, first = np.arange(len(series)), sse.argmin(axis=1)
+    best, best_sse = tried[own, first], sse[own, first]
+
+    scale = np.array([float(np.std(y)) or 1.0 for y in series])[:, None]
+    step = np.concatenate([np.full((len(series), 3), 0.05), 0.05 * scale, 0.005 * scale, np.repeat(0.05 * scale, m, axis=1)], axis=1)
+    moves = np.concatenate([np.eye(5 + m), -np.eye(5 + m)])
+    while len(own := own[(step[own, :3] >= 1e-6).any(axis=1)]):
+        tried = _project(best[own, None] + moves * step[own, None])
+        sse = smooth([series[i] for i in own], m, tried)[0]
+        j = sse.argmin(axis=1)
+        found = sse[np.arange(len(own)), j]
+        better = found < best_sse[own] * (1 - GAIN)
+        best[own[better]], best_sse[own[better]] = tried[better, j[better]], found[better]
+        step[own[~better]] /= 2
+    return best
+
+
+def forecast_series(series: Sequence[np.ndarray], m: int, horizon: int, fitted: bool) -> list[dict]:
+    """Forecast ``horizon`` steps of each series with fixed weights and the classic start, or with fitted ones."""
+    order = sorted(range(len(series)), key=lambda i: -len(series[i]))
+    out: list[dict] = [{}] * len(series)
+    for first in range(0, len(order), AT_ONCE):
+        own = order[first:first + AT_ONCE]
+        ys = [series[i] for i in own]
+        theta = fit(ys, m) if fitted else np.array(
+            [[FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA, l0, b0, *s0] for l0, b0, s0 in (classic_start(y, m) for y in ys)])
+        sse, level, trend, season = smooth(ys, m, theta[:, None])
+        for n, i in enumerate(own):
+            ahead = forecast_from_state(len(ys[n]), m, float(level[n, 0]), float(trend[n, 0]), season[:, n, 0], horizon)
+            out[i] = {"forecast": ahead, "alpha": theta[n, 0], "beta": theta[n, 1], "gamma": theta[n, 2], "sse": sse[n, 0]}
+    return out
 
 
 FORECAST_SCHEMA = ("horizon int, forecast double, alpha double, beta double, gamma double, sse double, "
@@ -161,22 +169,24 @@ def holt_winters(series: DataFrame, keys: Sequence[str] = ("plant_id",), season:
     need = 2 * season if min_points is None else max(min_points, 2 * season)
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields if f.name in keys)
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        y = pdf["value"].to_numpy(dtype=float)
-        if len(y) < need:
-            return pd.DataFrame(columns=[*keys, "horizon", "forecast", "alpha", "beta", "gamma", "sse",
-                                         "last_period"])
-        r = forecast_series(y, season, horizon, fitted)
-        out = pd.DataFrame({"horizon": np.arange(1, horizon + 1, dtype="int32"), "forecast": r["forecast"],
-                            "alpha": r["alpha"], "beta": r["beta"], "gamma": r["gamma"], "sse": r["sse"],
-                            "last_period": pdf["period"].iloc[-1]})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "horizon", "forecast", "alpha", "beta", "gamma", "sse", "last_period"]]
-
-    raw = (spread_groups(series.select(*keys, "period", "value"), *keys)
-           .groupBy(*keys).applyInPandas(per_key, f"{key_schema}, {FORECAST_SCHEMA}"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in whole_groups(batches, keys, TOGETHER):
+            starts = group_starts(t, keys)
+            ends = np.append(starts[1:], t.num_rows)
+            starts, ends = starts[ends - starts >= need], ends[ends - starts >= need]
+            if not len(starts):
+                continue
+            values = t.column("value").to_numpy()
+            found = forecast_series([values[a:b] for a, b in zip(starts, ends)], season, horizon, fitted)
+            own = t.select([*keys, "period"]).take(np.repeat(ends - 1, horizon))
+            columns = {k: own.column(k) for k in keys}
+            columns["horizon"] = pa.array(np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(found)))
+            columns["forecast"] = pa.array(np.concatenate([f["forecast"] for f in found]))
+            columns |= {c: pa.array(np.repeat([f[c] for f in found], horizon)) for c in ("alpha", "beta", "gamma", "sse")}
+            yield from pa.table(columns | {"last_period": own.column("period")}).to_batches()
+
+    raw = (spread_groups(series.select(*keys, "period", "value"), *keys).sortWithinPartitions(*keys, "period")
+           .mapInArrow(run, f"{key_schema}, {FORECAST_SCHEMA}"))
     if unit == "day":
         period = F.date_add("last_period", F.col("horizon"))
     elif unit == "month":
@@ -186,6 +196,43 @@ def holt_winters(series: DataFrame, keys: Sequence[str] = ("plant_id",), season:
     return raw.withColumn("period", period).drop("last_period")
 
 
+def error_by_horizon(series: DataFrame, keys: Sequence[str] = ("plant_id",), season: int = 7, horizon: int = 30) -> DataFrame:
+    """Per key and days ahead: how far forecasts made in the past missed the series on average.
+
+    Forecasts start every ``season`` periods, the first after two seasons, and know
+    only what came before. ``naive_mae`` is for the latest value known for the same
+    place in the season, ``fitted_mae`` for :func:`holt_winters` fitted anew at every
+    start. ``n`` counts the periods forecast. Shorter series give no rows.
+    """
+    keys = list(keys)
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields if f.name in keys)
+    ahead = np.arange(horizon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in whole_groups(batches, keys, 1):
+            first = group_starts(t, keys)
+            for a, b in zip(first, np.append(first[1:], t.num_rows)):
+                y = t.column("value").to_numpy()[a:b]
+                starts = np.arange(2 * season, len(y), season)
+                if not len(starts):
+                    continue
+                day = starts[:, None] + ahead
+                there = day < len(y)
+                actual = y[np.minimum(day, len(y) - 1)]
+                fitted = np.array([f["forecast"] for f in forecast_series([y[:s] for s in starts], season, horizon, True)])
+                naive = y[day - season * (ahead // season + 1)]
+                n = there.sum(axis=0)
+                known = n > 0
+                mae = lambda f: pa.array((np.abs(actual - f) * there).sum(axis=0)[known] / n[known])
+                own = t.select(keys).take(np.full(known.sum(), a))
+                yield from pa.table({k: own.column(k) for k in keys} | {
+                    "horizon": pa.array((ahead + 1)[known].astype(np.int32)), "n": pa.array(n[known]),
+                    "naive_mae": mae(naive), "fitted_mae": mae(fitted)}).to_batches()
+
+    return (spread_groups(series.select(*keys, "period", "value"), *keys).sortWithinPartitions(*keys, "period")
+            .mapInArrow(run, f"{key_schema}, horizon int, n long, naive_mae double, fitted_mae double"))
+
+
 def fixed_forecast(series: DataFrame, keys: Sequence[str] = ("plant_id",), season: int = 7,
                    horizon: int = 30) -> DataFrame:
     """Per key: forecasts with the fixed weekly weights and the classic start."""

@@ -13,10 +13,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.functions.groups import group_starts, whole_groups
+
 #: Points in a leaf, and questions that are followed down the trees together.
 LEAF, TOGETHER = 16, 2048
 #: Points of one group that one task holds.
@@ -104,46 +105,25 @@ def _answer(keys: Sequence[str], columns: Sequence[str], reach: float, limit: in
     """Answer the questions of each group; rows arrive sorted by group and part."""
     group = [*keys, "_part"]
 
-    def solve(t: pa.Table) -> pa.RecordBatch:
-        t = t.combine_chunks()
-        new = np.ones(t.num_rows, dtype=bool)
-        new[1:] = False
-        for c in group:
-            column = t.column(c)
-            new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-        groups = np.cumsum(new) - 1
+    def solve(t: pa.Table) -> pa.Table:
+        starts = group_starts(t, group)
+        groups = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, t.num_rows)))
         x = np.column_stack([t.column(c).to_numpy() for c in columns])
         asks = t.column("_asks").to_numpy(zero_copy_only=False)
         # Groups with questions or points only have nothing to answer.
         held, own = np.unique(groups[~asks], return_index=True)
-        tree = np.searchsorted(held, groups)
         known = asks & np.isin(groups, held)
         count = lowest = np.zeros(0, dtype=np.int64)
         if known.any():
             forest = Forest(x[~asks], np.append(own, (~asks).sum()), t.column("_value").to_numpy()[~asks])
-            count, lowest = forest.near(x[known], tree[known], reach, limit)
-        answered = t.filter(pa.array(known)).select([*keys, "_value"]).combine_chunks()
-        out = answered.append_column("_count", pa.array(count)).append_column("_lowest", pa.array(lowest))
-        return out.filter(pa.array(count > 0))
+            count, lowest = forest.near(x[known], np.searchsorted(held, groups[known]), reach, limit)
+        answered = t.filter(pa.array(known)).select([*keys, "_value"])
+        return (answered.append_column("_count", pa.array(count)).append_column("_lowest", pa.array(lowest))
+                .filter(pa.array(count > 0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for b in batches:
-            if not b.num_rows:
-                continue
-            part = pa.Table.from_batches([b])
-            held = part if held is None else pa.concat_tables([held, part])
-            if held.num_rows >= ROWS:
-                # The last group may go on in the next batch.
-                last, other = held.slice(held.num_rows - 1), np.zeros(held.num_rows, dtype=bool)
-                for c in group:
-                    other |= pc.not_equal(held.column(c), last.column(c)[0]).to_numpy(zero_copy_only=False)
-                if other.any():
-                    whole = int(np.flatnonzero(other)[-1]) + 1
-                    yield from solve(held.slice(0, whole)).to_batches()
-                    held = held.slice(whole)
-        if held is not None:
-            yield from solve(held).to_batches()
+        for t in whole_groups(batches, group, ROWS):
+            yield from solve(t).to_batches()
 
     return run
 

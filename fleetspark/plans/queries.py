@@ -152,6 +152,11 @@ def holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fitted_forecast(_series(spark, data_dir))
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts made every week of each plant's history missed, by days ahead."""
+    return forecast.error_by_horizon(daily_energy_series(spark, data_dir))
+
+
 def period_slice(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2023, 8, 15),
                  end: dt.date = dt.date(2023, 11, 20)) -> DataFrame:
     """The daily energy series between two dates; gaps are filled before it is cut."""

@@ -102,7 +102,7 @@ def test_inverter_linear_fit_degenerate_cases(spark):
 
 
 def test_holt_winters_worked_example():
-    r = forecast.forecast_series(np.array([10, 14, 12, 16, 14, 18.0]), 2, 3, fitted=False)
+    r = forecast.forecast_series([np.array([10, 14, 12, 16, 14, 18.0])], 2, 3, fitted=False)[0]
     assert r["forecast"] == pytest.approx([15.484104, 19.742615, 17.200634], abs=1e-6)
 
 
@@ -110,13 +110,55 @@ def test_holt_winters_fit_not_worse_than_grid():
     rng = np.random.default_rng(3)
     t = np.arange(60)
     y = 10 + 0.05 * t + 2 * np.sin(2 * np.pi * t / 7) + rng.normal(0, 0.3, len(t))
-    fit = forecast.fit(y, 7)
+    alpha, beta, gamma = forecast.fit([y], 7)[0, :3]
+    sse = lambda theta: float(forecast.smooth([y], 7, np.array([[theta]]))[0][0, 0])
     l0, b0, s0 = forecast.classic_start(y, 7)
-    best = min(float(forecast._sse_of(y, 7, np.array([[a, b, g, l0, b0, *s0]]))[0])
-               for a in forecast.GRID for b in forecast.GRID for g in forecast.GRID
+    best = min(sse([a, b, g, l0, b0, *s0]) for a in forecast.GRID for b in forecast.GRID for g in forecast.GRID
                if b <= a + 1e-12 and g <= 1 - a + 1e-12)
-    assert fit["sse"] <= best + 1e-9
-    assert 0 <= fit["beta"] <= fit["alpha"] <= 1 and 0 <= fit["gamma"] <= 1 - fit["alpha"] + 1e-12
+    assert sse(forecast.fit([y], 7)[0]) <= best + 1e-9
+    assert 0 <= beta <= alpha <= 1 and 0 <= gamma <= 1 - alpha + 1e-12
+
+
+def test_series_fitted_together_are_fitted_as_if_alone():
+    rng = np.random.default_rng(4)
+    ys = [rng.normal(10, 1, n) + np.arange(n) % 7 for n in (40, 14, 90, 15, 90)] + [np.full(30, 5.0)]
+    together = forecast.forecast_series(ys, 7, 5, fitted=True)
+    for y, r in zip(ys, together):
+        alone = forecast.forecast_series([y], 7, 5, fitted=True)[0]
+        assert alone["sse"] == r["sse"] and alone["forecast"].tolist() == r["forecast"].tolist()
+
+
+def test_one_step_errors_follow_the_recursion():
+    rng = np.random.default_rng(6)
+    y, (a, b, g) = rng.normal(10, 2, 25), (0.4, 0.2, 0.3)
+    l, d, season = forecast.classic_start(y, 3)
+    season, total = season.tolist(), 0.0
+    for v in y:
+        s = season.pop(0)
+        total += (v - l - d - s) ** 2
+        new = a * (v - s) + (1 - a) * (l + d)
+        season.append(g * (v - l - d) + (1 - g) * s)
+        l, d = new, b * (new - l) + (1 - b) * d
+    start = forecast.classic_start(y, 3)
+    sse, level, trend, _ = forecast.smooth([y], 3, np.array([[[a, b, g, start[0], start[1], *start[2]]]]))
+    assert (sse[0, 0], level[0, 0], trend[0, 0]) == pytest.approx((total, l, d))
+
+
+def test_errors_by_days_ahead(spark):
+    rng = np.random.default_rng(8)
+    values = {1: rng.normal(5, 1, 22), 2: rng.normal(5, 1, 14), 3: np.arange(60) % 7 + 2.0}
+    rows = [(p, dt.date(2022, 1, 1) + dt.timedelta(days=i), float(v)) for p, y in values.items() for i, v in enumerate(y)]
+    got = forecast.error_by_horizon(spark.createDataFrame(rows, "plant_id long, period date, value double")).collect()
+    by = {(r.plant_id, r.horizon): r for r in got}
+    # Starts after days 14 and 21 of 22; none where no day follows.
+    assert {h: by[1, h].n for p, h in by if p == 1} == {1: 2, **dict.fromkeys(range(2, 9), 1)}
+    assert not any(p == 2 for p, _ in by) and {h for p, h in by if p == 3} == set(range(1, 31))
+    y = values[1]
+    assert by[1, 1].naive_mae == pytest.approx((abs(y[14] - y[7]) + abs(y[21] - y[14])) / 2)
+    assert by[1, 8].naive_mae == pytest.approx(abs(y[21] - y[7]))
+    fits = [forecast.forecast_series([y[:s]], 7, 30, True)[0]["forecast"] for s in (14, 21)]
+    assert by[1, 1].fitted_mae == pytest.approx((abs(y[14] - fits[0][0]) + abs(y[21] - fits[1][0])) / 2)
+    assert all(by[3, h].naive_mae == 0 and by[3, h].fitted_mae < 1e-6 for h in range(1, 31))
 
 
 def test_export_loader_rules(spark):

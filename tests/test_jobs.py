@@ -46,7 +46,7 @@ def test_fixed_forecast_is_the_recursion(spark, sf01):
         g = got[got.plant_id == plant].sort_values("horizon")
         assert len(g) == (30 if len(s) >= 14 else 0)
         if len(g):
-            assert np.allclose(g.forecast, forecast.forecast_series(s.value.to_numpy(), 7, 30, False)["forecast"])
+            assert np.allclose(g.forecast, forecast.forecast_series([s.value.to_numpy()], 7, 30, False)[0]["forecast"])
             plants += 1
     assert plants
 
