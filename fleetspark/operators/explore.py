@@ -8,14 +8,19 @@ rather than three passes.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import CHANNELS, dc_power_kw
 from fleetspark.operators.cleaning import with_clean
+from fleetspark.session import ensure_checkpoint_dir, spread_groups
 
 BOX_COLUMNS = ["plant_id", "inverter_id", "channel", "n", "q1", "median", "q3",
                "lower_whisker", "upper_whisker", "n_outliers"]
+#: Inverters in a block, readings in a chunk of it and timestamps in a matrix when devices are correlated.
+BLOCK_DEVICES, CHUNK_READINGS, SLICE_TIMES = 256, 1 << 20, 1 << 13
 CHANNEL_PAIRS = (("dc_current", "dc_voltage"), ("dc_current", "ac_power"), ("dc_voltage", "ac_power"))
 
 
@@ -165,37 +170,101 @@ def channel_correlation(t: DataFrame) -> DataFrame:
     return m.select("plant_id", "inverter_id", F.inline(rows))
 
 
+def _low_high(x: np.ndarray, in_x: np.ndarray, in_y: np.ndarray, n: np.ndarray, total: np.ndarray, squares: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest and largest reading in ``x`` that each pair shares; no limits where the sums show that they differ.
+
+    Rounded sums cannot tell a constant from a value that hardly moves, so only there the readings are looked at.
+    """
+    low, high = np.where(n > 0, -np.inf, np.inf), np.where(n > 0, np.inf, -np.inf)
+    low[n == 1] = high[n == 1] = total[n == 1]
+    with np.errstate(invalid="ignore"):
+        same = (n > 1) & (squares - total * total / n <= 1e-9 * squares)
+    for i, j in zip(*np.nonzero(same)):
+        shared = x[i][(in_x[i] > 0) & (in_y[j] > 0)]
+        low[i, j], high[i, j] = shared.min(), shared.max()
+    return low, high
+
+
+def _shared_moments(t: pa.Table) -> pa.Table:
+    """Moments of all pairs between two blocks of inverters over the timestamps of one chunk, as matrix products.
+
+    ``t`` has the readings of both blocks. With readings as rows of a matrix,
+    zeros where there are none and a mask of those that there are, each sum over
+    shared timestamps is one product.
+    """
+    first = t.slice(0, 1).to_pylist()[0]
+    time = np.unique(t.column("measured_on").to_numpy(), return_inverse=True)[1]
+    order = np.argsort(time, kind="stable")
+    place, side, value = (t.column(c).to_numpy()[order] for c in ("place", "side", "value"))
+    time = time[order]
+    blocks = [np.unique(place[side == first[c]]) for c in "ab"]
+
+    def matrices(number: int, rows: slice, start: int) -> tuple[np.ndarray, np.ndarray]:
+        own = side[rows] == first["ab"[number]]
+        x, there = np.zeros((2, len(blocks[number]), SLICE_TIMES))
+        at = np.searchsorted(blocks[number], place[rows][own]), time[rows][own] - start
+        x[at], there[at] = value[rows][own], 1.0
+        return x, there
+
+    totals: dict[str, np.ndarray] = {}
+    for start in range(0, int(time[-1]) + 1, SLICE_TIMES):
+        rows = slice(*np.searchsorted(time, [start, start + SLICE_TIMES]))
+        x, in_x = matrices(0, rows, start)
+        y, in_y = (x, in_x) if first["a"] == first["b"] else matrices(1, rows, start)
+        part = {"n": in_x @ in_y.T, "sx": x @ in_y.T, "sy": in_x @ y.T, "sxx": (x * x) @ in_y.T, "syy": in_x @ (y * y).T,
+                "sxy": x @ y.T}
+        low_x, high_x = _low_high(x, in_x, in_y, part["n"], part["sx"], part["sxx"])
+        low_y, high_y = _low_high(y, in_y, in_x, part["n"].T, part["sy"].T, part["syy"].T)
+        part |= {"low_x": low_x, "low_y": low_y.T, "high_x": high_x, "high_y": high_y.T}
+        add = {"l": np.minimum, "h": np.maximum}
+        totals = {c: add.get(c[0], np.add)(totals[c], m) if totals else m for c, m in part.items()}
+    i, j = np.nonzero((blocks[0][:, None] < blocks[1][None, :]) & (totals["n"] > 0))
+    return pa.table({"plant_id": pa.array(np.full(len(i), first["plant_id"])), "place_a": pa.array(blocks[0][i]),
+                     "place_b": pa.array(blocks[1][j])} | {c: pa.array(m[i, j]) for c, m in totals.items()})
+
+
 def device_correlation(t: DataFrame) -> DataFrame:
     """Per plant: Pearson r of AC power between every pair of its inverters over shared timestamps.
 
-    The co-moments come from a self-join of the AC readings on
-    ``(plant_id, measured_on)``, aggregated per pair in the same stage (the
-    pairs are never shuffled unaggregated). Pairs of inverters that never share
-    a timestamp still appear, with n = 0 and r NULL.
+    A plant's inverters are cut into blocks and its timestamps into chunks. Each
+    pair of blocks gets its readings of one chunk as two matrices, and their
+    products hold the sums of all pairs, so no row is made for a pair and a
+    timestamp. Values are taken relative to the inverter's mean, which keeps the
+    sums small. Pairs of inverters that never share a timestamp still appear, with
+    n = 0 and r NULL.
     """
-    ac = t.select("plant_id", "inverter_id", "measured_on", "ac_power")
-    a = ac.filter(F.col("ac_power").isNotNull()).alias("a")
-    b = ac.filter(F.col("ac_power").isNotNull()).alias("b")
-    joined = a.join(b, (F.col("a.plant_id") == F.col("b.plant_id"))
-                    & (F.col("a.measured_on") == F.col("b.measured_on"))
-                    & (F.col("a.inverter_id") < F.col("b.inverter_id")))
-    stats = (joined.groupBy(F.col("a.plant_id").alias("plant_id"), F.col("a.inverter_id").alias("inverter_a"),
-                            F.col("b.inverter_id").alias("inverter_b"))
-             .agg(F.expr("regr_count(b.ac_power, a.ac_power)").alias("n"),
-                  F.expr("regr_sxy(b.ac_power, a.ac_power)").alias("sxy"),
-                  F.expr("regr_sxx(b.ac_power, a.ac_power)").alias("sxx"),
-                  F.expr("regr_syy(b.ac_power, a.ac_power)").alias("syy"),
-                  _varies("a.ac_power", "b.ac_power").alias("varies")))
-    devices = t.select("plant_id", "inverter_id").distinct()
-    pairs = (devices.alias("p").join(devices.alias("q"),
-                                     (F.col("p.plant_id") == F.col("q.plant_id"))
-                                     & (F.col("p.inverter_id") < F.col("q.inverter_id")))
-             .select(F.col("p.plant_id").alias("plant_id"), F.col("p.inverter_id").alias("inverter_a"),
-                     F.col("q.inverter_id").alias("inverter_b")))
-    out = pairs.join(stats, ["plant_id", "inverter_a", "inverter_b"], "left")
-    return out.select("plant_id", "inverter_a", "inverter_b",
-                      F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      _pearson(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("varies")).alias("r"))
+    ensure_checkpoint_dir(t.sparkSession)
+    # Means come first and the products second, so the readings are stored once in between.
+    t = t.select("plant_id", "inverter_id", "measured_on", "ac_power").checkpoint()
+    devices = t.groupBy("plant_id", "inverter_id").agg(F.avg("ac_power").alias("_mean"), F.count("ac_power").alias("_n")).checkpoint()
+    per_plant = Window.partitionBy("plant_id")
+    devices = (devices.withColumn("place", F.row_number().over(per_plant.orderBy("inverter_id")).cast("long") - 1)
+               .withColumn("_blocks", F.ceil(F.count(F.lit(1)).over(per_plant) / BLOCK_DEVICES).cast("int"))
+               .withColumn("_chunks", (1 + F.floor(F.sum("_n").over(per_plant) / F.col("_blocks") / CHUNK_READINGS)).cast("int")))
+    own = F.floor(F.col("place") / BLOCK_DEVICES).cast("int")
+    others = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    pair = F.explode(F.transform(others, lambda o: F.struct(F.least(o, own).alias("a"), F.greatest(o, own).alias("b"))))
+    readings = (t.filter(F.col("ac_power").isNotNull()).drop("plant_id")
+                .join(devices, "inverter_id", "inner")
+                .select("plant_id", pair.alias("_pair"), F.pmod(F.xxhash64("measured_on"), F.col("_chunks")).cast("int").alias("chunk"),
+                        own.alias("side"), "place", "measured_on", (F.col("ac_power") - F.col("_mean")).alias("value"))
+                .select("plant_id", "_pair.a", "_pair.b", "chunk", "side", "place", "measured_on", "value"))
+    merge = {c: F.sum for c in ("n", "sx", "sy", "sxx", "syy", "sxy")} | {
+        "low_x": F.min, "low_y": F.min, "high_x": F.max, "high_y": F.max}
+    schema = "plant_id long, place_a long, place_b long, " + ", ".join(f"{c} double" for c in merge)
+    block_pair = ["plant_id", "a", "b", "chunk"]
+    found = (spread_groups(readings, *block_pair).groupBy(*block_pair).applyInArrow(_shared_moments, schema)
+             .groupBy("plant_id", "place_a", "place_b")
+             .agg(*[f(c).alias(c) for c, f in merge.items()]))
+    n = F.col("n")
+    moment = lambda xy, x, y: F.col(xy) - F.col(x) * F.col(y) / n
+    varies = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    r = _pearson(n, moment("sxy", "sx", "sy"), moment("sxx", "sx", "sx"), moment("syy", "sy", "sy"), varies)
+    name = lambda side: devices.select("plant_id", F.col("place").alias(f"place_{side}"), F.col("inverter_id").alias(f"inverter_{side}"))
+    pairs = (name("a").join(name("b"), "plant_id", "inner").filter(F.col("place_a") < F.col("place_b")))
+    return (pairs.join(found.select("plant_id", "place_a", "place_b", "n", r.alias("r")), ["plant_id", "place_a", "place_b"], "left")
+            .select("plant_id", "inverter_a", "inverter_b", F.coalesce(n, F.lit(0)).cast("long").alias("n"), "r"))
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import INTERVAL_MINUTES, dc_power_kw
+from fleetspark.operators import explore, profiles, regression
 from fleetspark.operators.cleaning import with_clean
 from fleetspark.operators.energy import annotate_cohorts
 from fleetspark.sources.tables import BENCHMARK
@@ -57,6 +58,26 @@ def clipping_hours(t: DataFrame, inverters: DataFrame, clip_share: float = CLIP_
                  F.max("ac_power").alias("peak_ac_kw")))
 
 
+def inverter_report(t: DataFrame) -> DataFrame:
+    """Per inverter, side by side: its history, means, conversion line and spread of AC power.
+
+    All parts group the telemetry by inverter and are joined by inverter. On a table
+    that is stored by inverter none of them needs a shuffle.
+    """
+    span = t.groupBy("plant_id", "inverter_id").agg(
+        F.min("measured_on").alias("first_reading"), F.max("measured_on").alias("last_reading"),
+        F.countDistinct(F.to_date("measured_on")).alias("days_with_readings"))
+    means = profiles.device_profiles(t).drop("plant_id")
+    line = regression.linear_fit(regression.features(t)).drop("plant_id", "n").withColumnRenamed("r2", "line_r2")
+    spread = (explore.box_stats(t).filter(F.col("channel") == "ac_power")
+              .select("inverter_id", F.col("median").alias("median_ac_kw"), F.col("upper_whisker").alias("high_ac_kw"),
+                      "n_outliers"))
+    return span.join(means, "inverter_id", "inner").join(line, "inverter_id", "left").join(spread, "inverter_id", "left").select(
+        "plant_id", "inverter_id", "first_reading", "last_reading", "days_with_readings", "n_readings", "ac_power_kw",
+        "dc_current_a", "dc_voltage_v", "efficiency_pct", "intercept", "coef_current", "coef_voltage", "line_r2",
+        "median_ac_kw", "high_ac_kw", "n_outliers")
+
+
 def month_index_years(month: str = "month"):
     """A month start as a fractional year (2023-01 -> 2023.0, 2023-07 -> 2023.5)."""
     return F.year(month) + (F.month(month) - F.lit(1)) / F.lit(12.0)

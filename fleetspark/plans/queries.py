@@ -17,7 +17,7 @@ from fleetspark.functions.columns import device_label
 from fleetspark.operators import (cleaning, clusters, energy, explore, forecast, neighbors, pca, performance, profiles,
                                   regression, timeseries)
 from fleetspark.session import job_root
-from fleetspark.sources import tables
+from fleetspark.sources import store, tables
 
 
 def telemetry(spark: SparkSession, data_dir: str, channels=("dc_current", "dc_voltage", "ac_power")) -> DataFrame:
@@ -425,5 +425,17 @@ def clipping_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.clipping_hours(telemetry(spark, data_dir), tables.inverters(spark, data_dir))
 
 
+def telemetry_by_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean telemetry stored with all readings of an inverter in one place, for any number of analyses per inverter."""
+    path = f"{job_root(spark, 'telemetry_by_inverter', data_dir)}/telemetry"
+    buckets = store.bucket_count(spark, f"{data_dir}/readings.parquet")
+    return store.save_by_inverter(telemetry(spark, data_dir), path, buckets)
+
+
+def inverter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History, means, conversion line and spread of every inverter, read from the table stored by inverter."""
+    return performance.inverter_report(telemetry_by_inverter(spark, data_dir))
+
+
 def inverter_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.inverter_degradation(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir))

@@ -96,15 +96,22 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{job}/{dataset_tag(data_dir)}"
 
 
+def _content(spark: SparkSession, path: str) -> tuple:
+    """Summary and status of a file or folder as its file system gives them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p), fs.getFileStatus(p)
+
+
+def path_bytes(spark: SparkSession, *paths: str) -> int:
+    """Bytes that the given files or folders take."""
+    return sum(_content(spark, path)[0].getLength() for path in paths)
+
+
 def input_state(spark: SparkSession, *paths: str) -> str:
     """Short tag of the size and age of the given files or folders; it changes when messages are added."""
-    jvm = spark.sparkContext._jvm
-    seen = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        held = fs.getContentSummary(p)
-        seen.append((held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    seen = [(held.getLength(), held.getFileCount(), status.getModificationTime())
+            for held, status in (_content(spark, path) for path in paths)]
     return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
 
 

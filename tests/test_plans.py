@@ -37,8 +37,8 @@ def test_energy_reads_only_ac_power(spark, sf001, query):
 
 
 SINGLE_SCAN = AC_ONLY + [queries.clean_telemetry, queries.device_profiles, queries.box_stats, queries.approx_box_stats,
-                         queries.histogram, queries.channel_correlation, queries.device_correlation,
-                         queries.clipping_hours, queries.inverter_degradation]
+                         queries.histogram, queries.channel_correlation, queries.clipping_hours,
+                         queries.inverter_degradation]
 
 
 def _final_plan(df) -> str:
@@ -67,3 +67,11 @@ READ_ONCE = [queries.imputed_profiles, queries.standardize_profiles, queries.mon
 def test_derived_queries_read_the_messages_once(spark, sf001, query):
     """Per-plant stages built on profiles or daily series do not recompute them per use."""
     assert len(_readings_scans(_final_plan(query(spark, sf001)))) == 1
+
+
+def test_devices_are_correlated_without_a_row_per_pair_and_time(spark, sf001):
+    """The readings are stored once and multiplied as matrices; joins see inverters and their pairs only."""
+    plan = _final_plan(queries.device_correlation(spark, sf001))
+    assert _readings_scans(plan) == [] and plan.count("FlatMapGroupsInArrow") == 1
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("measured_on" in line for line in joins)

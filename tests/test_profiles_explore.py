@@ -1,6 +1,9 @@
 """Profiles and exploratory statistics against their SQL definitions."""
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
 from fleetspark.operators import explore, profiles
@@ -63,3 +66,30 @@ def test_histogram_counts_sum(spark, odd):
     t = queries.telemetry(spark, odd).filter("ac_power IS NOT NULL").groupBy("inverter_id").count().collect()
     assert {r[0]: r[1] for r in per} == {r[0]: r[1] for r in t}
     assert h.groupBy("inverter_id").count().filter("count <> 10").count() == 0
+
+
+def test_device_correlation_in_blocks_and_slices_matches_pairwise(spark, monkeypatch):
+    monkeypatch.setattr(explore, "BLOCK_DEVICES", 4)
+    monkeypatch.setattr(explore, "CHUNK_READINGS", 200)
+    monkeypatch.setattr(explore, "SLICE_TIMES", 16)
+    rng = np.random.default_rng(3)
+    times = pd.date_range("2022-01-01", periods=120, freq="5min")
+    day = np.sin(np.linspace(0, 3, 120))
+    values = {i: day * rng.uniform(5, 30) + rng.normal(0, 0.5, 120) for i in range(11)}
+    values[11], values[12] = np.full(120, 7.3), np.where(np.arange(120) < 60, 7.3, np.nan)
+    values[13] = np.where(np.arange(120) < 60, np.nan, 3.0 + 1e-7 * np.arange(120))  # hardly moves, and never beside 12
+    wide = pd.DataFrame(values, index=times)
+    wide = wide.where(rng.random(wide.shape) > 0.2)
+    long = wide.reset_index(names="measured_on").melt("measured_on", var_name="inverter_id", value_name="ac_power").assign(plant_id=1)
+    t = spark.createDataFrame(long.astype({"inverter_id": "int64", "plant_id": "int64"})).select(
+        "plant_id", "inverter_id", F.col("measured_on").cast("timestamp_ntz"), F.nanvl("ac_power", F.lit(None)).alias("ac_power"))
+    got = {(r.inverter_a, r.inverter_b): r for r in explore.device_correlation(t).collect()}
+    assert len(got) == 14 * 13 // 2
+    for (a, b), r in got.items():
+        both = wide[[a, b]].dropna()
+        assert r.n == len(both)
+        if len(both) < 2 or both[a].nunique() == 1 or both[b].nunique() == 1:
+            assert r.r is None
+        else:
+            assert r.r == pytest.approx(np.corrcoef(both[a], both[b])[0, 1], abs=1e-6)
+    assert got[12, 13].n == 0
