@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import device_label
 from fleetspark.operators import (cleaning, clusters, energy, explore, forecast, neighbors, pca, performance, profiles,
-                                  regression, timeseries)
+                                  regression, shortfall, timeseries, versions)
 from fleetspark.session import job_root
 from fleetspark.sources import store, tables
 
@@ -65,6 +65,20 @@ def inverter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
                                   tables.inverters(spark, data_dir))
 
 
+def loss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inverter's monthly shortfall by cause: missing data, low DC input or poor conversion."""
+    return shortfall.loss_causes(telemetry(spark, data_dir), tables.cohort_members(spark, data_dir),
+                                 tables.inverters(spark, data_dir))
+
+
+def energy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each plant's daily energy on any date, written as one table."""
+    path = f"{job_root(spark, 'energy_versions', data_dir)}/versions"
+    found = versions.energy_versions(tables.readings(spark, data_dir), tables.cohort_members(spark, data_dir))
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.device_profiles(telemetry(spark, data_dir))
 
