@@ -71,6 +71,16 @@ def loss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tables.inverters(spark, data_dir))
 
 
+def energy_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plant energy with missing AC readings estimated from DC values or peers, written as a daily table."""
+    t = telemetry_by_inverter(spark, data_dir)
+    found = shortfall.energy_with_estimates(t, tables.cohort_members(spark, data_dir),
+                                            regression.linear_fit(regression.features(t)))
+    path = f"{job_root(spark, 'energy_with_estimates', data_dir)}/daily"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def energy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known of each plant's daily energy on any date, written as one table."""
     path = f"{job_root(spark, 'energy_versions', data_dir)}/versions"
