@@ -145,3 +145,12 @@ def power_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, metrics, f"{root}/metrics")
 
 
+
+
+def write_plant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plant's telemetry as a wide export of its own, with the columns that were written."""
+    from fleetspark.plans import queries
+    root = job_root(spark, "write_plant_exports", data_dir)
+    t = queries.telemetry_by_inverter(spark, data_dir)
+    export.write_exports(t, tables.inverters(spark, data_dir), f"{root}/exports").write.mode("overwrite").parquet(f"{root}/columns")
+    return spark.read.parquet(f"{root}/columns")

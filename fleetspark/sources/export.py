@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,64 @@ def tagged_columns(columns: Sequence[str], inverters: DataFrame) -> dict[int, di
     return found
 
 
+def export_columns(inverters: DataFrame) -> DataFrame:
+    """``plant_id, inverter_id, channel, column_name, place``: the value columns of each plant's export.
+
+    A sensor tag names a column if it holds exactly one channel's name and only one
+    inverter of the plant lists it; of several for one channel the first counts.
+    Places count from 1 by inverter and channel.
+    """
+    tags = (inverters.select("plant_id", "inverter_id", F.posexplode("sensor_tags").alias("_n", "column_name"))
+            .filter(F.col("column_name").isNotNull())
+            .withColumn("_named", F.filter(F.array(*[F.lit(c) for c in CHANNELS]), lambda c: F.contains("column_name", c)))
+            .filter(F.size("_named") == 1))
+    owners = Window.partitionBy("plant_id", "column_name")
+    own = tags.withColumn("_alone", F.min("inverter_id").over(owners) == F.max("inverter_id").over(owners)).filter("_alone")
+    first = own.groupBy("plant_id", "inverter_id", F.col("_named")[0].alias("channel")).agg(F.min_by("column_name", "_n").alias("column_name"))
+    return first.withColumn("place", F.row_number().over(Window.partitionBy("plant_id").orderBy("inverter_id", "channel")))
+
+
+def write_exports(t: DataFrame, inverters: DataFrame, path: str) -> DataFrame:
+    """Write each plant's telemetry as one wide CSV file with a header, replacing what was at ``path``.
+
+    The file of plant 7 lies in the folder ``export=7.csv``, which :func:`read_export`
+    takes as it is. Rows are in time order and missing values empty; plants without
+    telemetry have no file. Returns ``plant_id, column_name, inverter_id, channel, n_values,
+    value_sum`` for every column written.
+    """
+    columns = export_columns(inverters).join(t.select("plant_id").distinct(), "plant_id", "left_semi")
+    quoted = F.when(F.col("column_name").rlike('[",\\r\\n]'), F.concat(F.lit('"'), F.replace("column_name", F.lit('"'), F.lit('""')), F.lit('"')))
+    names = F.transform(F.array_sort(F.collect_list(F.struct("place", F.coalesce(quoted, "column_name").alias("name")))),
+                        lambda c: F.concat(F.lit(","), c["name"]))
+    widths = columns.groupBy("plant_id").agg(F.max("place").alias("width"), F.array_join(names, "").alias("names"))
+    plants = (t.select("plant_id").distinct().join(widths, "plant_id", "left")
+              .fillna({"width": 0, "names": ""}))
+    # Each value brings the commas since the value before it, so empty cells never become rows or array entries.
+    places = columns.groupBy("plant_id", "inverter_id").pivot("channel", list(CHANNELS)).agg(F.first("place"))
+    cells = F.array(*[F.struct(F.col(f"p.{c}").alias("place"), F.col(f"t.{c}").cast("string").alias("value")) for c in CHANNELS])
+    same = (F.col("t.plant_id") == F.col("p.plant_id")) & (F.col("t.inverter_id") == F.col("p.inverter_id"))
+    there = F.filter(cells, lambda c: c["place"].isNotNull() & c["value"].isNotNull())
+    rows = (t.alias("t").join(places.alias("p"), same, "left")
+            .select("t.plant_id", "t.measured_on", F.coalesce(there, F.array()).alias("_cells"))
+            .groupBy("plant_id", "measured_on").agg(F.array_sort(F.flatten(F.collect_list("_cells"))).alias("_cells"))
+            .join(plants.select("plant_id", "width"), "plant_id", "inner"))
+    before = lambda i: F.when(i > 0, F.get("_cells", i - 1)["place"]).otherwise(0)
+    values = F.transform("_cells", lambda c, i: F.concat(F.repeat(F.lit(","), c["place"] - before(i)), c["value"]))
+    rest = F.repeat(F.lit(","), F.col("width") - F.coalesce(F.get("_cells", F.size("_cells") - 1)["place"], F.lit(0)))
+    stamp = F.date_format("measured_on", "yyyy-MM-dd HH:mm:ss")
+    lines = rows.select("plant_id", "measured_on", F.concat(stamp, F.array_join(values, ""), rest).alias("value"))
+    heads = plants.select("plant_id", F.lit(None).cast("timestamp_ntz").alias("measured_on"),
+                          F.concat(F.lit(STAMP), "names").alias("value"))
+    (heads.unionByName(lines).withColumn("export", F.concat(F.col("plant_id").cast("string"), F.lit(".csv")))
+     .repartition("export").sortWithinPartitions("export", F.col("measured_on").asc_nulls_first())
+     .select("export", "value").write.mode("overwrite").partitionBy("export").text(path))
+    sums = t.groupBy("plant_id", "inverter_id").agg(*[f(c).alias(f"{n}_{c}") for c in CHANNELS for n, f in (("n", F.count), ("sum", F.sum))])
+    of = lambda n: F.coalesce(*[F.when(F.col("channel") == c, F.col(f"{n}_{c}")) for c in CHANNELS], F.lit(0))
+    return (columns.join(sums, ["plant_id", "inverter_id"], "left")
+            .select("plant_id", "column_name", "inverter_id", "channel", of("n").cast("long").alias("n_values"),
+                    of("sum").cast("double").alias("value_sum")))
+
+
 def long_export(wide: DataFrame, mapping: dict[int, dict[str, str]] | None = None, key: str = "inverter_no",
                 key_type: str = "int") -> DataFrame:
     """One row per parsed timestamp and inverter, channels validated, repeated stamps merged.
