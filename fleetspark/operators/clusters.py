@@ -194,15 +194,16 @@ def silhouette(points: DataFrame, columns: Sequence[str], label: str = "cluster"
 
 
 def approx_silhouette(points: DataFrame, columns: Sequence[str], label: str = "cluster",
-                      id_col: str = "inverter_id", max_error: float = 0.02, risk: float = 1e-4) -> DataFrame:
+                      id_col: str = "inverter_id", max_error: float = 0.02, risk: float = 1e-4, seed: int = 17) -> DataFrame:
     """Mean silhouette over one set of points, estimated within ``max_error``.
 
     A silhouette lies between -1 and 1, so by Hoeffding's inequality the mean
     over ``2 ln(2 / risk) / max_error**2`` random points misses the true mean by
     more than ``max_error`` with a probability of at most ``risk``. So many are
-    expected in the sample of evaluated points, and in that of each label against
-    which distances are taken. Points are drawn by a hash of their id, so reruns
-    agree. ``n_points`` and ``n_clusters`` are exact.
+    expected in the sample. Each is evaluated exactly, against all points, so the
+    sample is the only source of error and the work grows in proportion to the
+    points. Points are drawn by a hash of their id and ``seed``, so reruns agree.
+    ``n_points`` and ``n_clusters`` are exact.
     """
     drawn = 2 * math.log(2 / risk) / max_error ** 2
     pts = points.select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("_label"), *columns)
@@ -210,10 +211,8 @@ def approx_silhouette(points: DataFrame, columns: Sequence[str], label: str = "c
     pts = pts.checkpoint()
     sizes = pts.groupBy("_label").agg(F.count(F.lit(1)).alias("_own_size"))
     total = pts.agg(F.count(F.lit(1)).alias("_total"))
-    u = (F.pmod(F.xxhash64("_id", F.lit(17)), F.lit(1_000_000)) / F.lit(1_000_000.0))
-    ref = (pts.join(sizes, "_label", "inner")
-           .filter(u < F.lit(drawn) / F.col("_own_size"))
-           .select(F.lit(0).alias("_k"), "_id", "_label", *columns))
+    u = (F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0))
+    ref = pts.select(F.lit(0).alias("_k"), "_id", "_label", *columns)
     ev = (pts.crossJoin(total).filter(u < F.lit(drawn) / F.col("_total"))
           .select(F.lit(0).alias("_k"), "_id", *columns))
     own = (pts.join(sizes, "_label", "inner")

@@ -169,6 +169,19 @@ def test_silhouettes_match_brute_force(spark, data_dir):
         assert abs(approx[0].silhouette - exact) <= 0.02
 
 
+def test_sampled_silhouettes_keep_their_stated_error(spark):
+    rng = np.random.default_rng(1)
+    # One cluster is tight, the other wide and uneven, so a few reference points would tell little.
+    x = np.concatenate([rng.normal(0, 0.2, (1500, 2)), rng.standard_t(2, (1500, 2)) + 2])
+    labels = np.repeat([0, 1], 1500)
+    pts = spark.createDataFrame([(i, int(n), *map(float, v)) for i, (n, v) in enumerate(zip(labels, x))],
+                                "inverter_id long, cluster int, a double, b double")
+    exact = _brute_silhouette(x, labels)
+    for seed in range(5):
+        got = clusters.approx_silhouette(pts, ["a", "b"], max_error=0.15, seed=seed).first()
+        assert got.n_points == 3000 and abs(got.silhouette - exact) <= 0.15 / 2
+
+
 SQL_CASES = [
     (queries.cluster_centroids, "cluster_centroids", ["plant_id", "cluster"]),
     (queries.cluster_ellipse, "cluster_ellipse", ["plant_id", "cluster"]),
