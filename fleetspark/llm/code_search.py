@@ -69,15 +69,17 @@ class MultiIndex:
 def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``id`` and ``code``: one bit per dimension, set where the value is above zero.
 
-    Dimensions beyond 64 are left to finer codes; missing ones and nulls give 0.
-    Rows without id or vector are left out.
+    Missing dimensions and nulls give 0. A vector of more than 64 dimensions stops
+    the job, as a code cannot hold them all. Rows without id or vector are left out.
     """
     set_ = lambda i: F.coalesce(F.nanvl(F.get(vector, F.lit(i)), F.lit(0.0)) > 0, F.lit(False))
     # The last bit is the sign of a long.
     bits = [F.when(set_(i), F.lit(1 << i if i < 63 else -(1 << 63)).cast("long")).otherwise(F.lit(0).cast("long"))
             for i in range(BITS)]
+    code = (F.when(F.size(vector) > BITS, F.raise_error(F.lit(f"a vector has more than {BITS} dimensions")))
+            .otherwise(reduce(lambda a, b: a.bitwiseOR(b), bits)))
     return (vectors.filter(F.col(id_col).isNotNull() & F.col(vector).isNotNull())
-            .select(F.col(id_col).alias("id"), reduce(lambda a, b: a.bitwiseOR(b), bits).alias("code")))
+            .select(F.col(id_col).alias("id"), code.cast("long").alias("code")))
 
 
 def _search(k: int) -> Callable:

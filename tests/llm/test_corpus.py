@@ -152,6 +152,12 @@ def test_nearest_codes_match_brute_force(spark, monkeypatch):
     assert code_search.nearest_codes(codes, codes.limit(0)).count() == 0
 
 
+def test_vectors_longer_than_a_code_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0] * 65)], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="more than 64 dimensions"):
+        code_search.sign_codes(vectors).collect()
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
