@@ -60,7 +60,9 @@ def test_report_agrees_with_its_parts(spark, sf001):
     means = {r.inverter_id: r for r in queries.device_profiles(spark, sf001).collect()}
     lines = {r.inverter_id: r for r in queries.inverter_linear_fit(spark, sf001).collect()}
     assert report.keys() == means.keys() >= lines.keys()
+    # An inverter without DC voltage has neither an efficiency nor a line.
+    near = lambda value, rel: None if value is None else pytest.approx(value, rel=rel)
     for i, r in report.items():
-        assert r.n_readings == means[i].n_readings and r.efficiency_pct == pytest.approx(means[i].efficiency_pct, rel=1e-9)
-        assert r.line_r2 == (pytest.approx(lines[i].r2, rel=1e-6) if i in lines and lines[i].r2 is not None else None)
+        assert r.n_readings == means[i].n_readings and r.efficiency_pct == near(means[i].efficiency_pct, 1e-9)
+        assert r.line_r2 == near(lines[i].r2 if i in lines else None, 1e-6)
         assert r.first_reading <= r.last_reading
