@@ -36,6 +36,10 @@ FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA = 0.5, 0.25, 0.25
 GRID = tuple(round(0.1 * i, 1) for i in range(1, 10))
 #: Rows that a task collects before it smooths their series, and series that are smoothed together.
 TOGETHER, AT_ONCE = 1 << 17, 256
+#: Periods from which a series may be smoothed in blocks, and how many it must have for each series beside it.
+LONG, LONG_EACH = 512, 150
+#: Periods in a block, and blocks that are worked out together.
+BLOCK, BLOCKS = 128, 64
 
 
 def classic_start(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
@@ -53,7 +57,72 @@ def smooth(series: Sequence[np.ndarray], m: int, theta: np.ndarray) -> tuple[np.
     ``m`` first seasonal terms. Returns the sum of squared one-step errors, the
     final level and trend, each of shape ``(series, K)``, and the seasonal ring
     buffer ``(m, series, K)`` in which place ``(t - 1) % m`` holds ``s_t``.
+
+    Where few series are together, long ones first take all their full blocks
+    (:func:`smooth_blocks`), and only the rest goes period by period.
+    """
+    long = sum(len(y) >= max(LONG, LONG_EACH * len(series)) for y in series)
+    if long:
+        ahead = [smooth_blocks(y, m, t) for y, t in zip(series[:long], theta)]
+        rest = [y[done:] for y, (done, _, _) in zip(series, ahead)] + list(series[long:])
+        order = sorted(range(len(rest)), key=lambda i: -len(rest[i]))
+        start = np.concatenate([np.array([t for _, t, _ in ahead]), theta[long:]])
+        sse, level, trend, season = _smooth_steps([rest[i] for i in order], m, start[order])
+        back = np.argsort(order)
+        sse, level, trend, season = sse[back], level[back], trend[back], season[:, back]
+        sse[:long] += np.array([e for _, _, e in ahead])
+        return sse, level, trend, season
+    return _smooth_steps(series, m, theta)
+
+
+def smooth_blocks(y: np.ndarray, m: int, theta: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Smooth the full blocks of one series: periods done, ``theta`` with the state after them, squared errors.
+
+    The model is linear: with ``e_t`` the one-step error, level, trend and season
+    move by ``a e_t``, ``a b e_t`` and ``g e_t``. So the errors of a block are the sum
+    of what its values cause from an empty state and what the state before it
+    causes. Both responses are worked out once per weight set; then only the
+    states go from block to block, and the rest is matrix products.
     """
+    size = m * max(1, BLOCK // m)
+    sets, blocks = len(theta), len(y) // size
+    a, b, g = (theta[:, i, None] for i in range(3))
+    # Columns: each part of the state alone, then a single value of 1 in the first period.
+    state = np.repeat(np.eye(m + 2, m + 3)[:, None], sets, axis=1)
+    errors = np.empty((size, sets, m + 3))
+    for t in range(size):
+        level, trend, s = state[0], state[1], state[2 + t % m]
+        e = -(level + trend + s)
+        if t == 0:
+            e[:, -1] += 1
+        errors[t] = e
+        level += trend + a * e
+        trend += a * b * e
+        s += g * e
+    errors = errors.transpose(1, 0, 2)
+    from_state, pulse = np.ascontiguousarray(errors[:, :, :-1]), errors[:, :, -1]
+    padded = np.concatenate([np.zeros((sets, size - 1)), pulse], axis=1)
+    from_values = np.lib.stride_tricks.sliding_window_view(padded, size, axis=1)[:, :, ::-1]
+    onward = np.ascontiguousarray(state[:, :, :-1].transpose(1, 0, 2))
+    left = np.arange(size)[::-1]
+    moves = np.concatenate([(a + a * b * left)[:, None], np.repeat(a * b, size, axis=1)[:, None],
+                            g[:, None] * (np.arange(size) % m == np.arange(m)[:, None])], axis=1)
+    now, sse = theta[:, 3:, None].copy(), np.zeros(sets)
+    for first in range(0, blocks, BLOCKS):
+        values = y[first * size:min(first + BLOCKS, blocks) * size].reshape(-1, size).T
+        e = from_values @ values
+        moved = moves @ e
+        before = np.empty_like(moved)
+        for i in range(values.shape[1]):
+            before[:, :, i] = now[:, :, 0]
+            now = onward @ now + moved[:, :, i, None]
+        e += from_state @ before
+        sse += np.einsum("kti,kti->k", e, e)
+    return blocks * size, np.concatenate([theta[:, :3], now[:, :, 0]], axis=1), sse
+
+
+def _smooth_steps(series: Sequence[np.ndarray], m: int, theta: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:func:`smooth`, period by period for all series."""
     lengths = np.array([len(y) for y in series])
     values = np.zeros((lengths.max(initial=0), len(series), 1))
     for i, y in enumerate(series):
@@ -89,6 +158,8 @@ def forecast_from_state(n: int, m: int, level: float, trend: float, season: np.n
 
 #: Smallest relative gain that a step of the search has to bring, so that it always ends.
 GAIN = 1e-8
+#: Rounds after which the search also goes on in the direction it has come, and how far, in multiples of the way so far.
+PATIENCE, LEAPS = 200, 2.0 ** np.arange(-1, 7)
 
 
 def _project(theta: np.ndarray) -> np.ndarray:
@@ -100,6 +171,13 @@ def _project(theta: np.ndarray) -> np.ndarray:
     return theta
 
 
+def _errors(series: Sequence[np.ndarray], m: int, theta: np.ndarray) -> np.ndarray:
+    """Squared errors of each weight set; those of sets that run away on a long series are infinite."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sse = smooth(series, m, theta)[0]
+    return np.where(np.isnan(sse), np.inf, sse)
+
+
 def _grid() -> np.ndarray:
     return np.array([(a, b, g) for a in GRID for b in GRID for g in GRID if b <= a + 1e-12 and g <= 1 - a + 1e-12])
 
@@ -118,16 +196,24 @@ def fit(series: Sequence[np.ndarray], m: int) -> np.ndarray:
     grid = _grid()
     tried = np.concatenate([np.broadcast_to(grid, (len(series), *grid.shape)),
                             np.repeat(starts[:, None], len(grid), axis=1)], axis=2)
-    sse = smooth(series, m, tried)[0]
+    sse = _errors(series, m, tried)
     own, first = np.arange(len(series)), sse.argmin(axis=1)
     best, best_sse = tried[own, first], sse[own, first]
 
     scale = np.array([float(np.std(y)) or 1.0 for y in series])[:, None]
     step = np.concatenate([np.full((len(series), 3), 0.05), 0.05 * scale, 0.005 * scale, np.repeat(0.05 * scale, m, axis=1)], axis=1)
     moves = np.concatenate([np.eye(5 + m), -np.eye(5 + m)])
+    rounds, before = 0, best.copy()
     while len(own := own[(step[own, :3] >= 1e-6).any(axis=1)]):
-        tried = _project(best[own, None] + moves * step[own, None])
-        sse = smooth([series[i] for i in own], m, tried)[0]
+        tried = best[own, None] + moves * step[own, None]
+        if rounds >= PATIENCE:
+            # Along a narrow valley single moves hardly advance, so the way of the last rounds is tried at once.
+            tried = np.concatenate([tried, best[own, None] + LEAPS[:, None] * (best - before)[own, None]], axis=1)
+        if rounds % len(moves) == 0:
+            before = best.copy()
+        rounds += 1
+        tried = _project(tried)
+        sse = _errors([series[i] for i in own], m, tried)
         j = sse.argmin(axis=1)
         found = sse[np.arange(len(own)), j]
         better = found < best_sse[own] * (1 - GAIN)

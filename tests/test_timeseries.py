@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from conftest import assert_same
-from fleetspark.operators import timeseries
+from fleetspark.operators import forecast, timeseries
 from fleetspark.plans import queries
 
 CASES = [
@@ -55,3 +56,37 @@ def test_error_metrics_worked_case(spark):
     r = timeseries.error_metrics(a).collect()[0]
     assert r.n == 3 and r.mae == pytest.approx(1.0) and r.rmse == pytest.approx(1.0)
     assert r.mape == pytest.approx(61.111111, rel=1e-6)
+
+
+def test_long_series_are_smoothed_in_blocks_with_equal_results(monkeypatch):
+    rng = np.random.default_rng(1)
+    series = [20 + 5 * np.sin(np.arange(n) / 58) + rng.normal(0, 1, n) for n in (5003, 4998, 300)]
+    weights = np.array([[0.1, 0.1, 0.1], [0.5, 0.25, 0.25], [0.9, 0.1, 0.1]])
+    steps = []
+    by_step = forecast._smooth_steps
+    monkeypatch.setattr(forecast, "_smooth_steps", lambda s, m, t: steps.append(max(map(len, s))) or by_step(s, m, t))
+    for m in (7, 12):
+        theta = np.array([[[*w, level, trend, *season] for w in weights]
+                          for level, trend, season in (forecast.classic_start(y, m) for y in series)])
+        for got, expected in zip(forecast.smooth(series, m, theta), by_step(series, m, theta)):
+            assert np.allclose(got, expected, rtol=1e-9, atol=1e-9)
+    assert max(steps) == 300
+
+
+def test_weights_that_run_away_are_never_the_best():
+    series = [20 + np.random.default_rng(2).normal(0, 1, n) for n in (3000, 2000)]
+    # Weights this large make the errors grow without end.
+    theta = np.array([[[w, w, w, *start[:2], *start[2]] for w in (3.0, 0.2)] for start in (forecast.classic_start(y, 7) for y in series)])
+    sse = forecast._errors(series, 7, theta)
+    assert np.isinf(sse[:, 0]).all() and np.isfinite(sse[:, 1]).all()
+
+
+def test_search_follows_a_narrow_valley():
+    # Long filled gaps, on which single moves take thousands of rounds.
+    series = np.interp(np.arange(600), np.arange(0, 601, 100), [2, 4, 3, 5, 2, 3, 4])
+    calls = []
+    errors = forecast._errors
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecast, "_errors", lambda *a: calls.append(1) or errors(*a))
+        forecast.fit([series], 7)
+    assert len(calls) < 1500
