@@ -66,3 +66,9 @@ def test_report_agrees_with_its_parts(spark, sf001):
         assert r.n_readings == means[i].n_readings and r.efficiency_pct == near(means[i].efficiency_pct, 1e-9)
         assert r.line_r2 == near(lines[i].r2 if i in lines else None, 1e-6)
         assert r.first_reading <= r.last_reading
+
+
+def test_buckets_stay_small_however_many_messages(spark, monkeypatch):
+    for size in (1 << 30, 6 << 30, 60 << 30):
+        monkeypatch.setattr(store, "path_bytes", lambda *_: size)
+        assert size / store.bucket_count(spark, "readings") <= 32 << 20
