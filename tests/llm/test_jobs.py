@@ -12,7 +12,7 @@ import pytest
 import tokenizers
 
 from fleetspark.llm import jobs, simhash
-from test_dedup import components, frame, normal, plain_simhash
+from .test_dedup import components, frame, normal, plain_simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
