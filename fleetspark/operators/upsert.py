@@ -4,11 +4,11 @@ Stored tables are Parquet folders partitioned by ``day`` (the date of
 ``measured_on``). Merging a batch of messages touches only the days the batch
 mentions:
 
-1. the batch is cleaned like the full table (clock resets out, latest message
-   per key, values validated);
-2. the stored rows of those days are read (partition pruning) and merged with
+1. days that the table does not have yet are cleaned like the full table (clock
+   resets out, latest message per key, values validated) and written at once;
+2. the stored rows of the other days are read (partition pruning) and merged with
    the batch by the same "latest wins" maximum;
-3. the merged days are written to a staging folder of their own and then
+3. these merged days are written to a staging folder of their own and then
    swapped in with a dynamic partition overwrite, which replaces exactly those
    days. A merge that stopped between the two is finished from its staging
    folder before the table is read again, so no day is lost.
@@ -24,17 +24,27 @@ telemetry and a replayed batch cannot count anything twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark.functions.columns import dc_power_kw
 from fleetspark.operators import energy
 from fleetspark.operators.cleaning import (
-    TELEMETRY_COLUMNS, clock_resets, latest_per_key, not_clock_reset, validate_channels)
+    CHANNELS, KEY, TELEMETRY_COLUMNS, clock_resets, latest_per_key, not_clock_reset, validate_channels)
+from fleetspark.sources.tables import READINGS_SCHEMA
 
 DAY = "day"
+TELEMETRY_SCHEMA = T.StructType([*(READINGS_SCHEMA[c] for c in TELEMETRY_COLUMNS), T.StructField(DAY, T.DateType())])
+POWER_SCHEMA = ("plant_id long, measured_on timestamp_ntz, plant_power_kw double, n_reporting long, "
+                "mean_power_kw double, n_benchmark long, day date")
+#: Messages of one day that one task merges; days with more are dealt out by inverter.
+DAY_PART = 4_000_000
+#: Messages of new days up to which they are staged together with the days that the table has.
+FEW = 100_000
 
 
 def _fs(spark: SparkSession, path: str) -> tuple:
@@ -59,8 +69,11 @@ def with_day(t: DataFrame) -> DataFrame:
 
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace the ``day`` partitions present in ``df`` and leave the others as they are."""
-    (by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
-     .parquet(path))
+    _replace_days(by_day(df), path)
+
+
+def _replace_days(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
 def write_days(df: DataFrame, path: str, staging: str) -> None:
@@ -78,7 +91,8 @@ def write_days(df: DataFrame, path: str, staging: str) -> None:
 
 
 def _swap_in(spark: SparkSession, copy: str, path: str) -> None:
-    overwrite_days(spark.read.parquet(copy), path)
+    # A copy holds the rows of a day together already.
+    _replace_days(spark.read.parquet(copy), path)
     fs, done = _fs(spark, f"{copy}.done")
     fs.create(done, True).close()
 
@@ -102,21 +116,47 @@ def _in_days(df: DataFrame, days: Sequence) -> DataFrame:
     return df.filter(F.col(DAY).isin(list(days)))
 
 
+def read_days(spark: SparkSession, table: str, days: Sequence, schema: str | T.StructType) -> DataFrame:
+    """The rows of the given days. Only their folders are listed, so a long history costs a small batch nothing."""
+    held = [f"{table}/{DAY}={d}" for d in days if _exists(spark, f"{table}/{DAY}={d}")]
+    if not held:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", table).schema(schema).parquet(*held)
+
+
 def touched_days(batch: DataFrame) -> list:
     """Distinct days a batch mentions; at most one per calendar day of the history."""
     rows = batch.select(F.to_date("measured_on").alias(DAY)).distinct().collect()
     return sorted(r[DAY] for r in rows)
 
 
-def batch_outline(messages: DataFrame) -> tuple[list, bool]:
-    """The days a batch of raw messages touches after cleaning, and whether it has clock resets.
+class Outline(NamedTuple):
+    """A batch of messages: its valid ones per day, and how many have a reset clock."""
+
+    days: dict
+    resets: int = 0
+
+    @property
+    def messages(self) -> int:
+        return sum(self.days.values()) + self.resets
 
-    One small distinct over ``(day, reset)``: at most two rows per calendar day.
+
+def outlines(messages: DataFrame, batch: Column) -> dict:
+    """The outline of every batch; ``batch`` tells which one a message belongs to.
+
+    One pass over two columns: at most two rows per batch and calendar day come back.
     """
-    reset = ~not_clock_reset()
-    rows = (messages.select(F.to_date("measured_on").alias(DAY), reset.alias("_reset"))
-            .distinct().collect())
-    return sorted(r[DAY] for r in rows if not r["_reset"]), any(r["_reset"] for r in rows)
+    rows = (messages.groupBy(batch.alias("_batch"), F.to_date("measured_on").alias(DAY), (~not_clock_reset()).alias("_reset"))
+            .agg(F.count(F.lit(1)).alias("_n")).collect())
+    found: dict = {}
+    for r in rows:
+        if r[DAY] is None:
+            continue
+        days, resets = found.get(r["_batch"], Outline({}))
+        if not r["_reset"]:
+            days[r[DAY]] = r["_n"]
+        found[r["_batch"]] = Outline(days, resets + (r["_n"] if r["_reset"] else 0))
+    return found
 
 
 def clean_batch(messages: DataFrame) -> DataFrame:
@@ -129,31 +169,48 @@ def write_table(t: DataFrame, path: str) -> None:
     by_day(with_day(t)).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
+def _merged_days(messages: DataFrame, largest: int) -> DataFrame:
+    """The latest valid message per key with its day, all rows of a day in one task unless there are too many."""
+    part = F.pmod(F.xxhash64("inverter_id"), F.lit(-(-largest // DAY_PART) or 1))
+    near = with_day(messages).withColumn("_part", part)
+    payload = F.struct("received_at", "message_id", "plant_id", *CHANNELS)
+    latest = near.repartition(DAY, "_part").groupBy(DAY, "_part", *KEY).agg(F.max(payload).alias("m"))
+    columns = [F.col(c if c in KEY else f"m.{c}").alias(c) for c in TELEMETRY_COLUMNS]
+    return validate_channels(latest.select(*columns, DAY))
+
+
 def merge_batch(spark: SparkSession, table: str, messages: DataFrame, staging: str,
-                days: list | None = None) -> list:
+                days: Mapping | None = None) -> list:
     """Merge raw messages into the stored telemetry at ``table``; returns the touched days.
 
-    ``days``, when the caller already knows them, saves one pass over the batch.
+    ``days`` are the batch's messages per day; a caller that knows them saves one pass over the batch.
     """
     finish_swaps(spark, table, staging)
-    batch = clean_batch(messages)
     if days is None:
-        days = touched_days(batch)
+        days = next(iter(outlines(messages, F.lit(0)).values()), Outline({})).days
     if not days:
-        return days
-    merged = batch
-    if _exists(spark, table):
-        stored = _in_days(spark.read.parquet(table), days).select(*TELEMETRY_COLUMNS)
-        merged = latest_per_key(stored.unionByName(batch)).select(*TELEMETRY_COLUMNS)
-    write_days(with_day(merged), table, staging)
-    return days
+        return []
+    valid = with_day(messages.filter(not_clock_reset())).select(*TELEMETRY_COLUMNS, DAY)
+    held = {d for d in days if _exists(spark, f"{table}/{DAY}={d}")}
+    new = [d for d in days if d not in held]
+    if held and sum(days[d] for d in new) < FEW:
+        # A second write would cost more than staging a few rows.
+        held, new = set(days), []
+    largest = max(days.values())
+    if held:
+        stored = read_days(spark, table, sorted(held), TELEMETRY_SCHEMA).select(*TELEMETRY_COLUMNS)
+        own = _in_days(valid, sorted(held)).select(*TELEMETRY_COLUMNS)
+        write_days(_merged_days(stored.unionByName(own), largest), table, staging)
+    if new:
+        _replace_days(_merged_days(_in_days(valid, new).select(*TELEMETRY_COLUMNS), largest), table)
+    return sorted(days)
 
 
 # --- derived tables, recomputed for the touched days -------------------------
 
 def stored_days(spark: SparkSession, table: str, days: Sequence | None) -> DataFrame:
-    t = spark.read.parquet(table)
-    return (t if days is None else _in_days(t, days)).select(*TELEMETRY_COLUMNS)
+    t = spark.read.parquet(table) if days is None else read_days(spark, table, days, TELEMETRY_SCHEMA)
+    return t.select(*TELEMETRY_COLUMNS)
 
 
 def inverter_day_sums(t: DataFrame, min_dc_kw: float = 0.1) -> DataFrame:
@@ -188,40 +245,48 @@ def refresh_derived(spark: SparkSession, root: str, members: DataFrame, days: Se
                     tables: Sequence[str] = ("fleet_power", "daily_energy", "inverter_day_sums")) -> None:
     """Recompute the derived tables under ``root`` for ``days`` (all days when None)."""
     t = stored_days(spark, f"{root}/telemetry", days)
-    builders = {
-        "fleet_power": lambda: with_day(energy.fleet_power(t, members)),
-        # Daily energy keeps the benchmark energy too, so the capacity gap can be read from it.
-        "daily_energy": lambda: energy.daily_energy_from_power(
-            energy.power_by_timestamp(energy.annotate_cohorts(t, members))),
-        "inverter_day_sums": lambda: inverter_day_sums(t),
-    }
-    for name in tables:
+    # One row per inverter and cohort: in one partition they need no shuffle.
+    members = members.coalesce(1)
+
+    def power() -> DataFrame:
+        return energy.power_by_timestamp(energy.annotate_cohorts(t, members))
+
+    def daily_energy() -> DataFrame:
+        # The stored power was just brought up to date, so the telemetry is not read again for it.
+        if "fleet_power" not in tables:
+            return energy.daily_energy_from_power(power())
+        table = f"{root}/fleet_power"
+        stored = spark.read.parquet(table) if days is None else read_days(spark, table, days, POWER_SCHEMA)
+        return energy.daily_energy_from_power(stored.drop(DAY))
+
+    # Power keeps the benchmark mean and daily energy the benchmark energy, so the capacity gap can be read from it.
+    builders = {"fleet_power": lambda: with_day(power()), "daily_energy": daily_energy,
+                "inverter_day_sums": lambda: inverter_day_sums(t)}
+    for name in sorted(tables, key=list(builders).index):
         df = builders[name]()
         if days is None:
             df.write.mode("overwrite").partitionBy(DAY).parquet(f"{root}/{name}")
         else:
-            # Computed from the telemetry, not from the table itself: no staging copy needed.
-            overwrite_days(df, f"{root}/{name}")
+            # Computed from the telemetry, not from the table itself: no staging copy needed. The rows are
+            # few but each day is a file of its own, so the days are dealt over all cores.
+            _replace_days(df.repartition(spark.sparkContext.defaultParallelism, DAY), f"{root}/{name}")
 
 
 def apply_batch(spark: SparkSession, root: str, messages: DataFrame, members: DataFrame | None,
-                batch_id: str, tables: Sequence[str] = ("fleet_power", "daily_energy", "inverter_day_sums")
-                ) -> list:
+                batch_id: str, tables: Sequence[str] = ("fleet_power", "daily_energy", "inverter_day_sums"),
+                outline: Outline | None = None) -> list:
     """Merge one batch into ``root/telemetry``, quarantine its clock resets, refresh derived tables.
 
     Replaying the same ``batch_id`` rewrites the same quarantine partition and
     the same days, so a batch applied again after a failure changes nothing.
+    ``outline``, when the caller already knows it, saves one pass over the batch.
     """
-    messages = messages.persist()
-    try:
-        days, has_resets = batch_outline(messages)
-        if has_resets:
-            (clock_resets(messages).withColumn("reason", F.lit("clock_reset")).withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-             .parquet(f"{root}/quarantine"))
-        days = merge_batch(spark, f"{root}/telemetry", messages, f"{root}/_staging/telemetry", days)
-    finally:
-        messages.unpersist()
+    outline = outline or next(iter(outlines(messages, F.lit(0)).values()), Outline({}))
+    if outline.resets:
+        (clock_resets(messages).withColumn("reason", F.lit("clock_reset")).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(f"{root}/quarantine"))
+    days = merge_batch(spark, f"{root}/telemetry", messages, f"{root}/_staging/telemetry", outline.days)
     if days and members is not None and tables:
         refresh_derived(spark, root, members, days, tables)
     return days
@@ -237,8 +302,10 @@ def applied_batches(spark: SparkSession, root: str) -> dict[str, int]:
 
 
 def mark_applied(spark: SparkSession, root: str, batch_id: str, messages: int) -> None:
-    (spark.createDataFrame([(batch_id, messages)], "batch string, messages long")
-     .withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_applied"))
+    (spark.range(1, numPartitions=1)
+     .select(F.lit(batch_id).alias("batch"), F.lit(messages).cast("long").alias("messages"),
+             F.current_timestamp().alias("applied_at"))
+     .write.mode("append").parquet(f"{root}/_applied"))
 
 
 def telemetry_table(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,26 @@ def test_an_interrupted_merge_is_finished_by_the_next(spark, sf001):
     assert upsert.finish_swaps(spark, table, staging) == 0
 
 
+def test_a_merge_stages_only_days_that_the_table_has(spark, sf001, monkeypatch):
+    root = job_root(spark, "staged_days", sf001)
+    raw = queries.tables.readings(spark, sf001)
+    # The second batch has messages of all days of the first, and later days.
+    late = (raw.received_at >= F.lit(ingest_jobs.CUTOFF).cast("timestamp_ntz")) | (raw.message_id % 2 == 0)
+    monkeypatch.setattr(upsert, "FEW", 0)
+    real, staged = upsert.write_days, []
+
+    def watched(df, *args):
+        staged.append({r.day for r in df.select("day").distinct().collect()})
+        real(df, *args)
+
+    monkeypatch.setattr(upsert, "write_days", watched)
+    early = set(upsert.merge_batch(spark, f"{root}/telemetry", raw.filter(~late), f"{root}/_staging"))
+    assert staged == []
+    touched = set(upsert.merge_batch(spark, f"{root}/telemetry", raw.filter(late), f"{root}/_staging"))
+    assert staged == [touched & early] and touched - early
+    assert_same(upsert.telemetry_table(spark, root), cleaning.CLEAN_TELEMETRY_SQL, sf001, ["inverter_id", "measured_on"])
+
+
 @pytest.fixture
 def growing(spark, sf001, tmp_path):
     """A small copy of the fleet tables that a test may add messages to."""
