@@ -127,6 +127,19 @@ def test_stored_jobs_follow_messages_that_arrive_later(spark, growing):
     assert len(os.listdir(job_root(spark, "plant_health_report", folder).removeprefix("file:"))) == 2
 
 
+def test_a_batch_reads_only_the_messages_of_its_day(spark, growing, monkeypatch):
+    folder, _ = growing
+    real, read = upsert.apply_batch, []
+
+    def watched(spark, root, messages, members, batch_id, **more):
+        read.append(all(f"arrived={batch_id}/" in f for f in messages.inputFiles()))
+        return real(spark, root, messages, members, batch_id, **more)
+
+    monkeypatch.setattr(upsert, "apply_batch", watched)
+    ingest_jobs.incremental_daily_energy(spark, folder)
+    assert read and all(read)
+
+
 def test_a_stopped_rebuild_goes_on_where_it_was(spark, growing, monkeypatch):
     folder, rest = growing
     ingest_jobs.incremental_daily_energy(spark, folder)
