@@ -51,11 +51,15 @@ def _with_cells(pts: DataFrame, columns: Sequence[str], side: Column, origin: Se
 
 
 def _around(pts: DataFrame, d: int) -> DataFrame:
-    """One row for each of the ``3^d`` cells equal or adjacent to a point's own."""
+    """One row for each of the ``3^d`` cells equal or adjacent to a point's own.
+
+    The size that the optimizer expects leaves out these copies, so the hint keeps
+    a join from collecting them on the driver to broadcast them.
+    """
     for i in range(d):
         pts = (pts.withColumn("_o", F.explode(F.sequence(F.lit(-1), F.lit(1))))
                .withColumn(f"_cell{i}", F.col(f"_cell{i}") + F.col("_o")).drop("_o"))
-    return pts
+    return pts.hint("merge")
 
 
 def _grid_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str]
@@ -242,6 +246,7 @@ def _shift_to_neighbour_cells(df: DataFrame, d: int, side: float, eps: float, sk
     Offsets come from one small ``explode(sequence(-r, r))`` per dimension. After
     each, those are kept for which the smallest distance between the two cells is
     still at most ``eps`` (with a hair of slack for rounding), so the set is exact.
+    The hint keeps these rows from being broadcast, as in :func:`_around`.
     """
     reach = math.floor(eps / side) + 1
     df = df.withColumns({"_gap": F.lit(0.0), "_moved": F.lit(False)})
@@ -252,7 +257,7 @@ def _shift_to_neighbour_cells(df: DataFrame, d: int, side: float, eps: float, sk
               .withColumns({"_gap": F.col("_gap") + step * step, "_moved": F.col("_moved") | (offset != 0),
                             f"_cell{i}": F.col(f"_cell{i}") + offset})
               .filter(F.col("_gap") * F.lit(side * side) <= F.lit(eps * eps * (1 + 1e-9))))
-    return (df.filter("_moved") if skip_own else df).drop("_o", "_gap", "_moved")
+    return (df.filter("_moved") if skip_own else df).drop("_o", "_gap", "_moved").hint("merge")
 
 
 def _offset_candidates(probe: DataFrame, build: DataFrame, columns: Sequence[str], keys: Sequence[str],

@@ -51,6 +51,17 @@ def test_crowded_cells_are_linked_by_inner_points(spark):
     assert {(r.plant_id, r.label): r["count"] for r in found} == {(1, 0): 1600, (2, 0): 600, (2, 1): 600}
 
 
+def test_copies_of_points_for_the_cells_around_are_not_broadcast(spark):
+    cells = ["_cell0", "_cell1"]
+    pts = spark.range(100).select(F.lit(1).alias("plant_id"), F.col("id").alias("_id"), F.col("id").alias("_cell_id"),
+                                  *[F.col("id").alias(c) for c in cells], F.col("id").cast("double").alias("x"))
+    near = neighbors._grid_candidates(pts, pts, ["x"], ["plant_id"])
+    linked = neighbors._cell_pairs(pts.select("plant_id", "_cell_id", *cells), ["plant_id"], cells, 1.0, 1.4)
+    for found, n in ((near, 298), (linked, 99)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == n
+
+
 def test_an_interrupted_merge_is_finished_by_the_next(spark, sf001):
     root = job_root(spark, "interrupted_merge", sf001)
     raw = queries.tables.readings(spark, sf001)
