@@ -453,7 +453,9 @@ def telemetry_by_inverter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean telemetry stored with all readings of an inverter in one place, for any number of analyses per inverter."""
     path = f"{job_root(spark, 'telemetry_by_inverter', data_dir)}/telemetry"
     buckets = store.bucket_count(spark, f"{data_dir}/readings.parquet")
-    return store.save_by_inverter(telemetry(spark, data_dir), path, buckets)
+    # Cleaning deals the inverters as the buckets do, so the rows are shuffled once for both.
+    t = cleaning.clean_telemetry(tables.readings(spark, data_dir), partitions=buckets)
+    return store.save_by_inverter(t, path, buckets)
 
 
 def inverter_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,9 @@ def test_buckets_stay_small_however_many_messages(spark, monkeypatch):
     for size in (1 << 30, 6 << 30, 60 << 30):
         monkeypatch.setattr(store, "path_bytes", lambda *_: size)
         assert size / store.bucket_count(spark, "readings") <= 32 << 20
+
+
+def test_messages_are_shuffled_once_to_clean_and_to_store_them(spark, sf001, monkeypatch):
+    monkeypatch.setattr(store, "bucket_count", lambda *_: 13)
+    monkeypatch.setattr(store, "save_by_inverter", lambda t, path, buckets: t.repartition(buckets, store.BUCKET_KEY))
+    assert len(shuffles(queries.telemetry_by_inverter(spark, sf001))) == 1
