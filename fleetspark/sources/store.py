@@ -16,11 +16,11 @@ from fleetspark.session import path_bytes
 
 BUCKET_KEY, ORDER = "inverter_id", "measured_on"
 #: Message bytes that one bucket should hold. They are compressed; rows take several times as much where a task sorts them.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def bucket_count(spark: SparkSession, *paths: str) -> int:
-    """Buckets for telemetry made from the given files: one for each 32 MB, and enough to use all cores."""
+    """Buckets for telemetry made from the given files: one for each 8 MB, and enough to use all cores."""
     return max(spark.sparkContext.defaultParallelism, -(-path_bytes(spark, *paths) // BUCKET_BYTES))
 
 

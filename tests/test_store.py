@@ -71,7 +71,7 @@ def test_report_agrees_with_its_parts(spark, sf001):
 def test_buckets_stay_small_however_many_messages(spark, monkeypatch):
     for size in (1 << 30, 6 << 30, 60 << 30):
         monkeypatch.setattr(store, "path_bytes", lambda *_: size)
-        assert size / store.bucket_count(spark, "readings") <= 32 << 20
+        assert size / store.bucket_count(spark, "readings") <= 8 << 20
 
 
 def test_messages_are_shuffled_once_to_clean_and_to_store_them(spark, sf001, monkeypatch):
